@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens.functions.numeric import round_half_up, safe_divide
+from sitelens.operators.skew import join_dimension
 from sitelens.session import checkpoint_dir
 
 _G, _F, _V, _K = "_g", "_f", "_v", "_k"
@@ -157,14 +158,13 @@ def ratio_to_group_median(
 
     NULL when the value or the median is NULL or the median is 0; a NULL
     group never matches a median.  ``medians`` has one row per group, so the
-    join adds no rows; it is small and Spark broadcasts it when its measured
-    size allows.
+    join adds no rows; it is broadcast after a size check.
     """
     med = medians.select(*group_cols, *[F.col(f"{median_prefix}{c}") for c in value_cols])
-    joined = df.join(med, [df[c] == med[c] for c in group_cols], "left")
+    joined = join_dimension(df, med, list(group_cols), "left")
     ratios = [
-        round_half_up(safe_divide(df[c], F.col(f"{median_prefix}{c}")), scale).alias(f"{ratio_prefix}{c}")
+        round_half_up(safe_divide(F.col(c), F.col(f"{median_prefix}{c}")), scale).alias(f"{ratio_prefix}{c}")
         for c in value_cols
     ]
     keep = [F.col(f"{median_prefix}{c}") for c in value_cols] if keep_medians else []
-    return joined.select(*[df[c] for c in df.columns], *keep, *ratios)
+    return joined.select(*df.columns, *keep, *ratios)

@@ -53,3 +53,12 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+
+
+def stream_source(root: str, name: str) -> str:
+    """Path for a streaming read of table ``name``.
+
+    The file stream source needs a folder or a glob; a one-name glob serves
+    both a folder of Parquet files and a single Parquet file.
+    """
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
