@@ -62,8 +62,16 @@ def check_edge(edge_km: float) -> None:
         raise ValueError(f"grid cell edge must be at least {MIN_CELL_KM} km, got {edge_km}")
 
 
-def neighbour_cells(ix: Column, iy: Column, iz: Column) -> Column:
-    """Array of the 27 packed keys of a cube and its neighbours."""
+NEIGHBOUR_OFFSETS = tuple(itertools.product((-1, 0, 1), repeat=3))
+
+
+def neighbour_offsets() -> Column:
+    """Literal array of the 27 (dx, dy, dz) offsets of a cube's neighbourhood, itself included."""
     return F.array(
-        *[pack_cell(ix + dx, iy + dy, iz + dz) for dx, dy, dz in itertools.product((-1, 0, 1), repeat=3)]
+        *[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz")) for dx, dy, dz in NEIGHBOUR_OFFSETS]
     )
+
+
+def neighbour_cells(ix: Column, iy: Column, iz: Column) -> Column:
+    """Array of the 27 packed keys of a cube and its neighbours (one small lambda, not 27 copies)."""
+    return F.transform(neighbour_offsets(), lambda o: pack_cell(ix + o["dx"], iy + o["dy"], iz + o["dz"]))

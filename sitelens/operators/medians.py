@@ -15,7 +15,7 @@ refinement, using only partial aggregations:
    needs no ranking.
 
 Each pass scans the (long-format) input once; the small per-target tables
-are checkpointed between passes.  The median is the mean of the two middle
+are written to the checkpoint folder between passes.  The median is the mean of the two middle
 values for an even count.
 """
 
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from sitelens.functions.numeric import round_half_up, safe_divide
 from sitelens.operators.skew import join_dimension
-from sitelens.session import checkpoint_dir
+from sitelens.session import checkpoint_dir, materialize
 
 _G, _F, _V, _K = "_g", "_f", "_v", "_k"
 
@@ -96,7 +96,7 @@ def group_medians(
     spark = df.sparkSession
     checkpoint_dir(spark)
     values = long_values(df, group_cols, value_cols)
-    targets = _targets(values).checkpoint()
+    targets = materialize(_targets(values), "median-targets")
 
     settled: list[DataFrame] = []
     for _ in range(max_rounds):
@@ -114,7 +114,7 @@ def group_medians(
             )
         if big.isEmpty():
             break
-        targets = _refine(values, big, buckets).checkpoint()
+        targets = materialize(_refine(values, big, buckets), "median-targets")
     else:
         raise RuntimeError("median refinement did not converge")
 
@@ -126,7 +126,7 @@ def group_medians(
     return out.select(
         *[F.col(f"{_G}.{c}").alias(c) for c in group_cols],
         *[F.col(f"`{i}`").cast("double").alias(f"{prefix}{c}") for i, c in enumerate(value_cols)],
-    ).checkpoint()
+    )
 
 
 def approx_group_medians(

@@ -1,34 +1,59 @@
-"""Nearest point of interest with no radius limit, by widening grid search.
-
-A distance join at radius ``r`` finds every site within ``r``; when it finds
-any site of a category for an entity, the smallest distance found is that
-entity's true nearest.  Entities with nothing in range are searched again at
-``growth`` times the radius.  Each round only carries the still unresolved
-entities, so remote entities cost a few extra small joins instead of an
-all-pairs product.  The last round's radius reaches half the circumference,
-where every remaining entity finds its nearest site.
+"""Nearest point of interest with no radius limit, in two passes.
+
+Entities whose nearest site lies within the radius of the feature join are
+resolved there.  The rest are searched here without pairing them with all
+sites:
+
+1. Occupancy.  For grid levels ``L = 0, 1, ...`` with cube edge
+   ``e_L = start_km * growth**L`` (up to a level whose cube spans the
+   sphere), every site marks the 27 cubes around its own, per category.
+   Each unresolved entity looks up its own cube at every level; the finest
+   level where it is marked is its level.  That cube holds a site whose
+   chord distance is below ``2 * sqrt(3) * e_L``, an upper bound ``U_L`` of
+   the nearest distance, while no site lies within ``e_(L-1)`` (else the
+   finer level would have hit), so ``U_L`` overshoots by a bounded factor.
+2. Pairs.  Every entity meets the sites in the 27 cubes around its own at
+   a cube edge of its level's bound ``U_L``, and the minimum rounded
+   distance within ``U_L`` is taken.  All levels share one equi-join keyed
+   by (category, level, cube); each entity appears at exactly one level.
+
+The occupancy table has at most 27 rows per site, level and category, and
+far fewer at coarse levels, where sites share cubes.
 """
 
 from __future__ import annotations
 
-import functools
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.functions.geo import MAX_SURFACE_KM
-from sitelens.operators.grid import distance_pairs
-from sitelens.operators.skew import DEFAULT_MAX_ROWS_PER_KEY
-from sitelens.session import checkpoint_dir
+from sitelens.functions.geo import (
+    EARTH_RADIUS_KM,
+    MAX_SURFACE_KM,
+    neighbour_cells,
+    pack_cell,
+    rounded_km,
+    sphere_xyz,
+)
+from sitelens.operators.grid import CELL, ROUNDING_PAD_KM
+from sitelens.operators.skew import (
+    DEFAULT_MAX_ROWS_PER_KEY,
+    SALT,
+    hot_keys,
+    replicate_small_side,
+    salt_large_side,
+)
+from sitelens.session import checkpoint_dir, materialize
 
 CATEGORY = "category"
 NEAREST = "nearest_km"
-_LAST_RADIUS = MAX_SURFACE_KM + 0.01
+LEVEL = "_level"
 
 
 def tag_sites(sites: DataFrame, categories: Mapping[str, Column | None], lat: str, lon: str) -> DataFrame:
-    """One row per site and category it belongs to: (latitude, longitude, category)."""
+    """One row per located site and category it belongs to: (latitude, longitude, category)."""
     tags = F.array(
         *[F.when(F.lit(True) if cond is None else cond, F.lit(name)) for name, cond in categories.items()]
     )
@@ -39,6 +64,41 @@ def tag_sites(sites: DataFrame, categories: Mapping[str, Column | None], lat: st
     ).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
 
 
+def level_edges(start_km: float, growth: float) -> list[float]:
+    """Cube edges from ``start_km`` growing by ``growth`` until one cube spans the sphere."""
+    edges = [float(start_km)]
+    while edges[-1] < 2 * EARTH_RADIUS_KM:
+        edges.append(edges[-1] * growth)
+    return edges
+
+
+def search_radius(edge_km: float) -> float:
+    """Arc length bound for a site in the 27 cubes of edge ``edge_km`` around a point."""
+    chord = 2 * math.sqrt(3) * edge_km
+    return min(2 * EARTH_RADIUS_KM * math.asin(min(1.0, chord / (2 * EARTH_RADIUS_KM))), MAX_SURFACE_KM) + 0.01
+
+
+def _with_xyz(df: DataFrame) -> DataFrame:
+    x, y, z = sphere_xyz(F.col("latitude"), F.col("longitude"))
+    return df.withColumns({"_x": x, "_y": y, "_z": z})
+
+
+def _cells_by_level(df: DataFrame, edges: Sequence[float], neighbours: bool) -> DataFrame:
+    """One row per input row and level (and neighbour, if asked) with ``_level`` and ``_cell``."""
+    lv = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(e)).alias("e")) for i, e in enumerate(edges)]))
+    out = df.withColumn("_lv", lv).withColumns({
+        LEVEL: F.col("_lv.i"),
+        "_ix": F.floor(F.col("_x") / F.col("_lv.e")).cast("long"),
+        "_iy": F.floor(F.col("_y") / F.col("_lv.e")).cast("long"),
+        "_iz": F.floor(F.col("_z") / F.col("_lv.e")).cast("long"),
+    })
+    if neighbours:
+        out = out.withColumn("_cell", F.explode(neighbour_cells(F.col("_ix"), F.col("_iy"), F.col("_iz"))))
+    else:
+        out = out.withColumn("_cell", pack_cell(F.col("_ix"), F.col("_iy"), F.col("_iz")))
+    return out.drop("_lv", "_ix", "_iy", "_iz", "_x", "_y", "_z")
+
+
 def nearest_by_category(
     entities: DataFrame,
     keys: Sequence[str],
@@ -46,7 +106,7 @@ def nearest_by_category(
     categories: Mapping[str, Column | None],
     *,
     start_km: float = 10.0,
-    growth: float = 4.0,
+    growth: float = 2.0,
     resolved: DataFrame | None = None,
     lat: str = "latitude",
     lon: str = "longitude",
@@ -68,10 +128,10 @@ def nearest_by_category(
     tagged = tag_sites(sites, categories, site_lat, site_lon)
     # At most len(categories) rows reach the driver.
     present = [r[CATEGORY] for r in tagged.select(CATEGORY).distinct().collect()]
-    schema = f"{', '.join(f'`{k}` {entities.schema[k].dataType.simpleString()}' for k in keys)}, " \
-             f"{CATEGORY} string, {NEAREST} double"
+    key_types = ", ".join(f"`{k}` {entities.schema[k].dataType.simpleString()}" for k in keys)
+    empty = spark.createDataFrame([], f"{key_types}, {CATEGORY} string, {NEAREST} double")
     if not present:
-        return spark.createDataFrame([], schema)
+        return empty
 
     pending = (
         entities.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
@@ -81,26 +141,68 @@ def nearest_by_category(
     if resolved is not None:
         pending = pending.join(resolved.select(*keys, CATEGORY), keys + [CATEGORY], "left_anti")
 
-    found: list[DataFrame] = []
-    radius = max(float(start_km), 0.01)
-    while True:
-        pending = pending.checkpoint()
-        if pending.isEmpty():
-            break
-        best = (
-            distance_pairs(
-                pending, tagged, radius, on=[CATEGORY], salt_by=keys, max_rows_per_cell=max_rows_per_cell
-            )
-            .groupBy(*keys, CATEGORY)
-            .agg(F.min("distance_km").alias(NEAREST))
-            .checkpoint()
-        )
-        found.append(best)
-        if radius >= _LAST_RADIUS:
-            break
-        pending = pending.join(best.select(*keys, CATEGORY), keys + [CATEGORY], "left_anti")
-        radius = min(radius * growth, _LAST_RADIUS)
-
-    if not found:
-        return spark.createDataFrame([], schema)
-    return functools.reduce(DataFrame.unionByName, found)
+    edges = level_edges(start_km, growth)
+    # Each site marks the 27 cubes around its own: an entity whose own cube is
+    # marked has a site in its neighbourhood.  Sites are the static side.
+    reached = _cells_by_level(_with_xyz(tagged.select(CATEGORY, "latitude", "longitude")), edges, True).select(
+        CATEGORY, LEVEL, "_cell"
+    ).distinct()
+    probes = _cells_by_level(_with_xyz(pending.select(*keys, CATEGORY, "latitude", "longitude")), edges, False).select(
+        *keys, CATEGORY, LEVEL, "_cell"
+    )
+    levels = probes.join(reached, [CATEGORY, LEVEL, "_cell"], "left_semi").groupBy(*keys, CATEGORY).agg(
+        F.min(LEVEL).alias(LEVEL)
+    )
+    staged = materialize(pending.join(levels, keys + [CATEGORY]), "nearest-levels")
+    # At most len(edges) rows reach the driver.
+    used = sorted(r[LEVEL] for r in staged.select(LEVEL).distinct().collect())
+    if not used:
+        return empty
+
+    return _pairs_by_level(staged, tagged, keys, edges, used, max_rows_per_cell)
+
+
+def _pairs_by_level(
+    staged: DataFrame,
+    tagged: DataFrame,
+    keys: Sequence[str],
+    edges: Sequence[float],
+    used: Sequence[int],
+    max_rows_per_cell: int | None,
+) -> DataFrame:
+    """One equi-join for all levels: an entity at level L meets the sites in the
+    27 cubes around its own at the cube edge of that level's search bound."""
+    bounds = [search_radius(e) for e in edges]
+    cube = [b + ROUNDING_PAD_KM for b in bounds]
+    edge_of = F.element_at(F.array(*[F.lit(float(c)) for c in cube]), F.col(LEVEL) + 1)
+    bound_of = F.element_at(F.array(*[F.lit(float(b)) for b in bounds]), F.col(LEVEL) + 1)
+
+    def indices(df: DataFrame, edge: Column) -> DataFrame:
+        return df.withColumns({
+            "_ix": F.floor(F.col("_x") / edge).cast("long"),
+            "_iy": F.floor(F.col("_y") / edge).cast("long"),
+            "_iz": F.floor(F.col("_z") / edge).cast("long"),
+        })
+
+    lhs = indices(_with_xyz(staged), edge_of).select(
+        *keys, CATEGORY, LEVEL, "latitude", "longitude", pack_cell(F.col("_ix"), F.col("_iy"), F.col("_iz")).alias(CELL)
+    )
+    site_levels = F.explode(F.array(*[F.lit(lv) for lv in used]))
+    rhs = indices(_with_xyz(tagged).withColumn(LEVEL, site_levels), edge_of).select(
+        CATEGORY, LEVEL, F.col("latitude").alias("_slat"), F.col("longitude").alias("_slon"),
+        F.explode(neighbour_cells(F.col("_ix"), F.col("_iy"), F.col("_iz"))).alias(CELL),
+    )
+    join_keys = [CATEGORY, LEVEL, CELL]
+    if max_rows_per_cell is not None:
+        hot = hot_keys(lhs, join_keys, max_rows_per_cell)
+        lhs = salt_large_side(lhs, hot, join_keys, list(keys))
+        rhs = replicate_small_side(rhs, hot, join_keys)
+        join_keys = join_keys + [SALT]
+    d = rounded_km(F.col("latitude"), F.col("longitude"), F.col("_slat"), F.col("_slon"))
+    return (
+        lhs.join(rhs, join_keys)
+        .withColumn("_d", d)
+        .where(F.col("_d") <= bound_of)
+        .groupBy(*keys, CATEGORY)
+        .agg(F.min("_d").alias(NEAREST))
+    )

@@ -26,6 +26,7 @@ from sitelens.functions.numeric import round_half_up
 from sitelens.operators.grid import distance_pairs
 from sitelens.operators.nearest import CATEGORY, NEAREST, nearest_by_category
 from sitelens.operators.skew import DEFAULT_MAX_ROWS_PER_KEY
+from sitelens.session import materialize
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ def proximity_features(
     lon: str = "longitude",
     site_lat: str = "latitude",
     site_lon: str = "longitude",
-    growth: float = 4.0,
+    growth: float = 2.0,
     max_rows_per_cell: int | None = DEFAULT_MAX_ROWS_PER_KEY,
 ) -> DataFrame:
     """One row per row of ``entities``: ``key`` and the features in order.
@@ -111,6 +112,9 @@ def proximity_features(
         else:
             aggs.append(F.min(F.when(w, d)).alias(f"_a{i}"))
     in_range = pairs.groupBy(key).agg(*aggs)
+    if nearest and has_sites:
+        # Read twice (features and the nearest search), so computed once.
+        in_range = materialize(in_range, "proximity-in-range")
 
     out = entities.select(key, lat, lon).join(in_range, key, "left")
 

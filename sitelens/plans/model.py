@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitelens.plans import sample
+from sitelens.session import materialize
 
 LABEL = "inferred_building_class_num"
 # Columns that identify or label a building rather than describe it.
@@ -38,7 +39,8 @@ def train_and_score(samples: DataFrame, holdout_share: float = 0.2, seed: int =
     imputed = [f"_i_{c}" for c in feats]
     data = samples.select(
         "buildingid", LABEL, *[F.col(c).cast("double").alias(c) for c in feats]
-    ).withColumn("is_holdout", F.rand(seed) < F.lit(holdout_share)).checkpoint()
+    ).withColumn("is_holdout", F.rand(seed) < F.lit(holdout_share))
+    data = materialize(data, "model-input")
     train = data.where(F.col(LABEL).isNotNull() & ~F.col("is_holdout")).withColumn("label", F.col(LABEL) - 1.0)
     pipeline = Pipeline(stages=[
         Imputer(inputCols=feats, outputCols=imputed, strategy="mean"),

@@ -14,8 +14,9 @@ Choices where the source query is ambiguous:
   (negative months for past deals);
 * a state median of 0 counts as missing, and a NULL state has no median.
 
-The profile and the feature table are checkpointed: each feeds many
-consumers, and the cut keeps plans small and recovery cheap.
+The profile and the feature table are written to the checkpoint folder and
+read back: each feeds many consumers, and the cut keeps plans small and
+recovery cheap.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from sitelens.functions.numeric import null_if_zero, round_half_up, sentinel_to_
 from sitelens.operators.medians import approx_group_medians, group_medians, ratio_to_group_median
 from sitelens.operators.skew import join_dimension
 from sitelens.plans import area, deals, proximity, vendor
-from sitelens.session import checkpoint_dir
+from sitelens.session import checkpoint_dir, materialize
 from sitelens.sources.sites import site_table
 from sitelens.sources.tables import load_table, read_typed, table_path
 from sitelens.sources.schemas import SCHEMAS
@@ -158,10 +159,10 @@ def area_block(t: dict[str, DataFrame], profile: DataFrame) -> DataFrame:
 
 
 def build_feature_table(t: dict[str, DataFrame], cfg: SampleConfig = SampleConfig()) -> DataFrame:
-    """The 104-column per-building feature table (checkpointed)."""
+    """The 104-column per-building feature table, written to the checkpoint folder."""
     spark = t["buildings"].sparkSession
     checkpoint_dir(spark)
-    profile = sampled_profile(t, cfg).checkpoint()
+    profile = materialize(sampled_profile(t, cfg), "profile")
     ents = profile.select("buildingid", "latitude", "longitude")
     key = "buildingid"
     college = proximity.college_features_for(ents, key, t["colleges"], COLLEGE)
@@ -177,7 +178,7 @@ def build_feature_table(t: dict[str, DataFrame], cfg: SampleConfig = SampleConfi
         .join(area_block(t, profile), key, "left")
         .join(deal, profile.id == deal.building_id, "left")
     )
-    return out.select(*FEATURE_COLUMNS).checkpoint()
+    return materialize(out.select(*FEATURE_COLUMNS), "feature-table")
 
 
 def with_state_ratios(features: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sitelens") -> SparkSession:
@@ -61,3 +61,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint folder for job output."""
     root = checkpoint_dir(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but computes ``df`` once (a
+    reliable checkpoint of an unpersisted plan computes it twice), and the
+    read-back carries real file sizes, so later joins can be planned from
+    measured statistics.  Survives the loss of executors: the data sits in
+    the shared folder, not in executor memory.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
