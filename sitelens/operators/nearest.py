@@ -12,10 +12,15 @@ sites:
    chord distance is below ``2 * sqrt(3) * e_L``, an upper bound ``U_L`` of
    the nearest distance, while no site lies within ``e_(L-1)`` (else the
    finer level would have hit), so ``U_L`` overshoots by a bounded factor.
-2. Pairs.  Every entity meets the sites in the 27 cubes around its own at
-   a cube edge of its level's bound ``U_L``, and the minimum rounded
-   distance within ``U_L`` is taken.  All levels share one equi-join keyed
-   by (category, level, cube); each entity appears at exactly one level.
+2. Bound.  Each occupied cube keeps one representative site; the nearest
+   representative among the 27 cubes around the entity is a real site, so
+   its distance ``_ub`` bounds the nearest distance, usually far more
+   tightly than ``U_L``.  The entity moves to the finest level whose cube
+   edge covers ``_ub``.
+3. Pairs.  Every entity meets the sites in the 27 cubes around its own at
+   that level and the minimum rounded distance within ``_ub`` is taken.  All
+   levels share one equi-join keyed by (category, level, cube); each entity
+   appears at exactly one level.
 
 The occupancy table has at most 27 rows per site, level and category, and
 far fewer at coarse levels, where sites share cubes.
@@ -153,15 +158,64 @@ def nearest_by_category(
     levels = probes.join(reached, [CATEGORY, LEVEL, "_cell"], "left_semi").groupBy(*keys, CATEGORY).agg(
         F.min(LEVEL).alias(LEVEL)
     )
-    staged = materialize(pending.join(levels, keys + [CATEGORY]), "nearest-levels")
+    staged = materialize(
+        _bound_by_representatives(pending.join(levels, keys + [CATEGORY]), tagged, keys, edges), "nearest-levels"
+    )
     # At most len(edges) rows reach the driver.
     used = sorted(r[LEVEL] for r in staged.select(LEVEL).distinct().collect())
     if not used:
         return empty
-
     return _pairs_by_level(staged, tagged, keys, edges, used, max_rows_per_cell)
 
 
+def _cube_edges(edges: Sequence[float]) -> Column:
+    return F.array(*[F.lit(float(e)) for e in edges])
+
+
+def _indices(df: DataFrame, edge: Column) -> DataFrame:
+    return df.withColumns({
+        "_ix": F.floor(F.col("_x") / edge).cast("long"),
+        "_iy": F.floor(F.col("_y") / edge).cast("long"),
+        "_iz": F.floor(F.col("_z") / edge).cast("long"),
+    })
+
+
+def _bound_by_representatives(
+    staged: DataFrame, tagged: DataFrame, keys: Sequence[str], edges: Sequence[float]
+) -> DataFrame:
+    """Tighten each entity's bound to the distance of a real site near it.
+
+    Every occupied cube keeps one representative site.  The nearest of the
+    representatives in the 27 cubes around the entity (at its level) is an
+    actual site, so its distance ``_ub`` bounds the nearest distance; the
+    entity then moves to the finest level whose cube edge covers ``_ub``.
+    """
+    reps = (
+        _cells_by_level(_with_xyz(tagged.select(CATEGORY, "latitude", "longitude")), edges, False)
+        .groupBy(CATEGORY, LEVEL, "_cell")
+        .agg(F.min(F.struct("latitude", "longitude")).alias("_rep"))
+    )
+    edge = F.element_at(_cube_edges(edges), F.col(LEVEL) + 1)
+    around = _indices(_with_xyz(staged), edge).select(
+        *keys, CATEGORY, LEVEL, F.explode(neighbour_cells(F.col("_ix"), F.col("_iy"), F.col("_iz"))).alias("_cell")
+    )
+    bound = (
+        around.join(staged.select(*keys, CATEGORY, "latitude", "longitude"), keys + [CATEGORY])
+        .join(reps, [CATEGORY, LEVEL, "_cell"])
+        .withColumn("_d", rounded_km(F.col("latitude"), F.col("longitude"), F.col("_rep.latitude"),
+                                     F.col("_rep.longitude")))
+        .groupBy(*keys, CATEGORY)
+        .agg(F.min("_d").alias("_ub"))
+    )
+    # finest level whose cube edge covers the bound plus the rounding pad
+    fine = F.size(F.filter(_cube_edges(edges), lambda e: e < F.col("_ub") + F.lit(ROUNDING_PAD_KM)))
+    return (
+        staged.drop(LEVEL)
+        .join(bound, keys + [CATEGORY])
+        .withColumn(LEVEL, F.least(fine, F.lit(len(edges) - 1)))
+    )
+
+
 def _pairs_by_level(
     staged: DataFrame,
     tagged: DataFrame,
@@ -171,24 +225,14 @@ def _pairs_by_level(
     max_rows_per_cell: int | None,
 ) -> DataFrame:
     """One equi-join for all levels: an entity at level L meets the sites in the
-    27 cubes around its own at the cube edge of that level's search bound."""
-    bounds = [search_radius(e) for e in edges]
-    cube = [b + ROUNDING_PAD_KM for b in bounds]
-    edge_of = F.element_at(F.array(*[F.lit(float(c)) for c in cube]), F.col(LEVEL) + 1)
-    bound_of = F.element_at(F.array(*[F.lit(float(b)) for b in bounds]), F.col(LEVEL) + 1)
-
-    def indices(df: DataFrame, edge: Column) -> DataFrame:
-        return df.withColumns({
-            "_ix": F.floor(F.col("_x") / edge).cast("long"),
-            "_iy": F.floor(F.col("_y") / edge).cast("long"),
-            "_iz": F.floor(F.col("_z") / edge).cast("long"),
-        })
-
-    lhs = indices(_with_xyz(staged), edge_of).select(
-        *keys, CATEGORY, LEVEL, "latitude", "longitude", pack_cell(F.col("_ix"), F.col("_iy"), F.col("_iz")).alias(CELL)
+    27 cubes around its own at level L, whose edge covers its bound ``_ub``."""
+    edge_of = F.element_at(_cube_edges(edges), F.col(LEVEL) + 1)
+    lhs = _indices(_with_xyz(staged), edge_of).select(
+        *keys, CATEGORY, LEVEL, "_ub", "latitude", "longitude",
+        pack_cell(F.col("_ix"), F.col("_iy"), F.col("_iz")).alias(CELL),
     )
     site_levels = F.explode(F.array(*[F.lit(lv) for lv in used]))
-    rhs = indices(_with_xyz(tagged).withColumn(LEVEL, site_levels), edge_of).select(
+    rhs = _indices(_with_xyz(tagged).withColumn(LEVEL, site_levels), edge_of).select(
         CATEGORY, LEVEL, F.col("latitude").alias("_slat"), F.col("longitude").alias("_slon"),
         F.explode(neighbour_cells(F.col("_ix"), F.col("_iy"), F.col("_iz"))).alias(CELL),
     )
@@ -202,7 +246,7 @@ def _pairs_by_level(
     return (
         lhs.join(rhs, join_keys)
         .withColumn("_d", d)
-        .where(F.col("_d") <= bound_of)
+        .where(F.col("_d") <= F.col("_ub"))
         .groupBy(*keys, CATEGORY)
         .agg(F.min("_d").alias(NEAREST))
     )

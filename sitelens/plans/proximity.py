@@ -15,6 +15,7 @@ from sitelens.functions.codes import bucket_codes, predicate_flag
 from sitelens.functions.numeric import safe_divide
 from sitelens.operators.grid import distance_pairs
 from sitelens.operators.proximity import Count, Mean, Nearest, proximity_features
+from sitelens.session import run_concurrently
 from sitelens.sources.sites import OPEN_STATUS, operating_college
 from sitelens.sources.tables import load_table
 
@@ -274,7 +275,11 @@ def school_pairs_within_10km(spark: SparkSession, root: str) -> DataFrame:
 def proximity_features_all(spark: SparkSession, root: str) -> DataFrame:
     """All 80 proximity features per building: colleges, hospitals, police, schools."""
     b = _buildings(spark, root)
-    out = college_features_for(b, "building_id", load_table(spark, root, "colleges"))
-    out = out.join(hospital_features_for(b, "building_id", load_table(spark, root, "hospitals")), "building_id")
-    out = out.join(police_features_for(b, "building_id", load_table(spark, root, "police_stations")), "building_id")
-    return out.join(school_features_for(b, "building_id", load_table(spark, root, "schools")), "building_id")
+    key = "building_id"
+    college, hospital, police, school = run_concurrently([
+        lambda: college_features_for(b, key, load_table(spark, root, "colleges")),
+        lambda: hospital_features_for(b, key, load_table(spark, root, "hospitals")),
+        lambda: police_features_for(b, key, load_table(spark, root, "police_stations")),
+        lambda: school_features_for(b, key, load_table(spark, root, "schools")),
+    ])
+    return college.join(hospital, key).join(police, key).join(school, key)

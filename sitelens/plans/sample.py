@@ -31,7 +31,7 @@ from sitelens.functions.numeric import null_if_zero, round_half_up, sentinel_to_
 from sitelens.operators.medians import approx_group_medians, group_medians, ratio_to_group_median
 from sitelens.operators.skew import join_dimension
 from sitelens.plans import area, deals, proximity, vendor
-from sitelens.session import checkpoint_dir, materialize
+from sitelens.session import checkpoint_dir, materialize, run_concurrently
 from sitelens.sources.sites import site_table
 from sitelens.sources.tables import load_table, read_typed, table_path
 from sitelens.sources.schemas import SCHEMAS
@@ -165,10 +165,12 @@ def build_feature_table(t: dict[str, DataFrame], cfg: SampleConfig = SampleConfi
     profile = materialize(sampled_profile(t, cfg), "profile")
     ents = profile.select("buildingid", "latitude", "longitude")
     key = "buildingid"
-    college = proximity.college_features_for(ents, key, t["colleges"], COLLEGE)
-    hospital = proximity.hospital_features_for(ents, key, t["hospitals"])
-    police = proximity.police_features_for(ents, key, t["police_stations"])
-    school = proximity.school_features_for(ents, key, t["schools"])
+    college, hospital, police, school = run_concurrently([
+        lambda: proximity.college_features_for(ents, key, t["colleges"], COLLEGE),
+        lambda: proximity.hospital_features_for(ents, key, t["hospitals"]),
+        lambda: proximity.police_features_for(ents, key, t["police_stations"]),
+        lambda: proximity.school_features_for(ents, key, t["schools"]),
+    ])
     deal = deal_block(t, profile, cfg)
     out = (
         profile.join(college, key, "left")

@@ -76,3 +76,18 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def run_concurrently(builders, max_workers: int = 4) -> list:
+    """Call independent plan builders from several threads; results in order.
+
+    Builders that run small Spark jobs while building (size checks,
+    materialised intermediate tables) then share the cluster instead of
+    waiting for each other; Spark schedules jobs from several threads side
+    by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(b) for b in builders]
+        return [f.result() for f in futures]
