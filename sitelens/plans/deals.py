@@ -119,8 +119,11 @@ def deal_summary(buildings: DataFrame, deals: DataFrame, applications: DataFrame
         F.try_divide(F.sum(F.col("n_self") * m), ids).alias("self_employed_ratio"),
     ]
     per_building = w.groupBy("building_id").agg(*aggs)
+    # Building ids are unique, so an inner join keeps exactly the known
+    # buildings.  Unlike a semi join, Catalyst does not push it below the
+    # aggregate, where it would meet every deal row of a hot building.
     known = buildings.select(F.col("id").alias("building_id"))
-    return per_building.join(known, "building_id", "left_semi")
+    return per_building.join(known, "building_id")
 
 
 def tenure_rates(summary: DataFrame, units: DataFrame, as_of: dt.date = AS_OF, positive: bool = False) -> DataFrame:

@@ -114,7 +114,7 @@ def sampled_profile(t: dict[str, DataFrame], cfg: SampleConfig) -> DataFrame:
 def deal_block(t: dict[str, DataFrame], profile: DataFrame, cfg: SampleConfig) -> DataFrame:
     """Deal volume and rounded deal means keyed by buildings.id."""
     summary = deals.deal_summary(t["buildings"], t["deals"], t["applications"], t["claims"])
-    summary = summary.join(profile.select(F.col("id").alias("building_id")), "building_id", "left_semi")
+    summary = summary.join(profile.select(F.col("id").alias("building_id")), "building_id")
     units = profile.select(F.col("id").alias("building_id"), "units")
     tenure = deals.tenure_rates(summary, units, cfg.as_of, positive=cfg.positive_tenure)
     ratio = deals.rent_over_income_from(summary)
