@@ -61,6 +61,7 @@ JOBS: dict[str, Job] = {
     "college_pairs_within_75km": proximity.college_pairs_within_75km,
     "school_pairs_within_10km": proximity.school_pairs_within_10km,
     "proximity_features": proximity.proximity_features_all,
+    "nearest_site_km": proximity.nearest_site_km,
     # state medians and the sample
     "walk_scores_clean": sample.walk_scores_clean,
     "state_medians": sample.state_medians,

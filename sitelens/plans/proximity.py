@@ -8,12 +8,15 @@ radius plus a widening search for nearest distances beyond it.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.functions.codes import bucket_codes, predicate_flag
 from sitelens.functions.numeric import safe_divide
 from sitelens.operators.grid import distance_pairs
+from sitelens.operators.nearest import nearest_by_category
 from sitelens.operators.proximity import Count, Mean, Nearest, proximity_features
 from sitelens.session import run_concurrently
 from sitelens.sources.sites import OPEN_STATUS, operating_college
@@ -283,3 +286,28 @@ def proximity_features_all(spark: SparkSession, root: str) -> DataFrame:
         lambda: school_features_for(b, key, load_table(spark, root, "schools")),
     ])
     return college.join(hospital, key).join(police, key).join(school, key)
+
+
+def nearest_site_km(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest site of each kind per building, as one long table (building_id, kind, nearest_km).
+
+    Kinds: operating colleges, open hospitals, open police stations, public
+    and private schools.  No radius limit; buildings without coordinates are
+    absent, as are kinds without a located site.
+    """
+    kinds = {
+        "college": operating_colleges(load_table(spark, root, "colleges")),
+        "hospital": open_sites(load_table(spark, root, "hospitals")),
+        "law_enforcement": open_sites(load_table(spark, root, "police_stations")),
+        "public_school": load_table(spark, root, "schools").where(F.col("sector") == "PUBLIC"),
+        "private_school": load_table(spark, root, "schools").where(F.col("sector") == "PRIVATE"),
+    }
+    sites = functools.reduce(
+        DataFrame.unionByName,
+        [df.select("latitude", "longitude", F.lit(kind).alias("kind")) for kind, df in kinds.items()],
+    )
+    out = nearest_by_category(
+        _buildings(spark, root), ["building_id"], sites, {k: F.col("kind") == k for k in kinds},
+        start_km=10.0, growth=2.0,
+    )
+    return out.select("building_id", F.col("category").alias("kind"), "nearest_km")
