@@ -105,13 +105,12 @@ def group_medians(
         open_ = targets.where(~single)
         big = open_.where(F.col("_cnt") > F.lit(exact_rows))
         small = open_.where(F.col("_cnt") <= F.lit(exact_rows))
-        if not small.isEmpty():
-            ranked = _in_interval(values, small).withColumn(
-                "_rn", F.row_number().over(Window.partitionBy(_G, _F, _K).orderBy(_V))
-            )
-            settled.append(
-                ranked.where(F.col("_rn") == F.col(_K) - F.col("_below")).select(_G, _F, _K, F.col(_V).alias("_value"))
-            )
+        ranked = _in_interval(values, small).withColumn(
+            "_rn", F.row_number().over(Window.partitionBy(_G, _F, _K).orderBy(_V))
+        )
+        settled.append(
+            ranked.where(F.col("_rn") == F.col(_K) - F.col("_below")).select(_G, _F, _K, F.col(_V).alias("_value"))
+        )
         if big.isEmpty():
             break
         targets = materialize(_refine(values, big, buckets), "median-targets")

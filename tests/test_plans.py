@@ -107,3 +107,28 @@ def test_zip_counts_keep_closed_sites_and_null_absent_kinds(spark):
     wide = {r.zip: r for r in area.zip_counts_wide(sites).collect()}
     assert wide[2134].hospital_cnt == 2 and wide[2134].college_cnt is None
     assert wide[None].hospital_cnt == 1
+
+
+def test_approx_state_medians_rank_tolerance(spark, data_dir):
+    from sitelens.plans.sample import approx_state_medians
+    from tests.frames import duck
+
+    root = f"{data_dir}/sf0.01"
+    got = {r.state: r for r in approx_state_medians(spark, root).collect()}
+    con = duck(root)
+    cols = ["units", "walk_score", "transit_score", "bike_score"]
+    sel = ", ".join(f"CASE WHEN {c} = -1 THEN NULL ELSE {c} END AS {c}" if c != "units" else c for c in cols)
+    rows = con.sql(f"SELECT state, {sel} FROM buildings").fetchall()
+    assert set(got) == {r[0] for r in rows}
+    for state, have in got.items():
+        for i, c in enumerate(cols, start=1):
+            vals = sorted(float(r[i]) for r in rows if r[0] == state and r[i] is not None)
+            m = getattr(have, f"approx_median_{c}")
+            if not vals:
+                assert m is None
+                continue
+            n = len(vals)
+            middle = (n + 1) / 2
+            slack = max(1.0, 0.01 * n)
+            ranks = [k + 1 for k, v in enumerate(vals) if v == m]
+            assert ranks and min(abs(k - middle) for k in ranks) <= slack

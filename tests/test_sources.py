@@ -21,3 +21,20 @@ def test_typed_read_refuses_other_types(spark):
     spark.createDataFrame([("1", "2")], "id string, source_id string").write.parquet(path)
     with pytest.raises(SchemaMismatch):
         read_typed(spark, path, SCHEMAS["buildings"])
+
+
+def test_csv_lookup_round_trip(spark, data_dir):
+    from sitelens.sources.tables import load_csv, load_table
+
+    zf = load_table(spark, f"{data_dir}/sf0.01", "zip_facts")
+    path = tempfile.mkdtemp(prefix="csv-") + "/zip_facts"
+    zf.write.option("header", "true").option("nullValue", None).csv(path)
+    back = load_csv(spark, path, SCHEMAS["zip_facts"])
+    assert back.schema == SCHEMAS["zip_facts"]
+
+    def rows(df):
+        return sorted(tuple("" if v is None else v for v in r) for r in df.collect())
+
+    # CSV cannot tell an empty string from NULL, so both count as empty here.
+    assert rows(back) == rows(zf)
+    assert back.where("zip LIKE '0%'").count() == zf.where("zip LIKE '0%'").count() > 0
