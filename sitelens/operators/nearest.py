@@ -50,7 +50,7 @@ from sitelens.operators.skew import (
     replicate_small_side,
     salt_large_side,
 )
-from sitelens.session import checkpoint_dir, materialize
+from sitelens.session import checkpoint_dir, compute_partitions, materialize
 
 CATEGORY = "category"
 NEAREST = "nearest_km"
@@ -128,25 +128,22 @@ def nearest_by_category(
     if growth <= 1:
         raise ValueError("growth must exceed 1")
     keys = list(keys)
-    spark = entities.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(entities.sparkSession)
     tagged = tag_sites(sites, categories, site_lat, site_lon)
-    # At most len(categories) rows reach the driver.
-    present = [r[CATEGORY] for r in tagged.select(CATEGORY).distinct().collect()]
-    key_types = ", ".join(f"`{k}` {entities.schema[k].dataType.simpleString()}" for k in keys)
-    empty = spark.createDataFrame([], f"{key_types}, {CATEGORY} string, {NEAREST} double")
-    if not present:
-        return empty
-
+    # A category without located sites never reaches a level below and drops out.
     pending = (
         entities.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
         .select(*keys, F.col(lat).alias("latitude"), F.col(lon).alias("longitude"))
-        .withColumn(CATEGORY, F.explode(F.array(*[F.lit(c) for c in present])))
+        .withColumn(CATEGORY, F.explode(F.array(*[F.lit(c) for c in categories])))
     )
     if resolved is not None:
         pending = pending.join(resolved.select(*keys, CATEGORY), keys + [CATEGORY], "left_anti")
 
     edges = level_edges(start_km, growth)
+    n = compute_partitions(entities.sparkSession)
+    # Spread sites and entities before the per-level explodes, which multiply rows.
+    tagged = tagged.repartition(n)
+    pending = pending.repartition(n)
     # Each site marks the 27 cubes around its own: an entity whose own cube is
     # marked has a site in its neighbourhood.  Sites are the static side.
     reached = _cells_by_level(_with_xyz(tagged.select(CATEGORY, "latitude", "longitude")), edges, True).select(
@@ -161,11 +158,7 @@ def nearest_by_category(
     staged = materialize(
         _bound_by_representatives(pending.join(levels, keys + [CATEGORY]), tagged, keys, edges), "nearest-levels"
     )
-    # At most len(edges) rows reach the driver.
-    used = sorted(r[LEVEL] for r in staged.select(LEVEL).distinct().collect())
-    if not used:
-        return empty
-    return _pairs_by_level(staged, tagged, keys, edges, used, max_rows_per_cell)
+    return _pairs_by_level(staged, tagged, keys, edges, max_rows_per_cell)
 
 
 def _cube_edges(edges: Sequence[float]) -> Column:
@@ -221,7 +214,6 @@ def _pairs_by_level(
     tagged: DataFrame,
     keys: Sequence[str],
     edges: Sequence[float],
-    used: Sequence[int],
     max_rows_per_cell: int | None,
 ) -> DataFrame:
     """One equi-join for all levels: an entity at level L meets the sites in the
@@ -231,8 +223,11 @@ def _pairs_by_level(
         *keys, CATEGORY, LEVEL, "_ub", "latitude", "longitude",
         pack_cell(F.col("_ix"), F.col("_iy"), F.col("_iz")).alias(CELL),
     )
-    site_levels = F.explode(F.array(*[F.lit(lv) for lv in used]))
-    rhs = _indices(_with_xyz(tagged).withColumn(LEVEL, site_levels), edge_of).select(
+    # Sites take part only at the (category, level) pairs some entity uses.
+    used = staged.select(CATEGORY, LEVEL).distinct()
+    site_levels = F.explode(F.array(*[F.lit(lv) for lv in range(len(edges))]))
+    at_level = tagged.withColumn(LEVEL, site_levels).join(used, [CATEGORY, LEVEL], "left_semi")
+    rhs = _indices(_with_xyz(at_level), edge_of).select(
         CATEGORY, LEVEL, F.col("latitude").alias("_slat"), F.col("longitude").alias("_slon"),
         F.explode(neighbour_cells(F.col("_ix"), F.col("_iy"), F.col("_iz"))).alias(CELL),
     )
@@ -242,6 +237,9 @@ def _pairs_by_level(
         lhs = salt_large_side(lhs, hot, join_keys, list(keys))
         rhs = replicate_small_side(rhs, hot, join_keys)
         join_keys = join_keys + [SALT]
+    n = compute_partitions(staged.sparkSession)
+    lhs = lhs.repartition(n, *join_keys)
+    rhs = rhs.repartition(n, *join_keys)
     d = rounded_km(F.col("latitude"), F.col("longitude"), F.col("_slat"), F.col("_slon"))
     return (
         lhs.join(rhs, join_keys)

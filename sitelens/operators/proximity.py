@@ -80,8 +80,6 @@ def proximity_features(
     operating, ...).  Sites with a NULL coordinate never pair but still make
     counts 0 rather than NULL.
     """
-    spark = entities.sparkSession
-    has_sites = not sites.isEmpty()
     radial = [f for f in features if not isinstance(f, Nearest)]
     nearest = [f for f in features if isinstance(f, Nearest)]
     max_radius = max((f.radius for f in radial), default=10.0)
@@ -112,13 +110,22 @@ def proximity_features(
         else:
             aggs.append(F.min(F.when(w, d)).alias(f"_a{i}"))
     in_range = pairs.groupBy(key).agg(*aggs)
-    if nearest and has_sites:
+    if nearest:
         # Read twice (features and the nearest search), so computed once.
         in_range = materialize(in_range, "proximity-in-range")
 
-    out = entities.select(key, lat, lon).join(in_range, key, "left")
+    # Whether any site exists, as a one-row aggregate attached to every entity
+    # (broadcast of exactly one row on a constant key: no shuffle, no pairs).
+    site_total = sites.agg(F.count(F.lit(1)).alias("_sites")).withColumn("_one", F.lit(1))
+    out = (
+        entities.select(key, lat, lon)
+        .join(in_range, key, "left")
+        .withColumn("_one", F.lit(1))
+        .join(F.broadcast(site_total), "_one", "left")
+    )
+    has_sites = F.col("_sites") > 0
 
-    if nearest and has_sites:
+    if nearest:
         idx = {f.name: i for i, f in enumerate(features)}
         resolved = in_range.select(
             key,
@@ -143,10 +150,9 @@ def proximity_features(
     for i, f in enumerate(features):
         a = F.col(f"_a{i}")
         if isinstance(f, Count):
-            cols.append((F.coalesce(a, F.lit(0)) if has_sites else F.lit(None)).cast("bigint").alias(f.name))
+            cols.append(F.when(has_sites, F.coalesce(a, F.lit(0))).cast("bigint").alias(f.name))
         elif isinstance(f, Mean):
             cols.append(a.cast("double").alias(f.name))
         else:
-            far_col = F.col(f"`{f.name}`") if has_sites else F.lit(None)
-            cols.append(F.coalesce(a, far_col).cast("double").alias(f.name))
+            cols.append(F.coalesce(a, F.col(f"`{f.name}`")).cast("double").alias(f.name))
     return out.select(*cols)

@@ -91,3 +91,15 @@ def run_concurrently(builders, max_workers: int = 4) -> list:
     with ThreadPoolExecutor(max_workers=max_workers) as pool:
         futures = [pool.submit(b) for b in builders]
         return [f.result() for f in futures]
+
+
+def compute_partitions(spark: SparkSession) -> int:
+    """Partitions for stages whose cost is compute, not bytes (pair generation).
+
+    Adaptive execution sizes shuffle partitions by bytes, which for a grid
+    join (few input bytes, many distance evaluations per row) can collapse
+    the work onto one core.  These stages use at least the session's shuffle
+    partitions and the cluster's default parallelism.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, spark.sparkContext.defaultParallelism)
