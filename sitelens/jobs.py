@@ -28,6 +28,8 @@ JOBS: dict[str, Job] = {
     "deal_tenure_rates": deals.deal_tenure_rates,
     "positive_tenure_rates": deals.positive_tenure_rates,
     "deal_features": sample.deal_features,
+    "hot_building_deal_audit": deals.hot_building_deal_audit,
+    "deal_features_by_month": deals.deal_features_by_month,
     # metro and ZIP statistics
     "unemployment_period_rows": area.unemployment_period_rows,
     "unemployment_features": area.unemployment_features,

@@ -114,16 +114,10 @@ def proximity_features(
         # Read twice (features and the nearest search), so computed once.
         in_range = materialize(in_range, "proximity-in-range")
 
-    # Whether any site exists, as a one-row aggregate attached to every entity
-    # (broadcast of exactly one row on a constant key: no shuffle, no pairs).
-    site_total = sites.agg(F.count(F.lit(1)).alias("_sites")).withColumn("_one", F.lit(1))
-    out = (
-        entities.select(key, lat, lon)
-        .join(in_range, key, "left")
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(site_total), "_one", "left")
-    )
-    has_sites = F.col("_sites") > 0
+    # Whether any site exists: an uncorrelated EXISTS, evaluated once as a
+    # one-row subquery (no join, no pairs).
+    out = entities.select(key, lat, lon).join(in_range, key, "left").withColumn("_has_sites", sites.exists())
+    has_sites = F.col("_has_sites")
 
     if nearest:
         idx = {f.name: i for i, f in enumerate(features)}

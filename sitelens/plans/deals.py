@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from sitelens.functions.dates import months_between_dates
 from sitelens.functions.numeric import round_half_up, safe_divide
 from sitelens.operators.skew import skew_safe_join
+from sitelens.session import materialize
 from sitelens.sources.tables import load_table
 
 CLOSED_STATUS = "deal-closed"
@@ -94,9 +95,20 @@ def _weighted_mean(value: Column, weight: Column) -> Column:
     return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
 
 
-def deal_summary(buildings: DataFrame, deals: DataFrame, applications: DataFrame, claims: DataFrame) -> DataFrame:
-    """All unrounded deal aggregates per building (``building_id`` = buildings.id)."""
-    w = weighted_deals(deals, applications, claims)
+def deal_summary(
+    buildings: DataFrame,
+    deals: DataFrame,
+    applications: DataFrame,
+    claims: DataFrame,
+    by: dict[str, Column] | None = None,
+) -> DataFrame:
+    """All unrounded deal aggregates per building (``building_id`` = buildings.id).
+
+    ``by`` adds grouping columns computed from the deal row (for example the
+    month of creation), so the aggregates run per building and that column.
+    """
+    by = dict(by or {})
+    w = weighted_deals(deals, applications, claims).withColumns(by)
     m = F.col("claim_mult").cast("double")
     wt = F.col("weight").cast("double")
     aggs = [
@@ -118,7 +130,7 @@ def deal_summary(buildings: DataFrame, deals: DataFrame, applications: DataFrame
         F.try_divide(F.sum(F.col("n_employed") * m), ids).alias("employed_ratio"),
         F.try_divide(F.sum(F.col("n_self") * m), ids).alias("self_employed_ratio"),
     ]
-    per_building = w.groupBy("building_id").agg(*aggs)
+    per_building = w.groupBy("building_id", *by).agg(*aggs)
     # Building ids are unique, so an inner join keeps exactly the known
     # buildings.  Unlike a semi join, Catalyst does not push it below the
     # aggregate, where it would meet every deal row of a hot building.
@@ -236,3 +248,63 @@ def positive_tenure_rates(spark: SparkSession, root: str, as_of: dt.date = AS_OF
     """Months since the first deal (positive) and deal counts per unit-month."""
     b, d, a, c = _inputs(spark, root)
     return tenure_rates(deal_summary(b, d, a, c), _units(b), as_of, positive=True).drop("closed_deal_ratio")
+
+
+def deal_fanout(buildings: DataFrame, deals: DataFrame, applications: DataFrame, claims: DataFrame) -> DataFrame:
+    """Per building id named by the deals table: how many rows the deal aggregates meet.
+
+    ``fanout_rows`` counts the building's deal x applicant x claim rows (a
+    deal weighs its application rows times ``max(1, claims)``; a deal without
+    an applicant weighs 0).  Each deal is reduced to its weight first and the
+    per-building counts are partial sums, so a hot building never puts its
+    rows in one task.  The per-building table (one row per building) is
+    written once and read twice: for the rows and for the totals behind the
+    shares, which are scalar subqueries rather than a join.
+    """
+    apps = applications.groupBy("deal_source_id").agg(F.count(F.lit(1)).alias("app_rows"))
+    weight = F.coalesce(F.col("app_rows"), F.lit(0)) * F.greatest(F.coalesce(F.col("n_claims"), F.lit(0)), F.lit(1))
+    per_building = materialize(
+        deals.select(F.col("source_id").alias("deal_source_id"), "building_id")
+        .join(apps, "deal_source_id", "left")
+        .join(claims_per_deal(claims), "deal_source_id", "left")
+        .groupBy("building_id")
+        .agg(
+            F.count(F.lit(1)).alias("deals"),
+            F.count("app_rows").alias("deals_with_applicants"),
+            F.sum(weight).cast("bigint").alias("fanout_rows"),
+        ),
+        "deal-fanout",
+    )
+    all_deals = per_building.select(F.sum("deals")).scalar()
+    all_rows = per_building.select(F.sum("fanout_rows")).scalar()
+    known = buildings.select(F.col("id").alias("building_id"), F.lit(True).alias("_known"))
+    return per_building.join(known, "building_id", "left").select(
+        "building_id",
+        F.coalesce(F.col("_known"), F.lit(False)).alias("known_building"),
+        "deals",
+        "deals_with_applicants",
+        "fanout_rows",
+        safe_divide(F.col("deals"), all_deals).alias("share_of_deals"),
+        safe_divide(F.col("fanout_rows"), all_rows).alias("share_of_fanout_rows"),
+    )
+
+
+def hot_building_deal_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Deals, fan-out rows and their shares of all rows per building: the skew the deal joins absorb."""
+    return deal_fanout(*_inputs(spark, root))
+
+
+def deal_features_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Deal counts, closed share and two means per building and month of deal creation.
+
+    Rows as in the building-level aggregates (deal x applicant x claim rows
+    of known buildings); deals without a creation date form the NULL month.
+    Meant for time-split validation of models on the deal features.
+    """
+    month = {"deal_month": F.trunc(F.to_date(F.col("deal_creation_date")), "month")}
+    summary = deal_summary(*_inputs(spark, root), by=month)
+    return summary.select(
+        "building_id", "deal_month", "cnt_deals", "cnt_default_deals", "cnt_closed_deals",
+        round_half_up(safe_divide(F.col("cnt_closed_deals"), F.col("cnt_deals")), 2).alias("closed_deal_ratio"),
+        "avg_gross_monthly_rent", "avg_applicant_annual_income_actual",
+    )

@@ -46,6 +46,44 @@ def test_deal_fan_out_weights(spark):
     assert len(rows) == 5
 
 
+def test_deal_fanout_shares_with_hot_and_unknown_buildings(spark):
+    # building 1 holds most deals; building 7 is not in the buildings table
+    d = [{"source_id": i, "building_id": 1, "deal_status": "deal-open"} for i in range(8)]
+    d += [{"source_id": 8, "building_id": 7, "deal_status": "deal-open"},
+          {"source_id": 9, "building_id": 7, "deal_status": "deal-open"}]
+    a = [{"id": 100 + i, "deal_source_id": i} for i in range(6)]
+    a += [{"id": 100, "deal_source_id": 0}, {"id": 200, "deal_source_id": 8}]  # a repeated row counts twice
+    c = [{"claim_id": 1, "deal_source_id": 0}, {"claim_id": 2, "deal_source_id": 0},
+         {"claim_id": 3, "deal_source_id": 9}]
+    rows = {r.building_id: r for r in deals.deal_fanout(*deal_inputs(spark, d, a, c)).collect()}
+    # deal 0: 2 application rows x 2 claims; deals 1-5: one row each; 6, 7 and 9 have no applicant
+    hot, unknown = rows[1], rows[7]
+    assert (hot.known_building, hot.deals, hot.deals_with_applicants, hot.fanout_rows) == (True, 8, 6, 9)
+    assert (unknown.known_building, unknown.deals, unknown.deals_with_applicants, unknown.fanout_rows) == (
+        False, 2, 1, 1)
+    assert hot.share_of_deals == pytest.approx(0.8)
+    assert hot.share_of_fanout_rows == pytest.approx(0.9)
+
+
+def test_monthly_deal_features_keep_null_month(spark):
+    d = [{"source_id": 1, "building_id": 1, "deal_status": "deal-closed",
+          "deal_creation_date": dt.datetime(2020, 3, 31, 23, 59), "gross_monthly_rent": 100.0},
+         {"source_id": 2, "building_id": 1, "deal_status": "deal-open",
+          "deal_creation_date": dt.datetime(2020, 3, 1), "gross_monthly_rent": 300.0},
+         {"source_id": 3, "building_id": 1, "deal_status": "deal-closed", "deal_creation_date": None},
+         {"source_id": 4, "building_id": 1, "deal_status": "deal-closed",
+          "deal_creation_date": dt.datetime(2020, 4, 1)}]
+    a = [{"id": i, "deal_source_id": i} for i in (1, 2, 3)]  # deal 4 has no applicant and drops out
+    b, dd, aa, cc = deal_inputs(spark, d, a, [])
+    month = {"deal_month": F.trunc(F.to_date(F.col("deal_creation_date")), "month")}
+    got = {r.deal_month: r for r in deals.deal_summary(b, dd, aa, cc, by=month).collect()}
+    assert set(got) == {dt.date(2020, 3, 1), None}
+    march = got[dt.date(2020, 3, 1)]
+    assert (march.cnt_deals, march.cnt_closed_deals) == (2, 1)
+    assert march.avg_gross_monthly_rent == pytest.approx(200.0)
+    assert got[None].cnt_deals == 1
+
+
 def test_employment_patterns(spark):
     texts = ["Student", "grad student", "Employed", "Unemployed", "Self-Employed"]
     d = [{"source_id": 1, "building_id": 1, "deal_status": "x"}]
