@@ -72,6 +72,7 @@ JOBS: dict[str, Job] = {
     "typed_source_read": sample.typed_source_read,
     "building_feature_table": sample.building_feature_table,
     "state_median_ratios": sample.state_median_ratios,
+    "sample_state_medians": sample.sample_state_medians,
     "development_sample": sample.development_sample,
     "building_class_model": model.building_class_model,
     # streams

@@ -183,12 +183,24 @@ def build_feature_table(t: dict[str, DataFrame], cfg: SampleConfig = SampleConfi
     return materialize(out.select(*FEATURE_COLUMNS), "feature-table")
 
 
+MEDIAN_COLUMNS = RATIO_COLUMNS + EXTRA_MEDIAN_COLUMNS
+
+
+def state_feature_medians(features: DataFrame) -> DataFrame:
+    """Exact median of each of the 35 median columns per state; a zero median is NULL.
+
+    A NULL state has no median (its buildings never get a ratio), so it has no row.
+    """
+    medians = group_medians(features.where(F.col("state").isNotNull()), ["state"], MEDIAN_COLUMNS,
+                            prefix="state_median_")
+    return medians.select(
+        "state", *[null_if_zero(F.col(f"state_median_{c}")).alias(f"state_median_{c}") for c in MEDIAN_COLUMNS]
+    )
+
+
 def with_state_ratios(features: DataFrame) -> DataFrame:
     """Append the 28 ratios to the state median (exact medians, 0 counts as missing)."""
-    medians = group_medians(features, ["state"], RATIO_COLUMNS + EXTRA_MEDIAN_COLUMNS, prefix="state_median_")
-    medians = medians.select(
-        "state", *[null_if_zero(F.col(f"state_median_{c}")).alias(f"state_median_{c}") for c in RATIO_COLUMNS]
-    )
+    medians = state_feature_medians(features)
     return ratio_to_group_median(
         features, ["state"], RATIO_COLUMNS, medians, median_prefix="state_median_",
         ratio_prefix="ratio_state_median_",
@@ -213,6 +225,11 @@ def state_median_ratios(spark: SparkSession, root: str) -> DataFrame:
     return out.select("buildingid", "state", *[f"ratio_state_median_{c}" for c in RATIO_COLUMNS])
 
 
+def sample_state_medians(spark: SparkSession, root: str) -> DataFrame:
+    """The 35 exact per-state medians of the sample features behind the state ratios."""
+    return state_feature_medians(build_feature_table(load_inputs(spark, root)))
+
+
 def deal_features(spark: SparkSession, root: str) -> DataFrame:
     """The eighteen unrounded deal aggregates per sampled building."""
     t = load_inputs(spark, root)
