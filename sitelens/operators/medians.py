@@ -157,9 +157,13 @@ def ratio_to_group_median(
 
     NULL when the value or the median is NULL or the median is 0; a NULL
     group never matches a median.  ``medians`` has one row per group, so the
-    join adds no rows; it is broadcast after a size check.
+    join adds no rows; it is broadcast after a size check.  The medians are
+    written once first, so the size check and the join read the small
+    result instead of each recomputing the median passes.
     """
-    med = medians.select(*group_cols, *[F.col(f"{median_prefix}{c}") for c in value_cols])
+    med = materialize(
+        medians.select(*group_cols, *[F.col(f"{median_prefix}{c}") for c in value_cols]), "group-medians"
+    )
     joined = join_dimension(df, med, list(group_cols), "left")
     ratios = [
         round_half_up(safe_divide(F.col(c), F.col(f"{median_prefix}{c}")), scale).alias(f"{ratio_prefix}{c}")
