@@ -165,19 +165,22 @@ def build_feature_table(t: dict[str, DataFrame], cfg: SampleConfig = SampleConfi
     profile = materialize(sampled_profile(t, cfg), "profile")
     ents = profile.select("buildingid", "latitude", "longitude")
     key = "buildingid"
-    college, hospital, police, school = run_concurrently([
+    # The proximity builds and the area block (whose lookup size checks run
+    # eagerly) are independent; building them side by side overlaps their jobs.
+    college, hospital, police, school, area_features = run_concurrently([
         lambda: proximity.college_features_for(ents, key, t["colleges"], COLLEGE),
         lambda: proximity.hospital_features_for(ents, key, t["hospitals"]),
         lambda: proximity.police_features_for(ents, key, t["police_stations"]),
         lambda: proximity.school_features_for(ents, key, t["schools"]),
-    ])
+        lambda: area_block(t, profile),
+    ], max_workers=5)
     deal = deal_block(t, profile, cfg)
     out = (
         profile.join(college, key, "left")
         .join(hospital, key, "left")
         .join(police, key, "left")
         .join(school, key, "left")
-        .join(area_block(t, profile), key, "left")
+        .join(area_features, key, "left")
         .join(deal, profile.id == deal.building_id, "left")
     )
     return materialize(out.select(*FEATURE_COLUMNS), "feature-table")
