@@ -75,6 +75,7 @@ JOBS: dict[str, Job] = {
     "sample_state_medians": sample.sample_state_medians,
     "development_sample": sample.development_sample,
     "building_class_model": model.building_class_model,
+    "class_model_evaluation": model.class_model_evaluation,
     # streams
     "building_deal_stream_counts": deal_stream.building_deal_stream_counts,
     "vendor_match_upsert": vendor_stream.vendor_match_upsert,

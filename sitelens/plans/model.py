@@ -64,3 +64,40 @@ def train_and_score(samples: DataFrame, holdout_share: float = 0.2, seed: int =
 def building_class_model(spark: SparkSession, root: str) -> DataFrame:
     """Train the class model on the development sample and score every sampled building."""
     return train_and_score(sample.development_sample(spark, root))
+
+
+def class_metrics(scored: DataFrame) -> DataFrame:
+    """Per class A-D on the held-out rows with a known class: counts, precision and recall.
+
+    ``holdout_accuracy`` (correct / held-out rows, the same on every row) is a
+    scalar subquery over the same rows; everything else is one aggregation of
+    at most 16 (actual, predicted) groups, combined map-side.
+    """
+    held = scored.where(F.col("is_holdout") & F.col("actual_class").isNotNull())
+    pairs = held.groupBy("actual_class", "predicted_class").agg(F.count(F.lit(1)).alias("n"))
+    classes = scored.sparkSession.createDataFrame([(c,) for c in CLASSES], "class string")
+    actual = pairs.groupBy(F.col("actual_class").alias("class")).agg(
+        F.sum("n").alias("actual_rows"),
+        F.sum(F.when(F.col("actual_class") == F.col("predicted_class"), F.col("n"))).alias("correct"),
+    )
+    predicted = pairs.groupBy(F.col("predicted_class").alias("class")).agg(F.sum("n").alias("predicted_rows"))
+    accuracy = held.select(
+        F.try_divide(F.count(F.when(F.col("actual_class") == F.col("predicted_class"), 1)).cast("double"),
+                     F.count(F.lit(1)).cast("double"))
+    ).scalar()
+    zero = F.lit(0).cast("bigint")
+    counts = classes.join(actual, "class", "left").join(predicted, "class", "left").select(
+        "class",
+        *[F.coalesce(F.col(c), zero).cast("bigint").alias(c) for c in ("actual_rows", "predicted_rows", "correct")],
+    )
+    return counts.select(
+        "class", "actual_rows", "predicted_rows", "correct",
+        F.try_divide(F.col("correct").cast("double"), F.col("predicted_rows").cast("double")).alias("precision"),
+        F.try_divide(F.col("correct").cast("double"), F.col("actual_rows").cast("double")).alias("recall"),
+        accuracy.alias("holdout_accuracy"),
+    )
+
+
+def class_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Train the class model on the development sample and report held-out precision and recall per class."""
+    return class_metrics(building_class_model(spark, root))

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from sitelens.plans.model import train_and_score
+from sitelens.plans.model import class_metrics, train_and_score
 
 
 def test_held_out_accuracy(spark):
@@ -21,3 +21,24 @@ def test_held_out_accuracy(spark):
     held = scored.where(F.col("is_holdout") & F.col("actual_class").isNotNull())
     acc = held.where(F.col("actual_class") == F.col("predicted_class")).count() / held.count()
     assert acc > 0.85
+
+
+def test_class_metrics_match_brute_force_counts(spark):
+    # made-up scored rows: known and unknown classes, held-out and training rows
+    rows = [
+        (1, "A", "A", True), (2, "A", "B", True), (3, "B", "B", True), (4, "B", "B", True),
+        (5, "C", "A", True), (6, None, "C", True), (7, "A", "A", False), (8, "D", "D", False),
+    ]
+    scored = spark.createDataFrame(rows, "buildingid long, actual_class string, predicted_class string, "
+                                         "is_holdout boolean")
+    got = {r["class"]: r for r in class_metrics(scored).collect()}
+    held = [r for r in rows if r[3] and r[1] is not None]
+    for c in "ABCD":
+        actual = sum(1 for r in held if r[1] == c)
+        predicted = sum(1 for r in held if r[2] == c)
+        correct = sum(1 for r in held if r[1] == c and r[2] == c)
+        g = got[c]
+        assert (g.actual_rows, g.predicted_rows, g.correct) == (actual, predicted, correct)
+        assert g.precision == (correct / predicted if predicted else None)
+        assert g.recall == (correct / actual if actual else None)
+        assert g.holdout_accuracy == 3 / 5
