@@ -65,11 +65,16 @@ def check_edge(edge_km: float) -> None:
 NEIGHBOUR_OFFSETS = tuple(itertools.product((-1, 0, 1), repeat=3))
 
 
+# The same offsets as one SQL array literal: a single expression to build,
+# where 27 structs of literals would each be assembled column by column.
+_OFFSETS_SQL = "array({})".format(
+    ", ".join(f"named_struct('dx', {dx}, 'dy', {dy}, 'dz', {dz})" for dx, dy, dz in NEIGHBOUR_OFFSETS)
+)
+
+
 def neighbour_offsets() -> Column:
     """Literal array of the 27 (dx, dy, dz) offsets of a cube's neighbourhood, itself included."""
-    return F.array(
-        *[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz")) for dx, dy, dz in NEIGHBOUR_OFFSETS]
-    )
+    return F.expr(_OFFSETS_SQL)
 
 
 def neighbour_cells(ix: Column, iy: Column, iz: Column) -> Column:
