@@ -18,6 +18,7 @@ JOBS: dict[str, Job] = {
     "building_profile": vendor.building_profile,
     "landlord_profile": vendor.landlord_profile,
     "pricing_tier_encoding": vendor.pricing_tier_encoding,
+    "vendor_match_tie_audit": vendor.vendor_match_tie_audit,
     # deals
     "deal_application_claim_rows": deals.deal_application_claim_rows,
     "deal_counts": deals.deal_counts,

@@ -106,3 +106,44 @@ def landlord_profile(spark: SparkSession, root: str) -> DataFrame:
 def pricing_tier_encoding(spark: SparkSession, root: str) -> DataFrame:
     """Vendor tier and class letters A-D as ordinals 1-4, anything else NULL."""
     return encode_labels(load_table(spark, root, "vendor_matches"))
+
+
+def vendor_choice_audit(vendor_matches: DataFrame) -> DataFrame:
+    """Per building with vendor rows: how contested its latest-record choice is.
+
+    Copies of a (building, vendor) row collapse to one record first.
+    ``records_at_top`` counts the records sharing the winning rank (every
+    NULL-time record when there is one, else the records at the latest
+    time); above 1 the lowest vendor id decided (``tie_broken``).
+    ``distinct_classes`` above 1 means the building's records disagree on
+    the class label.  All three steps are aggregations combined map-side
+    (records per building are few; no window, no collected lists).
+    """
+    records = vendor_matches.groupBy("building_source_id", "vendor_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.max("last_date_updated").alias("_t"),
+        F.max("building_class").alias("_class"),
+    )
+    top = (
+        records.groupBy("building_source_id", "_t")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("building_source_id")
+        .agg(F.max(F.struct(F.col("_t").isNull().alias("_null"), F.col("_t"), F.col("_n"))).alias("_top"))
+    )
+    per_building = records.groupBy("building_source_id").agg(
+        F.sum("_rows").alias("vendor_rows"),
+        F.count(F.lit(1)).alias("vendor_records"),
+        F.count(F.when(F.col("_t").isNull(), 1)).alias("null_time_records"),
+        F.count_distinct("_class").alias("distinct_classes"),
+    )
+    return per_building.join(top, "building_source_id").select(
+        "building_source_id", "vendor_rows", "vendor_records", "null_time_records",
+        F.col("_top._n").alias("records_at_top"),
+        (F.col("_top._n") > 1).alias("tie_broken"),
+        "distinct_classes",
+    )
+
+
+def vendor_match_tie_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor rows, records, NULL-time records, tied top records and class disagreement per building."""
+    return vendor_choice_audit(load_table(spark, root, "vendor_matches"))

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from sitelens.plans import area, deals
+from sitelens.plans import area, deals, vendor
 from sitelens.sources.schemas import SCHEMAS
 from sitelens.sources.sites import site_table
 
@@ -170,3 +170,24 @@ def test_approx_state_medians_rank_tolerance(spark, data_dir):
             slack = max(1.0, 0.01 * n)
             ranks = [k + 1 for k, v in enumerate(vals) if v == m]
             assert ranks and min(abs(k - middle) for k in ranks) <= slack
+
+
+def test_vendor_choice_audit_counts_ties_copies_and_null_times(spark):
+    t = dt.datetime(2021, 5, 1)
+    rows = [
+        # building 1: two records tied at the latest time, one delivered twice, classes disagree
+        {"building_source_id": 1, "vendor_id": 10, "last_date_updated": t, "building_class": "A"},
+        {"building_source_id": 1, "vendor_id": 10, "last_date_updated": t, "building_class": "A"},
+        {"building_source_id": 1, "vendor_id": 11, "last_date_updated": t, "building_class": "B"},
+        {"building_source_id": 1, "vendor_id": 12, "last_date_updated": dt.datetime(2020, 1, 1),
+         "building_class": "B"},
+        # building 2: a NULL time ranks first and is alone there
+        {"building_source_id": 2, "vendor_id": 20, "last_date_updated": None, "building_class": None},
+        {"building_source_id": 2, "vendor_id": 21, "last_date_updated": t, "building_class": "C"},
+    ]
+    got = {r.building_source_id: r for r in vendor.vendor_choice_audit(frame(spark, "vendor_matches", rows)).collect()}
+    one, two = got[1], got[2]
+    assert (one.vendor_rows, one.vendor_records, one.null_time_records) == (4, 3, 0)
+    assert (one.records_at_top, one.tie_broken, one.distinct_classes) == (2, True, 2)
+    assert (two.vendor_rows, two.vendor_records, two.null_time_records) == (2, 2, 1)
+    assert (two.records_at_top, two.tie_broken, two.distinct_classes) == (1, False, 1)
