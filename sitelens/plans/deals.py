@@ -138,31 +138,44 @@ def deal_summary(
     return per_building.join(known, "building_id")
 
 
-def tenure_rates(summary: DataFrame, units: DataFrame, as_of: dt.date = AS_OF, positive: bool = False) -> DataFrame:
-    """Months active and counts per unit-month.
-
-    ``units`` holds (building_id, units).  By default months run from
-    ``as_of`` to the first deal, so they are negative for past deals (the
-    original convention); ``positive=True`` gives months since the first deal.
+def with_tenure_rates(summary_with_units: DataFrame, as_of: dt.date = AS_OF, positive: bool = False) -> DataFrame:
+    """Add months active, the closed-deal ratio and counts per unit-month as columns.
+
+    Expects the summary columns and ``units`` on the same rows.  By default
+    months run from ``as_of`` to the first deal, so they are negative for
+    past deals (the original convention); ``positive=True`` gives months
+    since the first deal.  Column expressions only: callers combine them
+    with other per-building columns without joining the summary to itself.
     """
     first = F.col("min_deal_created")
     asof = F.lit(as_of)
     months = months_between_dates(asof, first) if positive else months_between_dates(first, asof)
-    s = summary.join(units, "building_id", "left").withColumn("months_active", round_half_up(months, 2))
+    s = summary_with_units.withColumn("months_active", round_half_up(months, 2))
     exposure = F.col("units").cast("double") * F.col("months_active")
 
     def rate(c: str) -> Column:
         return round_half_up(safe_divide(F.col(c), exposure), 2)
 
-    return s.select(
-        "building_id",
-        "months_active",
-        round_half_up(safe_divide(F.col("cnt_closed_deals"), F.col("cnt_deals")), 2).alias("closed_deal_ratio"),
-        rate("cnt_deals").alias("cnt_deals_norm"),
-        rate("cnt_default_deals").alias("cnt_defaulted_deals_norm"),
-        rate("cnt_closed_deals").alias("cnt_closed_deals_norm"),
-        rate("us_citizen_deals_cnt").alias("us_citizen_deals_cnt_norm"),
-    )
+    return s.withColumns({
+        "closed_deal_ratio": round_half_up(safe_divide(F.col("cnt_closed_deals"), F.col("cnt_deals")), 2),
+        "cnt_deals_norm": rate("cnt_deals"),
+        "cnt_defaulted_deals_norm": rate("cnt_default_deals"),
+        "cnt_closed_deals_norm": rate("cnt_closed_deals"),
+        "us_citizen_deals_cnt_norm": rate("us_citizen_deals_cnt"),
+    })
+
+
+TENURE_COLUMNS = ["months_active", "closed_deal_ratio", "cnt_deals_norm", "cnt_defaulted_deals_norm",
+                  "cnt_closed_deals_norm", "us_citizen_deals_cnt_norm"]
+
+
+def tenure_rates(summary: DataFrame, units: DataFrame, as_of: dt.date = AS_OF, positive: bool = False) -> DataFrame:
+    """Months active and counts per unit-month per building.
+
+    ``units`` holds (building_id, units); see ``with_tenure_rates``.
+    """
+    s = with_tenure_rates(summary.join(units, "building_id", "left"), as_of, positive)
+    return s.select("building_id", *TENURE_COLUMNS)
 
 
 def deal_rows(buildings: DataFrame, deals: DataFrame, applications: DataFrame, claims: DataFrame) -> DataFrame:
@@ -220,13 +233,17 @@ def employment_shares(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def rent_over_income_from(summary: DataFrame) -> DataFrame:
+def rent_over_income_columns() -> list[Column]:
+    """Mean gross monthly rent over mean annual income, actual and stated, rounded to whole numbers."""
     g = F.col("avg_gross_monthly_rent")
-    return summary.select(
-        "building_id",
+    return [
         round_half_up(safe_divide(g, F.col("avg_applicant_annual_income_actual")), 0).alias("avg_rent_over_income_actual"),
         round_half_up(safe_divide(g, F.col("avg_applicant_annual_income_stated")), 0).alias("avg_rent_over_income_stated"),
-    )
+    ]
+
+
+def rent_over_income_from(summary: DataFrame) -> DataFrame:
+    return summary.select("building_id", *rent_over_income_columns())
 
 
 def rent_over_income(spark: SparkSession, root: str) -> DataFrame:

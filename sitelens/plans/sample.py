@@ -112,18 +112,21 @@ def sampled_profile(t: dict[str, DataFrame], cfg: SampleConfig) -> DataFrame:
 
 
 def deal_block(t: dict[str, DataFrame], profile: DataFrame, cfg: SampleConfig) -> DataFrame:
-    """Deal volume and rounded deal means keyed by buildings.id."""
+    """Deal volume, tenure rates and rounded deal means keyed by buildings.id.
+
+    One pass over the deal summary: the sampled buildings and their units
+    come in one join, and every derived column is an expression on the same
+    rows, so the deal aggregation (the largest input) runs once.
+    """
     summary = deals.deal_summary(t["buildings"], t["deals"], t["applications"], t["claims"])
-    summary = summary.join(profile.select(F.col("id").alias("building_id")), "building_id")
-    units = profile.select(F.col("id").alias("building_id"), "units")
-    tenure = deals.tenure_rates(summary, units, cfg.as_of, positive=cfg.positive_tenure)
-    ratio = deals.rent_over_income_from(summary)
+    sampled = profile.select(F.col("id").alias("building_id"), "units")
+    s = deals.with_tenure_rates(summary.join(sampled, "building_id"), cfg.as_of, positive=cfg.positive_tenure)
     two = [c for c in DEAL_MEANS if c not in ("avg_rent_over_income_actual", "avg_rent_over_income_stated")]
-    out = summary.select(
+    return s.select(
         "building_id", "cnt_deals", "cnt_default_deals", "cnt_closed_deals", "us_citizen_deals_cnt",
         "min_deal_created", *[round_half_up(F.col(c), 2).alias(c) for c in two],
+        *deals.TENURE_COLUMNS, *deals.rent_over_income_columns(),
     )
-    return out.join(tenure, "building_id", "left").join(ratio, "building_id", "left")
 
 
 def area_block(t: dict[str, DataFrame], profile: DataFrame) -> DataFrame:
