@@ -57,18 +57,23 @@ def skew_safe_join(
     how: str = "inner",
     salt_by: Sequence[str] | None = None,
     max_rows_per_key: int | None = DEFAULT_MAX_ROWS_PER_KEY,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``large`` to ``small`` on ``keys`` with hot keys of ``large`` salted.
 
     ``how`` is one of the joins that keep the large side on the left
     (inner, left, left_semi, left_anti).  ``salt_by`` names large-side
     columns that spread a hot key's rows (default: all of its columns).
-    ``max_rows_per_key=None`` turns salting off.
+    ``max_rows_per_key=None`` turns salting off.  ``hot`` passes a hot-key
+    list (as from ``hot_keys``) computed elsewhere, typically from a base
+    table whose key counts bound those of ``large``; otherwise ``large`` is
+    counted, which recomputes it when it is itself a join.
     """
     keys = list(keys)
-    if max_rows_per_key is None:
+    if max_rows_per_key is None and hot is None:
         return large.join(small, keys, how)
-    hot = hot_keys(large, keys, max_rows_per_key)
+    if hot is None:
+        hot = hot_keys(large, keys, max_rows_per_key)
     salted = salt_large_side(large, hot, keys, list(salt_by or large.columns))
     copied = replicate_small_side(small, hot, keys)
     return salted.join(copied, keys + [SALT], how).drop(SALT)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from sitelens.functions.dates import months_between_dates
 from sitelens.functions.numeric import round_half_up, safe_divide
-from sitelens.operators.skew import skew_safe_join
+from sitelens.operators.skew import DEFAULT_MAX_ROWS_PER_KEY, hot_keys, skew_safe_join
 from sitelens.session import materialize
 from sitelens.sources.tables import load_table
 
@@ -178,16 +178,33 @@ def tenure_rates(summary: DataFrame, units: DataFrame, as_of: dt.date = AS_OF, p
     return s.select("building_id", *TENURE_COLUMNS)
 
 
-def deal_rows(buildings: DataFrame, deals: DataFrame, applications: DataFrame, claims: DataFrame) -> DataFrame:
-    """The explicit deal x applicant x claim rows, with hot deals and buildings salted."""
+def deal_rows(
+    buildings: DataFrame,
+    deals: DataFrame,
+    applications: DataFrame,
+    claims: DataFrame,
+    max_rows_per_key: int = DEFAULT_MAX_ROWS_PER_KEY,
+) -> DataFrame:
+    """The explicit deal x applicant x claim rows, with hot deals and buildings salted.
+
+    Hot keys are found once, on the base tables: hot buildings from the
+    deals, hot deals from the applications.  The second list also serves the
+    claim join, because the rows per deal after the application join are
+    exactly the deal's application rows.  Counting the intermediate joins
+    instead would recompute each of them.  Both lists (at most rows / N
+    entries each) are written once and read by every join that uses them,
+    so each base table is counted once.
+    """
     known = buildings.select(F.col("id").alias("building_id"))
+    hot_buildings = materialize(hot_keys(deals, ["building_id"], max_rows_per_key), "hot-buildings")
+    hot_deals = materialize(hot_keys(applications, ["deal_source_id"], max_rows_per_key), "hot-deals")
     d = skew_safe_join(deals.select("source_id", "building_id"), known, ["building_id"], "left_semi",
-                       salt_by=["source_id"])
+                       salt_by=["source_id"], hot=hot_buildings)
     d = d.withColumnRenamed("source_id", "deal_source_id")
     apps = applications.select(F.col("id").alias("application_id"), "deal_source_id")
-    rows = skew_safe_join(apps, d, ["deal_source_id"], "inner", salt_by=["application_id"])
+    rows = skew_safe_join(apps, d, ["deal_source_id"], "inner", salt_by=["application_id"], hot=hot_deals)
     cl = claims.select("deal_source_id", "claim_id")
-    rows = skew_safe_join(rows, cl, ["deal_source_id"], "left", salt_by=["application_id"])
+    rows = skew_safe_join(rows, cl, ["deal_source_id"], "left", salt_by=["application_id"], hot=hot_deals)
     return rows.select("building_id", "deal_source_id", "application_id", "claim_id")
 
 

@@ -84,6 +84,21 @@ def test_monthly_deal_features_keep_null_month(spark):
     assert got[None].cnt_deals == 1
 
 
+def test_deal_rows_salted_equal_plain(spark):
+    # building 1 and deal 0 are hot at a threshold of 2 rows per key
+    d = [{"source_id": i, "building_id": 1, "deal_status": "x"} for i in range(6)]
+    d += [{"source_id": 9, "building_id": 5, "deal_status": "x"}]  # building 5 is unknown
+    a = [{"id": 100 + i, "deal_source_id": 0} for i in range(5)]
+    a += [{"id": 200 + i, "deal_source_id": i} for i in range(1, 6)] + [{"id": 300, "deal_source_id": 9}]
+    c = [{"claim_id": 1, "deal_source_id": 0}, {"claim_id": 2, "deal_source_id": 0},
+         {"claim_id": 3, "deal_source_id": 3}]
+    inputs = deal_inputs(spark, d, a, c)
+    salted = sorted(map(tuple, deals.deal_rows(*inputs, max_rows_per_key=2).collect()), key=str)
+    plain = sorted(map(tuple, deals.deal_rows(*inputs, max_rows_per_key=10**9).collect()), key=str)
+    assert salted == plain
+    assert len(plain) == 5 * 2 + 5  # deal 0: 5 applicants x 2 claims; deals 1-5: one row each
+
+
 def test_employment_patterns(spark):
     texts = ["Student", "grad student", "Employed", "Unemployed", "Self-Employed"]
     d = [{"source_id": 1, "building_id": 1, "deal_status": "x"}]
