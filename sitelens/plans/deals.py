@@ -101,11 +101,14 @@ def deal_summary(
     applications: DataFrame,
     claims: DataFrame,
     by: dict[str, Column] | None = None,
+    building_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """All unrounded deal aggregates per building (``building_id`` = buildings.id).
 
     ``by`` adds grouping columns computed from the deal row (for example the
     month of creation), so the aggregates run per building and that column.
+    ``building_columns`` are carried from the buildings table by the same
+    join that keeps only known buildings (for example ``units``).
     """
     by = dict(by or {})
     w = weighted_deals(deals, applications, claims).withColumns(by)
@@ -134,7 +137,7 @@ def deal_summary(
     # Building ids are unique, so an inner join keeps exactly the known
     # buildings.  Unlike a semi join, Catalyst does not push it below the
     # aggregate, where it would meet every deal row of a hot building.
-    known = buildings.select(F.col("id").alias("building_id"))
+    known = buildings.select(F.col("id").alias("building_id"), *building_columns)
     return per_building.join(known, "building_id")
 
 
@@ -268,20 +271,19 @@ def rent_over_income(spark: SparkSession, root: str) -> DataFrame:
     return rent_over_income_from(deal_summary(*_inputs(spark, root)))
 
 
-def _units(buildings: DataFrame) -> DataFrame:
-    return buildings.select(F.col("id").alias("building_id"), "units")
+def _tenure(spark: SparkSession, root: str, as_of: dt.date, positive: bool) -> DataFrame:
+    summary = deal_summary(*_inputs(spark, root), building_columns=("units",))
+    return with_tenure_rates(summary, as_of, positive).select("building_id", *TENURE_COLUMNS)
 
 
 def deal_tenure_rates(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Months from ``as_of`` to the first deal (negative) and deal counts per unit-month."""
-    b, d, a, c = _inputs(spark, root)
-    return tenure_rates(deal_summary(b, d, a, c), _units(b), as_of)
+    return _tenure(spark, root, as_of, positive=False)
 
 
 def positive_tenure_rates(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Months since the first deal (positive) and deal counts per unit-month."""
-    b, d, a, c = _inputs(spark, root)
-    return tenure_rates(deal_summary(b, d, a, c), _units(b), as_of, positive=True).drop("closed_deal_ratio")
+    return _tenure(spark, root, as_of, positive=True).drop("closed_deal_ratio")
 
 
 def deal_fanout(buildings: DataFrame, deals: DataFrame, applications: DataFrame, claims: DataFrame) -> DataFrame:
