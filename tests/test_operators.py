@@ -74,6 +74,27 @@ def test_nearest_by_category_unbounded(spark):
             assert got[(i, c)] == pytest.approx(want, abs=0.011)
 
 
+@pytest.mark.parametrize("max_rows_per_cell", [None, 2])
+def test_nearest_by_category_equals_brute_force(spark, max_rows_per_cell):
+    ents = random_points(70, 3, 2.0) + [(500, None, 3.0)]
+    sites = [(la, lo, "a" if i % 3 else "b") for i, la, lo in random_points(25, 4, 40.0)]
+    e = spark.createDataFrame(ents, "id long, latitude double, longitude double")
+    s = spark.createDataFrame(sites, "latitude double, longitude double, kind string")
+    cats = {"a": F.col("kind") == "a", "b": F.col("kind") == "b"}
+    got = {
+        (r.id, r.category): r.nearest_km
+        for r in nearest_by_category(e, ["id"], s, cats, start_km=3, max_rows_per_cell=max_rows_per_cell).collect()
+    }
+    want = {}
+    for i, la, lo in ents:
+        if la is None:
+            continue
+        for c in ("a", "b"):
+            want[(i, c)] = min(haversine_round((la, lo), (sa, so)) for sa, so, k in sites if k == c)
+    assert set(got) == set(want)
+    assert all(got[k] == pytest.approx(want[k], abs=0.011) for k in want)
+
+
 def test_proximity_feature_rules(spark):
     # Building 1 at the origin; building 2 without coordinates; sites at 2.00, 2.01 and 111 km.
     ents = spark.createDataFrame([(1, 0.0, 0.0), (2, None, None)], "id long, latitude double, longitude double")
