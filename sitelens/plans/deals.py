@@ -108,7 +108,9 @@ def deal_summary(
     ``by`` adds grouping columns computed from the deal row (for example the
     month of creation), so the aggregates run per building and that column.
     ``building_columns`` are carried from the buildings table by the same
-    join that keeps only known buildings (for example ``units``).
+    join that keeps only known buildings (for example ``units``).  Any
+    table with unique ``id`` values can stand for ``buildings``, such as a
+    sample of them, which restricts the result to that sample.
     """
     by = dict(by or {})
     w = weighted_deals(deals, applications, claims).withColumns(by)

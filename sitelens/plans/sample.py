@@ -118,9 +118,11 @@ def deal_block(t: dict[str, DataFrame], profile: DataFrame, cfg: SampleConfig) -
     come in one join, and every derived column is an expression on the same
     rows, so the deal aggregation (the largest input) runs once.
     """
-    summary = deals.deal_summary(t["buildings"], t["deals"], t["applications"], t["claims"])
-    sampled = profile.select(F.col("id").alias("building_id"), "units")
-    s = deals.with_tenure_rates(summary.join(sampled, "building_id"), cfg.as_of, positive=cfg.positive_tenure)
+    # The sampled profile (one row per building, ids from buildings) serves as
+    # the known-building table: one join keeps sampled buildings and adds units.
+    summary = deals.deal_summary(profile.select("id", "units"), t["deals"], t["applications"], t["claims"],
+                                 building_columns=("units",))
+    s = deals.with_tenure_rates(summary, cfg.as_of, positive=cfg.positive_tenure)
     two = [c for c in DEAL_MEANS if c not in ("avg_rent_over_income_actual", "avg_rent_over_income_stated")]
     return s.select(
         "building_id", "cnt_deals", "cnt_default_deals", "cnt_closed_deals", "us_citizen_deals_cnt",
@@ -239,14 +241,14 @@ def sample_state_medians(spark: SparkSession, root: str) -> DataFrame:
 def deal_features(spark: SparkSession, root: str) -> DataFrame:
     """The eighteen unrounded deal aggregates per sampled building."""
     t = load_inputs(spark, root)
-    profile = sampled_profile(t, SampleConfig()).select("buildingid", F.col("id").alias("building_id"))
-    summary = deals.deal_summary(t["buildings"], t["deals"], t["applications"], t["claims"])
+    profile = sampled_profile(t, SampleConfig()).select("id", "buildingid")
+    summary = deals.deal_summary(profile, t["deals"], t["applications"], t["claims"], building_columns=("buildingid",))
     cols = ["cnt_deals", "cnt_default_deals", "cnt_closed_deals", "us_citizen_deals_cnt", "min_deal_created",
             "avg_monthly_rent", "avg_gross_monthly_rent", "avg_months_covered", "avg_landlord_security_deposit",
             "avg_cotenants_for_allocation", "avg_claims_paid_ratio", "avg_applicant_annual_income_stated",
             "avg_applicant_annual_income_actual", "avg_applicant_age", "avg_credit_score", "student_ratio",
             "employed_ratio", "self_employed_ratio"]
-    return profile.join(summary, "building_id").select("buildingid", *cols)
+    return summary.select("buildingid", *cols)
 
 
 def _buildings_with_scores(spark: SparkSession, root: str, as_of_year: int = vendor.AS_OF_YEAR) -> DataFrame:
