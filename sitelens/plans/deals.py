@@ -259,8 +259,9 @@ def rent_over_income_columns() -> list[Column]:
     """Mean gross monthly rent over mean annual income, actual and stated, rounded to whole numbers."""
     g = F.col("avg_gross_monthly_rent")
     return [
-        round_half_up(safe_divide(g, F.col("avg_applicant_annual_income_actual")), 0).alias("avg_rent_over_income_actual"),
-        round_half_up(safe_divide(g, F.col("avg_applicant_annual_income_stated")), 0).alias("avg_rent_over_income_stated"),
+        round_half_up(safe_divide(g, F.col(f"avg_applicant_annual_income_{kind}")), 0)
+        .alias(f"avg_rent_over_income_{kind}")
+        for kind in ("actual", "stated")
     ]
 
 
