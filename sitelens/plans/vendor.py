@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sitelens.functions.codes import ordinal_encode, presence_flag
 from sitelens.operators.latest import latest_per_key
+from sitelens.session import materialize
 from sitelens.sources.tables import load_table
 
 AS_OF_YEAR = 2022
@@ -117,12 +118,16 @@ def vendor_choice_audit(vendor_matches: DataFrame) -> DataFrame:
     time); above 1 the lowest vendor id decided (``tie_broken``).
     ``distinct_classes`` above 1 means the building's records disagree on
     the class label.  All three steps are aggregations combined map-side
-    (records per building are few; no window, no collected lists).
+    (no window, no collected lists).  The per-record table feeds two of
+    them, so it is written once and the vendor rows are read once.
     """
-    records = vendor_matches.groupBy("building_source_id", "vendor_id").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.max("last_date_updated").alias("_t"),
-        F.max("building_class").alias("_class"),
+    records = materialize(
+        vendor_matches.groupBy("building_source_id", "vendor_id").agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.max("last_date_updated").alias("_t"),
+            F.max("building_class").alias("_class"),
+        ),
+        "vendor-records",
     )
     top = (
         records.groupBy("building_source_id", "_t")
