@@ -114,12 +114,12 @@ def sampled_profile(t: dict[str, DataFrame], cfg: SampleConfig) -> DataFrame:
 def deal_block(t: dict[str, DataFrame], profile: DataFrame, cfg: SampleConfig) -> DataFrame:
     """Deal volume, tenure rates and rounded deal means keyed by buildings.id.
 
-    One pass over the deal summary: the sampled buildings and their units
-    come in one join, and every derived column is an expression on the same
-    rows, so the deal aggregation (the largest input) runs once.
+    One pass over the deal summary: the sampled profile (one row per
+    building) stands for the buildings table, so one join keeps the sampled
+    buildings and adds their units, and every derived column is an
+    expression on the same rows; the deal aggregation (the largest input)
+    runs once.
     """
-    # The sampled profile (one row per building, ids from buildings) serves as
-    # the known-building table: one join keeps sampled buildings and adds units.
     summary = deals.deal_summary(profile.select("id", "units"), t["deals"], t["applications"], t["claims"],
                                  building_columns=("units",))
     s = deals.with_tenure_rates(summary, cfg.as_of, positive=cfg.positive_tenure)
