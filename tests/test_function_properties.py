@@ -4,6 +4,7 @@ Each example is a whole list evaluated in one Spark query, so a handful of
 examples covers thousands of values.
 """
 
+import datetime as dt
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -11,6 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from sitelens.functions.dates import months_between_dates
 from sitelens.functions.numeric import parse_whole_number, round_half_up
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -64,3 +66,23 @@ def test_parse_whole_number_matches_decimal_parsing(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_whole_number(F.col("t"))).collect()]
     assert got == [expected_parse(t) for t in texts]
+
+
+def expected_months(later: dt.datetime, earlier: dt.datetime) -> float:
+    """Whole months by calendar fields plus the day difference over 31, none for equal days or two month ends."""
+    a, b = later.date(), earlier.date()
+    whole = 12 * (a.year - b.year) + (a.month - b.month)
+    month_end = (a + dt.timedelta(days=1)).day == 1 and (b + dt.timedelta(days=1)).day == 1
+    return float(whole) if a.day == b.day or month_end else whole + (a.day - b.day) / 31
+
+
+moments = st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(2035, 12, 31))
+
+
+@SETTINGS
+@given(pairs=st.lists(st.tuples(moments, moments), min_size=1, max_size=300))
+def test_months_between_dates_matches_calendar_rule(spark, pairs):
+    df = spark.createDataFrame(pairs, "later timestamp_ntz, earlier timestamp_ntz")
+    got = [r[0] for r in df.select(months_between_dates(F.col("later"), F.col("earlier"))).collect()]
+    want = [expected_months(a, b) for a, b in pairs]
+    assert all(abs(g - w) < 1e-9 for g, w in zip(got, want))
