@@ -1,4 +1,4 @@
-"""Column functions against plain-Python decimal arithmetic on generated inputs.
+"""Column functions against plain-Python decimal and calendar arithmetic on generated inputs.
 
 Each example is a whole list evaluated in one Spark query, so a handful of
 examples covers thousands of values.
