@@ -1,4 +1,4 @@
-"""Column functions against plain-Python decimal and calendar arithmetic on generated inputs.
+"""Column functions and exact medians against plain-Python arithmetic on generated inputs.
 
 Each example is a whole list evaluated in one Spark query, so a handful of
 examples covers thousands of values.
@@ -8,12 +8,15 @@ import datetime as dt
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
+import numpy as np
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sitelens.functions.dates import months_between_dates
 from sitelens.functions.numeric import parse_whole_number, round_half_up
+from sitelens.operators.medians import group_medians
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -86,3 +89,23 @@ def test_months_between_dates_matches_calendar_rule(spark, pairs):
     got = [r[0] for r in df.select(months_between_dates(F.col("later"), F.col("earlier"))).collect()]
     want = [expected_months(a, b) for a, b in pairs]
     assert all(abs(g - w) < 1e-9 for g, w in zip(got, want))
+
+
+# group key: one hot group ("hot") takes most rows; None forms its own group
+group_key = st.one_of(st.just("hot"), st.just("hot"), st.just("hot"), st.sampled_from(["a", "b"]), st.none())
+median_value = st.one_of(st.none(), st.integers(-5, 5).map(float), st.floats(-1e6, 1e6, allow_nan=False))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(group_key, median_value, median_value), min_size=1, max_size=300))
+def test_group_medians_match_numpy(spark, rows):
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    # tiny limits force several refinement rounds before the final ranking
+    got = {r.g: r for r in group_medians(df, ["g"], ["x", "y"], buckets=4, exact_rows=3, max_rounds=64).collect()}
+    assert set(got) == {g for g, _, _ in rows}
+    for g in got:
+        for i, c in ((1, "x"), (2, "y")):
+            vals = [r[i] for r in rows if r[0] == g and r[i] is not None]
+            want = float(np.median(vals)) if vals else None
+            value = getattr(got[g], f"median_{c}")
+            assert (value is None) if want is None else value == pytest.approx(want, rel=1e-12, abs=1e-12)
