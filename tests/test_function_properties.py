@@ -1,4 +1,4 @@
-"""Column functions and exact medians against plain-Python arithmetic on generated inputs.
+"""Column functions, exact medians and the latest record per key against plain Python on generated inputs.
 
 Each example is a whole list evaluated in one Spark query, so a handful of
 examples covers thousands of values.
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sitelens.functions.dates import months_between_dates
 from sitelens.functions.numeric import parse_whole_number, round_half_up
+from sitelens.operators.latest import latest_per_key
 from sitelens.operators.medians import group_medians
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -109,3 +110,24 @@ def test_group_medians_match_numpy(spark, rows):
             want = float(np.median(vals)) if vals else None
             value = getattr(got[g], f"median_{c}")
             assert (value is None) if want is None else value == pytest.approx(want, rel=1e-12, abs=1e-12)
+
+
+latest_row = st.tuples(
+    st.integers(1, 4),                                   # key
+    st.integers(1, 6),                                   # tie-break id
+    st.one_of(st.none(), st.integers(0, 3).map(lambda d: dt.datetime(2020, 1, 1 + d))),  # few distinct times
+)
+
+
+@SETTINGS
+@given(rows=st.lists(latest_row, min_size=1, max_size=200))
+def test_latest_per_key_matches_brute_force(spark, rows):
+    df = spark.createDataFrame([(k, i, t, f"{i}@{t}") for k, i, t in rows], "k long, i long, t timestamp_ntz, p string")
+    got = {r.k: (r.i, r.t, r.p) for r in latest_per_key(df, ["k"], "t", "i", ["i", "t", "p"]).collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        # NULL time ranks first, then the latest time, then the lowest id
+        best = min((r for r in rows if r[0] == k),
+                   key=lambda r: (r[2] is not None, -r[2].timestamp() if r[2] else 0.0, r[1]))
+        want[k] = (best[1], best[2], f"{best[1]}@{best[2]}")
+    assert got == want
