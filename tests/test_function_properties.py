@@ -34,7 +34,8 @@ def expected_parse(text):
     t = text.strip(" \t")
     if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", t):
         return None
-    return int(Decimal(t).quantize(Decimal("1e-9"), rounding=ROUND_HALF_UP).quantize(Decimal(1), rounding=ROUND_HALF_UP))
+    nine = Decimal(t).quantize(Decimal("1e-9"), rounding=ROUND_HALF_UP)
+    return int(nine.quantize(Decimal(1), rounding=ROUND_HALF_UP))
 
 
 # values with few decimals hit exact ties (x.xx5) often; the rest are arbitrary
