@@ -5,7 +5,7 @@ per metro, yearly median gross rent per rent area of a metro, yearly
 per-capita income per core area.  ``zip_facts`` maps ZIPs to metros and
 core areas and carries ZIP demographics.  ZIPs are matched as numbers
 parsed from the text, so '02134' and '2134' meet while ZIP+4 and junk match
-nothing.  The reference tables are small and fixed in size; joins to them
+nothing.  These lookup tables are small and fixed in size; joins to them
 broadcast after a size check.
 """
 
