@@ -148,7 +148,7 @@ def with_tenure_rates(summary_with_units: DataFrame, as_of: dt.date = AS_OF, pos
 
     Expects the summary columns and ``units`` on the same rows.  By default
     months run from ``as_of`` to the first deal, so they are negative for
-    past deals (the original convention); ``positive=True`` gives months
+    past deals (the default convention); ``positive=True`` gives months
     since the first deal.  Column expressions only: callers combine them
     with other per-building columns without joining the summary to itself.
     """

@@ -6,11 +6,11 @@ police and school proximity, metro and ZIP economics, population per site,
 deal volume and means, walkability.  ``development_sample`` appends 28
 ratios of a feature to its state's exact median.
 
-Choices where the source query is ambiguous:
+Choices the feature definitions leave open:
 
 * a ZIP in several metros uses the metro of its largest core area, so each
   building stays one row;
-* tenure runs from ``as_of`` (default 2022-07-01) with the original sign
+* tenure runs from ``as_of`` (default 2022-07-01) with the default sign
   (negative months for past deals);
 * a state median of 0 counts as missing, and a NULL state has no median.
 
