@@ -42,3 +42,14 @@ def test_class_metrics_match_brute_force_counts(spark):
         assert g.precision == (correct / predicted if predicted else None)
         assert g.recall == (correct / actual if actual else None)
         assert g.holdout_accuracy == 3 / 5
+
+
+def test_class_metrics_without_held_out_rows(spark):
+    # made-up scored rows: nothing held out with a known class
+    rows = [(1, "A", "A", False), (2, None, "B", True)]
+    scored = spark.createDataFrame(rows, "buildingid long, actual_class string, predicted_class string, "
+                                         "is_holdout boolean")
+    got = class_metrics(scored).collect()
+    assert sorted(r["class"] for r in got) == ["A", "B", "C", "D"]
+    assert all((r.actual_rows, r.predicted_rows, r.correct) == (0, 0, 0) for r in got)
+    assert all(r.precision is None and r.recall is None and r.holdout_accuracy is None for r in got)
