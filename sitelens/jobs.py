@@ -30,6 +30,7 @@ JOBS: dict[str, Job] = {
     "positive_tenure_rates": deals.positive_tenure_rates,
     "deal_features": sample.deal_features,
     "hot_building_deal_audit": deals.hot_building_deal_audit,
+    "landlord_deal_exposure": deals.landlord_deal_exposure,
     "deal_features_by_month": deals.deal_features_by_month,
     # metro and ZIP statistics
     "unemployment_period_rows": area.unemployment_period_rows,

@@ -79,7 +79,7 @@ def weighted_deals(deals: DataFrame, applications: DataFrame, claims: DataFrame)
     apps = applications_per_deal(applications)
     cl = claims_per_deal(claims)
     d = deals.select(
-        "source_id", "building_id", "deal_status", "us_citizen_deal", "deal_creation_date",
+        "source_id", "building_id", "deal_status", "us_citizen_deal", "deal_creation_date", "claims_paid",
         *[expr.cast("double").alias(f"v_{name}") for name, expr in _deal_values().items()],
     )
     return (
@@ -123,6 +123,7 @@ def deal_summary(
         F.sum(F.when(F.col("us_citizen_deal").isNotNull(), F.col("weight")).otherwise(0)).cast("bigint")
         .alias("us_citizen_deals_cnt"),
         F.min("deal_creation_date").alias("min_deal_created"),
+        F.sum("claims_paid").alias("total_claims_paid"),  # once per deal, not per fan-out row
     ]
     aggs += [_weighted_mean(F.col(f"v_{name}"), wt).alias(f"avg_{name}") for name in _deal_values()]
     short = {"applicant_age": "avg_applicant_age", "credit_score": "avg_credit_score"}
@@ -347,3 +348,55 @@ def deal_features_by_month(spark: SparkSession, root: str) -> DataFrame:
         round_half_up(safe_divide(F.col("cnt_closed_deals"), F.col("cnt_deals")), 2).alias("closed_deal_ratio"),
         "avg_gross_monthly_rent", "avg_applicant_annual_income_actual",
     )
+
+
+def landlord_exposure(
+    buildings: DataFrame,
+    landlords: DataFrame,
+    vendor_matches: DataFrame,
+    deals: DataFrame,
+    applications: DataFrame,
+    claims: DataFrame,
+) -> DataFrame:
+    """Per landlord: owned and sampled buildings, deals, defaulted deals and claims paid.
+
+    Deals are those of the building-level aggregates (deals with an
+    applicant, on known buildings); claims paid are summed once per deal.
+    The building-level summary has one row per building, so a landlord that
+    owns the hottest building still gets one partial sum per task.
+    """
+    summary = deal_summary(buildings, deals, applications, claims).select(
+        F.col("building_id").alias("id"), "cnt_deals", "cnt_default_deals", "total_claims_paid"
+    )
+    sampled = vendor_matches.select(F.col("building_source_id").alias("source_id")).distinct()
+    per_building = (
+        buildings.select("id", "source_id", "landlord_source_id")
+        .join(sampled.withColumn("_sampled", F.lit(1)), "source_id", "left")
+        .join(summary, "id", "left")
+    )
+    per_landlord = per_building.groupBy("landlord_source_id").agg(
+        F.count(F.lit(1)).alias("owned_buildings"),
+        F.count("_sampled").alias("sampled_buildings"),
+        F.coalesce(F.sum("cnt_deals"), F.lit(0)).cast("bigint").alias("deals"),
+        F.coalesce(F.sum("cnt_default_deals"), F.lit(0)).cast("bigint").alias("defaulted_deals"),
+        F.sum("total_claims_paid").alias("claims_paid"),
+    )
+    zero = F.lit(0).cast("bigint")
+    out = landlords.select(F.col("source_id").alias("landlord_source_id")).join(
+        per_landlord, "landlord_source_id", "left"
+    )
+    return out.select(
+        "landlord_source_id",
+        *[F.coalesce(F.col(c), zero).alias(c) for c in ("owned_buildings", "sampled_buildings", "deals",
+                                                        "defaulted_deals")],
+        "claims_paid",
+        safe_divide(F.col("defaulted_deals"), F.col("deals")).alias("default_rate"),
+    )
+
+
+def landlord_deal_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Guarantee risk per landlord: buildings, sampled buildings, deals, defaults and claims paid."""
+    t = {n: load_table(spark, root, n) for n in ("buildings", "landlords", "vendor_matches", "deals",
+                                                 "applications", "claims")}
+    return landlord_exposure(t["buildings"], t["landlords"], t["vendor_matches"], t["deals"], t["applications"],
+                             t["claims"])

@@ -206,3 +206,27 @@ def test_vendor_choice_audit_counts_ties_copies_and_null_times(spark):
     assert (one.records_at_top, one.tie_broken, one.distinct_classes) == (2, True, 2)
     assert (two.vendor_rows, two.vendor_records, two.null_time_records) == (2, 2, 1)
     assert (two.records_at_top, two.tie_broken, two.distinct_classes) == (1, False, 1)
+
+
+def test_landlord_exposure_counts_each_deal_once(spark):
+    b = frame(spark, "buildings", [
+        {"id": 1, "source_id": 11, "landlord_source_id": 100, "enrollment_status": "e", "territory": "t"},
+        {"id": 2, "source_id": 12, "landlord_source_id": 100, "enrollment_status": "e", "territory": "t"},
+        {"id": 3, "source_id": 13, "landlord_source_id": None, "enrollment_status": "e", "territory": "t"},
+    ])
+    landlords = frame(spark, "landlords", [{"source_id": 100}, {"source_id": 200}])  # 200 owns nothing
+    vm = frame(spark, "vendor_matches", [{"building_source_id": 11, "vendor_id": 1}])
+    d = frame(spark, "deals", [
+        {"source_id": 1, "building_id": 1, "deal_status": "x", "claims_paid": 50.0},
+        {"source_id": 2, "building_id": 1, "deal_status": "x", "claims_paid": 5.0},
+        {"source_id": 3, "building_id": 1, "deal_status": "x", "claims_paid": 999.0},  # no applicant
+    ])
+    a = frame(spark, "applications", [{"id": 1, "deal_source_id": 1}, {"id": 2, "deal_source_id": 1},
+                                      {"id": 3, "deal_source_id": 2}])
+    c = frame(spark, "claims", [{"claim_id": 1, "deal_source_id": 1}, {"claim_id": 2, "deal_source_id": 1}])
+    got = {r.landlord_source_id: r for r in deals.landlord_exposure(b, landlords, vm, d, a, c).collect()}
+    owner, idle = got[100], got[200]
+    assert (owner.owned_buildings, owner.sampled_buildings, owner.deals, owner.defaulted_deals) == (2, 1, 2, 1)
+    assert owner.claims_paid == 55.0 and owner.default_rate == 0.5
+    assert (idle.owned_buildings, idle.deals, idle.claims_paid, idle.default_rate) == (0, 0, None, None)
+    assert set(got) == {100, 200}
