@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm import line_rules, toxic_spans
+from sitelens.llm import line_rules, simhash, toxic_spans
 from sitelens.llm.samples import fold
 
 
@@ -27,3 +27,9 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     scored = docs.select("doc_id", toxic_spans.score_toxicity(F.col("text"), tagger).alias("v"))
     return scored.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "v.score",
                          (F.col("v.score") >= 0.5).cast("int").alias("predicted"), "v.toxic_words", "v.spans")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint and group of every document: 4-word shingles, links of at most 4 bits."""
+    found = simhash.near_duplicates(table(spark, root, "documents"), width=4, max_bits=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
