@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm import line_rules, simhash, toxic_spans
+from sitelens.llm import byte_bpe, contamination, line_rules, simhash, toxic_spans
 from sitelens.llm.samples import fold
 
 
@@ -13,6 +15,10 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Counts and the verdict of the quality rules for every document."""
     docs = table(spark, root, "documents")
@@ -33,3 +39,30 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and group of every document: 4-word shingles, links of at most 4 bits."""
     found = simhash.near_duplicates(table(spark, root, "documents"), width=4, max_bits=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Words, benchmark words and verdict for every document: contaminated from a twentieth of its words."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    found = contamination.mark_contamination(docs, table(spark, root, "benchmark"), "found")
+    return found.select(
+        "doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), contaminated("found").alias("contaminated"))
+
+
+def contaminated(found: str) -> Column:
+    """True if at least a twentieth of a text's words stand in benchmark phrases."""
+    return (F.col(f"{found}.n_hit") > 0) & (20 * F.col(f"{found}.n_hit") >= F.col(f"{found}.n_words"))
+
+
+def byte_bpe_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the text decoded from them."""
+    return bpe_digests(spark, table(spark, root, "documents"))
+
+
+def bpe_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    encode, decode = byte_bpe.codec_columns(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    ids = docs.select("doc_id", encode(F.col("text")).alias("ids"))
+    both = ids.select("doc_id", "ids", decode(F.col("ids")).alias("decoded"))
+    return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
