@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import re
 from collections.abc import Iterator
 
 import duckdb
@@ -30,10 +31,12 @@ from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE = regex.compile(PATTERN)
-SEGMENT = regex.compile(r" ?\S+|\s+(?!\S)|\s+")  # PATTERN never joins what this parts
-LONGEST = 128
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # white space in Unicode
+SEGMENT = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")  # PATTERN never joins what this parts
+LONGEST = 40
 KNOWN = 600_000  # segments whose ids a process remembers
-DECODED_AT_ONCE = 3_000_000  # tokens
+WORDS_AT_ONCE = 100_000  # segments for one recursive query
+DECODED_AT_ONCE = 600_000  # tokens
 
 ENCODE = """
 WITH RECURSIVE run AS (
@@ -108,7 +111,7 @@ class Codec:
         first, second, merged = np.array(merges, np.int32).reshape(-1, 3).T
         self.db = duckdb.connect()
         self.db.execute("SET threads = 1")
-        self.db.execute("SET memory_limit = '400MB'")
+        self.db.execute("SET memory_limit = '300MB'")
         self._table("merges", first=first, second=second, merged=merged)
         self._table("vocabulary", id=np.array(list(ranks.values()), np.int32), bytes=[t.decode("latin-1") for t in ranks])
 
@@ -120,13 +123,16 @@ class Codec:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self.known) > KNOWN:
             self.known.clear()
-        segments = [SEGMENT.findall(x or "") for x in texts]
-        new = set().union(*segments)
+        new: set[str] = set()
+        for x in texts:  # twice, since the segments of all texts take much more memory than the texts
+            new.update(SEGMENT.findall(x or ""))
         new.difference_update(self.known)
-        self._learn(new)
-        return [b"".join(map(self.known.__getitem__, x)) for x in segments]
+        order = sorted(new)  # words that differ in their punctuation only stand together
+        for at in range(0, len(order), WORDS_AT_ONCE):
+            self._learn(order[at : at + WORDS_AT_ONCE])
+        return [b"".join(map(self.known.__getitem__, SEGMENT.findall(x or ""))) for x in texts]
 
-    def _learn(self, segments: set[str]) -> None:
+    def _learn(self, segments: list[str]) -> None:
         pieces = {s: [p.encode() for p in PIECE.findall(s)] for s in segments}
         ids: dict[bytes, bytes] = {}
         short = []
@@ -138,16 +144,19 @@ class Codec:
             else:
                 short.append(piece)
         if short:
-            sizes = np.fromiter(map(len, short), np.int64, len(short))
-            starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
-            data = np.frombuffer(b"".join(short), np.uint8)
-            self._table("tokens", word=np.repeat(np.arange(len(short), dtype=np.int32), sizes),
-                        pos=(np.arange(len(data)) - starts).astype(np.int32), id=self.bytes[data])
-            found = self.db.sql(ENCODE).to_arrow_table().column("ids").combine_chunks()
-            flat, ends = found.flatten().to_numpy().astype("<u4").tobytes(), found.value_lengths().to_numpy().cumsum() * 4
-            ids.update(zip(short, (flat[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
+            ids.update(self._merge(short))
         self.known.update((s, b"".join([ids[p] for p in parts])) for s, parts in pieces.items())
 
+    def _merge(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
+        data = np.frombuffer(b"".join(words), np.uint8)
+        self._table("tokens", word=np.repeat(np.arange(len(words), dtype=np.int32), sizes),
+                    pos=(np.arange(len(data)) - starts).astype(np.int32), id=self.bytes[data])
+        found = self.db.sql(ENCODE).to_arrow_table().column("ids").combine_chunks()
+        flat, ends = found.flatten().to_numpy().astype("<u4").tobytes(), found.value_lengths().to_numpy().cumsum() * 4
+        return zip(words, (flat[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())))
+
     def decode(self, texts: list[bytes | None]) -> list[bytes]:
         out: list[bytes] = []
         sizes = np.array([len(x or b"") // 4 for x in texts], np.int64)

@@ -85,7 +85,7 @@ def lines_of(text: str) -> tuple[list[str], list[bool]]:
     return lines, again
 
 
-def train(sample: pd.DataFrame, longest: int = 60) -> Chain:
+def train(sample: pd.DataFrame, longest: int = 30) -> Chain:
     """The field from labelled documents: label 1 marks boilerplate.
 
     ``sample`` has a text and a label (0: bad document) per row.  All lines of a
@@ -106,7 +106,7 @@ def train(sample: pd.DataFrame, longest: int = 60) -> Chain:
     values, labels = padded(rows), padded(marks)
     mask = padded([np.ones(len(m)) for m in marks])
     ids = np.broadcast_to(np.arange(FEATURES), values.shape)
-    return fit(ids, values, labels, mask, FEATURES, rounds=200)
+    return fit(ids, values, labels, mask, FEATURES, rounds=100)
 
 
 def judge(text: str | None, model: Chain, min_content: float) -> tuple:
@@ -137,7 +137,7 @@ def score_lines(text: Column, model: Chain, min_content: float = 0.5) -> Column:
     return judged.asNondeterministic()(text)  # or a filter on the result would run it twice
 
 
-def model_from_labels(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> Chain:
+def model_from_labels(docs: DataFrame, labels: DataFrame, per_class: int = 1000) -> Chain:
     """Train on at most ``per_class`` good and as many bad documents of ``labels.quality``."""
     return train(labelled_sample(docs, labels, "quality", F.lit(True), per_class))
 

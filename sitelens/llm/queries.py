@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm import byte_bpe, contamination, line_rules, simhash, toxic_spans
+from sitelens.llm import byte_bpe, contamination, line_rules, ppm, simhash, token_files, toxic_spans
 from sitelens.llm.samples import fold
 
 
@@ -66,3 +66,17 @@ def bpe_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
     both = ids.select("doc_id", "ids", decode(F.col("ids")).alias("decoded"))
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_file_index(spark: SparkSession, root: str) -> DataFrame:
+    """Write the ids of all documents to packed files; start, length and checksum of each as read back."""
+    blocks = token_files.write_tokens(table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return token_files.read_documents(blocks).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_log_probability(spark: SparkSession, root: str) -> DataFrame:
+    """log10 probability of every document, learned from nine of ten folds."""
+    held_out = fold(F.col("doc_id"), 10) == 0
+    found = ppm.score(table(spark, root, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), *found.columns[1:])

@@ -127,7 +127,7 @@ def toxic_forms(docs: list[list[str]], labels: np.ndarray, purity: float = 0.95,
     return found
 
 
-def train(sample: pd.DataFrame, windows: int = 20_000) -> Tagger:
+def train(sample: pd.DataFrame, windows: int = 10_000) -> Tagger:
     """The tagger from documents with a text and a label (1: toxic).
 
     Without toxic or without clean documents all get the same score: the share
@@ -151,7 +151,7 @@ def train(sample: pd.DataFrame, windows: int = 20_000) -> Tagger:
     mask = padded([np.ones(len(words)) for words, _ in cuts])
     values = (ids > 0).astype(float)
     values[..., 0] = 1
-    tagger = Tagger(fit(ids, values, marks, mask, 1 << BITS, rounds=50, rate=0.5, ridge=1e-6), flat.curve)
+    tagger = Tagger(fit(ids, values, marks, mask, 1 << BITS, rounds=40, rate=0.5, ridge=1e-6), flat.curve)
     found = [tagger.marginals(x) for x in sample["text"]]
     inputs = np.array([curve_inputs(sum(m), max(m, default=0.0)) for m in found])
     tagger.curve = logistic(inputs, labels)
@@ -186,6 +186,6 @@ def score_toxicity(text: Column, tagger: Tagger) -> Column:
     return judged.asNondeterministic()(text)  # or a filter on the result would run it twice
 
 
-def tagger_from_labels(docs: DataFrame, labels: DataFrame, where: Column, per_class: int = 3000) -> Tagger:
+def tagger_from_labels(docs: DataFrame, labels: DataFrame, where: Column, per_class: int = 2000) -> Tagger:
     """Train on at most ``per_class`` toxic and as many clean documents of the labels that ``where`` admits."""
     return train(labelled_sample(docs, labels, "toxic", where, per_class))
