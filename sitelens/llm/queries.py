@@ -7,8 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm import byte_bpe, contamination, line_rules, ppm, simhash, token_files, toxic_spans
+from sitelens.llm import (
+    byte_bpe,
+    contamination,
+    html_text,
+    line_rules,
+    ppm,
+    quality_pu,
+    simhash,
+    token_files,
+    toxic_spans,
+    warc,
+)
 from sitelens.llm.samples import fold
+from sitelens.session import scratch_path
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -80,3 +92,27 @@ def document_log_probability(spark: SparkSession, root: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 10) == 0
     found = ppm.score(table(spark, root, "documents"), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), *found.columns[1:])
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document, learned from three of four folds."""
+    docs = table(spark, root, "documents")
+    net = quality_pu.network_from_labels(docs, table(spark, root, "labels"), fold(F.col("doc_id"), 4) != 2)
+    scored = docs.select("doc_id", quality_pu.score_quality(F.col("text"), net).alias("score"))
+    return scored.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def page_archive_records(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives and return the records read back."""
+    folder = scratch_path(spark, "warc")
+    warc.write_archives(table(spark, root, "pages"), folder)
+    found = warc.read_records(spark, folder)
+    return found.select("page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "refers_to",
+                        "verified")
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    found = table(spark, root, "pages").select("page_id", "url", html_text.extract(F.col("html")).alias("text"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
