@@ -34,28 +34,35 @@ PIECE = regex.compile(PATTERN)
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # white space in Unicode
 SEGMENT = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")  # PATTERN never joins what this parts
 LONGEST = 40
-KNOWN = 600_000  # segments whose ids a process remembers
-WORDS_AT_ONCE = 100_000  # segments for one recursive query
-DECODED_AT_ONCE = 600_000  # tokens
+KNOWN = 300_000  # segments whose ids a process remembers
+WORDS_AT_ONCE = 50_000  # segments for one recursive query
+DECODED_AT_ONCE = 300_000  # tokens
 
+#: A row has its token, the next one and the token that both merge into, if any.  Contracting a pair moves its second
+#: row to the place of the first; only that row and the one before look their merge up anew.
 ENCODE = """
 WITH RECURSIVE run AS (
-    SELECT word, pos, id, true AS going FROM tokens
+    SELECT word, pos, id, next, merged, true AS going
+    FROM tokens LEFT JOIN merges ON first = id AND second = next
     UNION ALL
-    SELECT word, pos, id, going FROM (
-        WITH here AS MATERIALIZED (SELECT word, pos, id FROM run WHERE going),
+    SELECT word, pos, id, next, merged, going FROM (
+        WITH here AS MATERIALIZED (SELECT word, pos, id, next, merged FROM run WHERE going),
         best AS MATERIALIZED (
-            SELECT l.word, min((merged::BIGINT << 32) + l.pos) AS pair
-            FROM here l JOIN here r ON r.word = l.word AND r.pos = l.pos + 1
-            JOIN merges ON first = l.id AND second = r.id
-            GROUP BY l.word
+            SELECT word, min((merged::BIGINT << 32) + pos) AS pair FROM here WHERE merged IS NOT NULL GROUP BY word
+        ),
+        state AS MATERIALIZED (
+            SELECT here.*, (pair >> 32)::INT AS made, (pair & 4294967295)::INT AS place
+            FROM here JOIN best ON here.word = best.word
         )
-        SELECT here.word, (pos - (pos > (pair & 4294967295))::INT)::INT AS pos,
-               if(pos = (pair & 4294967295), pair >> 32, id)::INT AS id, true AS going
-        FROM here JOIN best ON here.word = best.word
-        WHERE pos <> (pair & 4294967295) + 1
+        SELECT word, (pos - (pos > place)::INT)::INT AS pos, id, next, merged, true AS going
+        FROM state WHERE pos < place - 1 OR pos > place + 1
         UNION ALL
-        SELECT word, pos, id, false FROM here ANTI JOIN best USING (word)
+        SELECT word, pos, id, next, merges.merged, true FROM (
+            SELECT word, least(pos, place) AS pos, if(pos > place, made, id) AS id, if(pos < place, made, next) AS next
+            FROM state WHERE pos = place - 1 OR pos = place + 1
+        ) LEFT JOIN merges ON first = id AND second = next
+        UNION ALL
+        SELECT word, pos, id, next, merged, false FROM here ANTI JOIN best USING (word)
     )
 )
 SELECT word, list(id ORDER BY pos) AS ids FROM run WHERE NOT going GROUP BY word ORDER BY word
@@ -111,7 +118,7 @@ class Codec:
         first, second, merged = np.array(merges, np.int32).reshape(-1, 3).T
         self.db = duckdb.connect()
         self.db.execute("SET threads = 1")
-        self.db.execute("SET memory_limit = '300MB'")
+        self.db.execute("SET memory_limit = '250MB'")
         self._table("merges", first=first, second=second, merged=merged)
         self._table("vocabulary", id=np.array(list(ranks.values()), np.int32), bytes=[t.decode("latin-1") for t in ranks])
 
@@ -151,8 +158,11 @@ class Codec:
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
         data = np.frombuffer(b"".join(words), np.uint8)
+        ids = self.bytes[data]
+        after = np.append(ids[1:], -1)
+        after[np.cumsum(sizes) - 1] = -1  # nothing follows within the word
         self._table("tokens", word=np.repeat(np.arange(len(words), dtype=np.int32), sizes),
-                    pos=(np.arange(len(data)) - starts).astype(np.int32), id=self.bytes[data])
+                    pos=(np.arange(len(data)) - starts).astype(np.int32), id=ids, next=after)
         found = self.db.sql(ENCODE).to_arrow_table().column("ids").combine_chunks()
         flat, ends = found.flatten().to_numpy().astype("<u4").tobytes(), found.value_lengths().to_numpy().cumsum() * 4
         return zip(words, (flat[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())))
