@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from sitelens.session import materialize
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-FREQUENT = 200_000
+FREQUENT = 100_000
 SYMBOLS = 257  # bytes, and one for what no byte stands for
 END = 10  # the byte that stands for a text's end; no word has it
 

@@ -14,10 +14,12 @@ order of their texts' hashes).  NULL and empty texts hold the end id only.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -58,7 +60,7 @@ class Words:
     For tokenizers that drop white space and treat the words between it apart.
     """
 
-    def __init__(self, content: str, most: int = 500_000) -> None:
+    def __init__(self, content: str, most: int = 300_000) -> None:
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
@@ -69,11 +71,23 @@ class Words:
             self.known.clear()
         words = [WORD.findall(x) for x in texts]
         new = list(set().union(*words).difference(self.known))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        for at in range(0, len(new), 5000):
+            part = new[at : at + 5000]
+            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, found))
         return [b"".join(map(self.known.__getitem__, x)) for x in words]
 
 
+MEMORIES: dict[str, Words] = {}
+
+
+def process_words(path: str, content: Broadcast) -> Words:
+    """This process's encoder for a tokenizer file, with the words it has met in earlier tasks."""
+    if path not in MEMORIES:
+        MEMORIES[path] = Words(content.value)
+    return MEMORIES[path]
+
+
 def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, label: str = "token-blocks") -> DataFrame:
     """Encode ``docs`` with a tokenizer file, write the blocks to the shared folder and return them as read back.
 
@@ -86,7 +100,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, label: str = "tok
     shared = docs.sparkSession.sparkContext.broadcast(content)  # as large as the vocabulary
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end = Words(shared.value), np.array([end_id], "<u4").tobytes()
+        words, end = process_words(tokenizer, shared), np.array([end_id], "<u4").tobytes()
         ids, ends, parts, total, number = [], [], [], 0, 0
 
         def block() -> pd.DataFrame:

@@ -31,6 +31,7 @@ WORD = re.compile(r"\w+")
 BITS = 18  # features are hashed into 2**BITS weights
 STARTS = (3, 4, 5, 6)  # lengths of the beginnings of words used as features
 AROUND, SPAN = 8, 0.5
+NOTICED = 0.1  # less likely words don't add up, however long a text is
 KNOWN_WORDS = 500_000  # scores of words that a task remembers
 RESULT = "score double, toxic_words double, spans array<struct<start:int,end:int>>"
 
@@ -69,7 +70,7 @@ class Tagger:
         """Score, expected number of toxic words, spans of characters."""
         text = text or ""
         found = self.marginals(text)
-        total, most = sum(found), max(found, default=0.0)
+        total, most = sum(p for p in found if p >= NOTICED), max(found, default=0.0)
         score = 1 / (1 + math.exp(-max(-30.0, min(30.0, float(self.curve @ curve_inputs(total, most))))))
         return score, total, spans(text, found) if most >= SPAN else []
 
@@ -153,7 +154,7 @@ def train(sample: pd.DataFrame, windows: int = 10_000) -> Tagger:
     values[..., 0] = 1
     tagger = Tagger(fit(ids, values, marks, mask, 1 << BITS, rounds=40, rate=0.5, ridge=1e-6), flat.curve)
     found = [tagger.marginals(x) for x in sample["text"]]
-    inputs = np.array([curve_inputs(sum(m), max(m, default=0.0)) for m in found])
+    inputs = np.array([curve_inputs(sum(p for p in m if p >= NOTICED), max(m, default=0.0)) for m in found])
     tagger.curve = logistic(inputs, labels)
     tagger.known = {}
     return tagger
