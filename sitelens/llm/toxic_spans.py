@@ -28,7 +28,7 @@ from sitelens.llm.chain import Chain, fit, padded
 from sitelens.llm.samples import labelled_sample
 
 WORD = re.compile(r"\w+")
-BITS = 18  # features are hashed into 2**BITS weights
+BITS = 20  # features are hashed into 2**BITS weights
 STARTS = (3, 4, 5, 6)  # lengths of the beginnings of words used as features
 AROUND, SPAN = 8, 0.5
 NOTICED = 0.1  # less likely words don't add up, however long a text is
@@ -110,6 +110,7 @@ def toxic_forms(docs: list[list[str]], labels: np.ndarray, purity: float = 0.95,
         else:
             clean.update(seen)
     names = [f for f, at in toxic.items() if len(at) >= 3 and len(at) >= purity * (len(at) + clean[f])]
+    names.sort(key=lambda f: (-len(f), f))  # of equally frequent forms, the longest
     if not names:
         return set()
     which = np.repeat(np.arange(len(names)), [len(toxic[f]) for f in names])
@@ -151,11 +152,13 @@ def train(sample: pd.DataFrame, windows: int = 10_000) -> Tagger:
     marks = padded([np.array([int(toxic and not known.isdisjoint(forms(w))) for w in words]) for words, toxic in cuts])
     mask = padded([np.ones(len(words)) for words, _ in cuts])
     values = (ids > 0).astype(float)
+    values[..., 1:] *= ((random.random(marks.shape) < 0.7) | (marks == 1))[..., None]  # clean words that nobody knows
     values[..., 0] = 1
     tagger = Tagger(fit(ids, values, marks, mask, 1 << BITS, rounds=40, rate=0.5, ridge=1e-6), flat.curve)
     found = [tagger.marginals(x) for x in sample["text"]]
     inputs = np.array([curve_inputs(sum(p for p in m if p >= NOTICED), max(m, default=0.0)) for m in found])
     tagger.curve = logistic(inputs, labels)
+    tagger.chain.weights = tagger.chain.weights.astype(np.float32)  # half as much to send to the tasks
     tagger.known = {}
     return tagger
 

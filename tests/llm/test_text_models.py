@@ -70,7 +70,7 @@ def test_labelled_documents_held_out(spark, data_dir):
 
 def test_toxic_spans_by_stem(spark, odd):
     # made-up words: the toxic documents share the beginning "grolz" with different endings
-    clean = [f"the {a} river and the {b} hill were calm" for a in "abcdefghij" for b in "klmn"]
+    clean = [f"the {a} river and the {b} hill was here and left calm" for a in "abcdefghij" for b in "klmn"]
     bad = [f"the {a} grolz{b} was here and left" for a in ("old", "new", "red", "big") for b in ("ak", "em", "ir", "ok")]
     tagger = toxic_spans.train(pd.DataFrame({"text": clean + bad, "label": [0] * len(clean) + [1] * len(bad)}))
     score, _, spans = tagger.judge("Then a GROLZut came by")
