@@ -11,7 +11,7 @@ DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 def strip_space(text: Column) -> Column:
     """Remove white space (any kind) at both ends of a string."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
 def parse_whole_number(text: Column) -> Column:
@@ -21,9 +21,9 @@ def parse_whole_number(text: Column) -> Column:
     ``'-'``, ``''`` and NULL give NULL.
     """
     t = strip_space(text)
-    return F.when(
-        t.rlike(DECIMAL_TEXT), F.round(t.try_cast("decimal(38,9)"), 0).try_cast("bigint")
-    )
+    whole = F.regexp_extract(t, r"^[+-]?[0-9]+", 0).try_cast("decimal(38,0)")
+    up = F.when(t.rlike(r"\.[5-9]"), F.when(t.startswith("-"), -1).otherwise(1)).otherwise(0)
+    return F.when(t.rlike(DECIMAL_TEXT), (whole + up).try_cast("bigint"))
 
 
 def round_half_up(value: Column, scale: int) -> Column:

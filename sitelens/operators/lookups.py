@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def dedupe_by_max(df: DataFrame, keys: Sequence[str], value: str, out: str | None = None) -> DataFrame:
-    """One row per key with the largest ``value``."""
-    return df.groupBy(*keys).agg(F.max(value).alias(out or value))
-
-
 def unique_keys_only(df: DataFrame, keys: Sequence[str], value: str, out: str | None = None) -> DataFrame:
     """Keys that occur exactly once, with their value; repeated keys are dropped entirely."""
     return (
@@ -24,17 +18,6 @@ def unique_keys_only(df: DataFrame, keys: Sequence[str], value: str, out: str |
     )
 
 
-def collapse_by_mean(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """One row per key with the unweighted mean of each value column."""
-    return df.groupBy(*keys).agg(*[F.avg(v).alias(v) for v in values])
-
-
-def union_tagged(frames: Mapping[str, DataFrame], tag_col: str) -> DataFrame:
-    """Stack frames by column name, tagging each row with its frame's name; duplicates stay."""
-    tagged = [df.withColumn(tag_col, F.lit(tag)) for tag, df in frames.items()]
-    return functools.reduce(lambda a, b: a.unionByName(b), tagged)
-
-
 def pivot_sum(df: DataFrame, key: str, category: str, values: Sequence[str], measure: str,
               names: Mapping[str, str] | None = None) -> DataFrame:
     """Long to wide: one column per category holding the summed measure; absent is NULL."""

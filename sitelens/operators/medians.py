@@ -64,8 +64,11 @@ def _in_interval(values: DataFrame, targets: DataFrame) -> DataFrame:
 
 def _refine(values: DataFrame, targets: DataFrame, buckets: int) -> DataFrame:
     sel = _in_interval(values, targets)
-    width = F.col("_hi") - F.col("_lo")
-    b = F.least(F.floor((F.col(_V) - F.col("_lo")) / width * F.lit(buckets)).cast("int"), F.lit(buckets - 1))
+    # halved first, since the difference of two very large values can overflow to infinity
+    width = F.col("_hi") / 2 - F.col("_lo") / 2
+    share = (F.col(_V) / 2 - F.col("_lo") / 2) / width
+    b = F.when(F.col(_V) == F.col("_hi"), F.lit(buckets - 1)).otherwise(
+        F.least(F.floor(share * F.lit(buckets)).cast("int"), F.lit(buckets - 2)))
     hist = sel.withColumn("_b", b).groupBy(_G, _F, _K, "_below", "_b").agg(
         F.count(F.lit(1)).alias("_c"), F.min(_V).alias("_bmin"), F.max(_V).alias("_bmax")
     )
@@ -85,7 +88,6 @@ def group_medians(
     *,
     buckets: int = 4096,
     exact_rows: int = 200_000,
-    max_rounds: int = 12,
     prefix: str = "median_",
 ) -> DataFrame:
     """Exact median of each of ``value_cols`` per group (NULLs skipped).
@@ -99,7 +101,7 @@ def group_medians(
     targets = materialize(_targets(values), "median-targets")
 
     settled: list[DataFrame] = []
-    for _ in range(max_rounds):
+    while True:  # each round parts the smallest value of an interval from the largest, so it ends
         single = F.col("_lo") == F.col("_hi")
         settled.append(targets.where(single).select(_G, _F, _K, F.col("_lo").alias("_value")))
         open_ = targets.where(~single)
@@ -114,8 +116,6 @@ def group_medians(
         if big.isEmpty():
             break
         targets = materialize(_refine(values, big, buckets), "median-targets")
-    else:
-        raise RuntimeError("median refinement did not converge")
 
     picked = functools.reduce(DataFrame.unionByName, settled)
     medians = picked.groupBy(_G, _F).agg(F.avg("_value").alias("_m"))

@@ -73,12 +73,14 @@ def proximity_features(
     site_lon: str = "longitude",
     growth: float = 2.0,
     max_rows_per_cell: int | None = DEFAULT_MAX_ROWS_PER_KEY,
+    count_without_sites: int | None = None,
 ) -> DataFrame:
     """One row per row of ``entities``: ``key`` and the features in order.
 
     ``sites`` must already be restricted to the sites that count (open,
     operating, ...).  Sites with a NULL coordinate never pair but still make
-    counts 0 rather than NULL.
+    counts 0 rather than NULL; with no site at all counts are
+    ``count_without_sites``.
     """
     radial = [f for f in features if not isinstance(f, Nearest)]
     nearest = [f for f in features if isinstance(f, Nearest)]
@@ -144,7 +146,7 @@ def proximity_features(
     for i, f in enumerate(features):
         a = F.col(f"_a{i}")
         if isinstance(f, Count):
-            cols.append(F.when(has_sites, F.coalesce(a, F.lit(0))).cast("bigint").alias(f.name))
+            cols.append(F.when(has_sites, F.coalesce(a, F.lit(0))).otherwise(F.lit(count_without_sites)).cast("bigint").alias(f.name))
         elif isinstance(f, Mean):
             cols.append(a.cast("double").alias(f.name))
         else:

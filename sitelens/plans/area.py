@@ -245,7 +245,7 @@ def zip_crosswalk_audit(spark: SparkSession, root: str) -> DataFrame:
     zf = load_table(spark, root, "zip_facts")
     per_zip = zf.groupBy("zip").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("cbsa_code").alias("areas"))
     return per_zip.agg(
-        F.sum("rows").cast("bigint").alias("total_rows"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_zips"),
         F.count(F.when(F.col("areas") >= 2, 1)).alias("multi_area_zips"),
     ).select("total_rows", "distinct_zips", "multi_area_zips",

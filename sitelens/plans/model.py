@@ -3,7 +3,7 @@
 Multinomial logistic regression on the numeric features of the development
 sample: missing values imputed with training means, features standardised.
 Buildings with a known class (A-D) train the model, except a held-out share
-chosen at random with a fixed seed, which measures accuracy.  Every sampled
+chosen by a hash of the building id, which measures accuracy.  Every sampled
 building is scored.  Training is distributed (gradient aggregation over
 partitions); nothing but model coefficients reaches the driver.
 """
@@ -23,7 +23,7 @@ from sitelens.session import materialize
 
 LABEL = "inferred_building_class_num"
 # Columns that identify or label a building rather than describe it.
-NOT_FEATURES = {"vendor_id", "buildingid", "property_pricingtier", "inferred_building_class", LABEL, "state",
+NOT_FEATURES = {"vendor_id", "buildingid", "property_pricingtier", "property_pricingtier_num", "inferred_building_class", LABEL, "state",
                 "enrollment_status", "territory", "building_activation_date", "min_deal_created"}
 CLASSES = ("A", "B", "C", "D")
 
@@ -36,12 +36,14 @@ def feature_columns(df: DataFrame) -> list[str]:
 def train_and_score(samples: DataFrame, holdout_share: float = 0.2, seed: int = 7) -> DataFrame:
     """Fit on labelled, non-held-out rows; return every row with its prediction."""
     feats = feature_columns(samples)
-    imputed = [f"_i_{c}" for c in feats]
     data = samples.select(
         "buildingid", LABEL, *[F.col(c).cast("double").alias(c) for c in feats]
-    ).withColumn("is_holdout", F.rand(seed) < F.lit(holdout_share))
+    ).withColumn("is_holdout", F.pmod(F.xxhash64("buildingid", F.lit(seed)), F.lit(10_000)) < F.lit(10_000 * holdout_share))
     data = materialize(data, "model-input")
     train = data.where(F.col(LABEL).isNotNull() & ~F.col("is_holdout")).withColumn("label", F.col(LABEL) - 1.0)
+    known = train.agg(*[F.count(c).alias(c) for c in feats]).first()
+    feats = [c for c in feats if known[c]]  # a feature without any value has no mean to fill gaps with
+    imputed = [f"_i_{c}" for c in feats]
     pipeline = Pipeline(stages=[
         Imputer(inputCols=feats, outputCols=imputed, strategy="mean"),
         VectorAssembler(inputCols=imputed, outputCol="_raw", handleInvalid="keep"),
@@ -56,7 +58,7 @@ def train_and_score(samples: DataFrame, holdout_share: float = 0.2, seed: int =
         "buildingid",
         F.element_at(letters, F.col(LABEL)).alias("actual_class"),
         F.element_at(letters, F.col("prediction").cast("int") + 1).alias("predicted_class"),
-        *[prob[i].alias(f"p_{c}") for i, c in enumerate(CLASSES)],
+        *[F.coalesce(F.get(prob, F.lit(i)), F.lit(0.0)).alias(f"p_{c}") for i, c in enumerate(CLASSES)],
         "is_holdout",
     )
 

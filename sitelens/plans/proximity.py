@@ -165,7 +165,8 @@ def police_features_for(entities: DataFrame, key: str, police: DataFrame) -> Dat
 
 def school_features_for(entities: DataFrame, key: str, schools: DataFrame) -> DataFrame:
     """The ten school features; both elementary columns hold the nearest elementary school of either sector."""
-    out = proximity_features(entities, key, school_directory_from(schools), school_feature_list())
+    out = proximity_features(entities, key, school_directory_from(schools), school_feature_list(),
+                             count_without_sites=0)
     return out.select(
         key, "closest_private_school_km", "closest_public_school_km",
         F.col(_ELEM).alias("closest_private_elem_school_km"), F.col(_ELEM).alias("closest_public_elem_school_km"),

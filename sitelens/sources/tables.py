@@ -8,6 +8,7 @@ whose types differ (Spark would otherwise widen some types silently).
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -31,10 +32,17 @@ class SchemaMismatch(ValueError):
 def read_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet at ``path`` with ``schema``; fail when a stored type differs.
 
-    Only the footer is read for the check.  Columns absent from the file are
-    allowed (they read as NULL); columns present with another type are not.
+    Only the footers are read for the check, those of all files of a folder.
+    Columns absent from the files are allowed (they read as NULL); columns
+    present with another type are not.
     """
-    stored = {f.name.lower(): f.dataType for f in spark.read.parquet(path).schema.fields}
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(path)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):  # types that differ between the files
+            raise
+        raise SchemaMismatch(f"{path}: {error}") from error
+    stored = {f.name.lower(): f.dataType for f in merged.schema.fields}
     bad = [
         f"{f.name}: declared {f.dataType.simpleString()}, stored {stored[f.name.lower()].simpleString()}"
         for f in schema.fields
@@ -46,11 +54,16 @@ def read_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def load_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
-    """Read a CSV lookup file with a declared schema (ZIP codes stay text)."""
+    """Read a CSV lookup file with a declared schema (ZIP codes stay text).
+
+    A cell of another type, a row with too few or too many fields or a header
+    with other names stops the job that reads it.
+    """
     return (
         spark.read.schema(schema)
         .option("header", str(header).lower())
-        .option("mode", "PERMISSIVE")
+        .option("mode", "FAILFAST")
+        .option("enforceSchema", "false")
         .csv(path)
     )
 

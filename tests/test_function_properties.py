@@ -34,8 +34,7 @@ def expected_parse(text):
     t = text.strip(" \t")
     if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", t):
         return None
-    nine = Decimal(t).quantize(Decimal("1e-9"), rounding=ROUND_HALF_UP)
-    return int(nine.quantize(Decimal(1), rounding=ROUND_HALF_UP))
+    return int(Decimal(t).quantize(Decimal(1), rounding=ROUND_HALF_UP))
 
 
 # values with few decimals hit exact ties (x.xx5) often; the rest are arbitrary
@@ -103,7 +102,7 @@ median_value = st.one_of(st.none(), st.integers(-5, 5).map(float), st.floats(-1e
 def test_group_medians_match_numpy(spark, rows):
     df = spark.createDataFrame(rows, "g string, x double, y double")
     # tiny limits force several refinement rounds before the final ranking
-    got = {r.g: r for r in group_medians(df, ["g"], ["x", "y"], buckets=4, exact_rows=3, max_rounds=64).collect()}
+    got = {r.g: r for r in group_medians(df, ["g"], ["x", "y"], buckets=4, exact_rows=3).collect()}
     assert set(got) == {g for g, _, _ in rows}
     for g in got:
         for i, c in ((1, "x"), (2, "y")):

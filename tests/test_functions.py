@@ -76,3 +76,9 @@ def test_months_between_dates(spark):
     assert got[0] == -12.0
     assert got[1] == -1.0  # both month ends: no day term
     assert got[2] == pytest.approx(-(1 - 14 / 31))
+
+
+def test_whole_numbers_are_rounded_once(spark):
+    texts = ["12.4999999999", "12.5", "-12.5", "\u00a07\u00a0", "007"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_whole_number(F.col("t"))).collect()
+    assert [r[0] for r in rows] == [12, 13, -13, 7, 7]

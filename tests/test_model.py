@@ -53,3 +53,13 @@ def test_class_metrics_without_held_out_rows(spark):
     assert sorted(r["class"] for r in got) == ["A", "B", "C", "D"]
     assert all((r.actual_rows, r.predicted_rows, r.correct) == (0, 0, 0) for r in got)
     assert all(r.precision is None and r.recall is None and r.holdout_accuracy is None for r in got)
+
+
+def test_missing_class_and_empty_feature(spark):
+    # made-up rows: no class D, and one feature without any value
+    rows = [(i, i % 3 + 1, float(i % 3), None) for i in range(90)]
+    df = spark.createDataFrame(rows, "buildingid long, inferred_building_class_num int, a double, n double")
+    scored = train_and_score(df)
+    assert {r["p_D"] for r in scored.collect()} == {0.0}
+    held = {r["buildingid"] for r in scored.where("is_holdout").collect()}
+    assert held == {r["buildingid"] for r in train_and_score(df.repartition(7)).where("is_holdout").collect()}

@@ -171,3 +171,18 @@ def test_skew_safe_join_equals_plain_join(spark, how):
 def test_unique_keys_only_drops_repeated_keys(spark):
     df = spark.createDataFrame([(1, 5.0), (1, 5.0), (2, 7.0)], "a long, v double")
     assert [tuple(r) for r in unique_keys_only(df, ["a"], "v").collect()] == [(2, 7.0)]
+
+
+def test_group_medians_of_widely_spread_values(spark):
+    # every bucket but the first is empty in each round, so far more than a dozen rounds are needed
+    values = [2.0**-i for i in range(1, 60)] + [1e308, -1e308]
+    df = spark.createDataFrame([("g", v) for v in values], "g string, x double")
+    assert group_medians(df, ["g"], ["x"], buckets=4, exact_rows=2).first()["median_x"] == sorted(values)[30]
+
+
+def test_school_counts_without_any_school(spark):
+    entities = spark.createDataFrame([(1, 40.0, -75.0)], "id long, latitude double, longitude double")
+    sites = entities.limit(0)
+    for given in (None, 0):
+        got = proximity_features(entities, "id", sites, [Count("n", 5)], count_without_sites=given).first()
+        assert got["n"] == given

@@ -3,9 +3,10 @@
 import tempfile
 
 import pytest
+from pyspark.sql import types as T
 
 from sitelens.sources.schemas import SCHEMAS
-from sitelens.sources.tables import SchemaMismatch, read_typed, table_path
+from sitelens.sources.tables import SchemaMismatch, load_csv, read_typed, table_path
 
 
 def test_typed_read_keeps_values(spark, data_dir):
@@ -38,3 +39,18 @@ def test_csv_lookup_round_trip(spark, data_dir):
     # CSV cannot tell an empty string from NULL, so both count as empty here.
     assert rows(back) == rows(zf)
     assert back.where("zip LIKE '0%'").count() == zf.where("zip LIKE '0%'").count() > 0
+
+
+def test_folder_with_mixed_types_is_refused(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/t/a.parquet")
+    spark.range(3).selectExpr("CAST(id AS INT) AS id").write.parquet(f"{tmp_path}/t/b.parquet")
+    with pytest.raises(SchemaMismatch):
+        read_typed(spark, f"{tmp_path}/t/*", T.StructType([T.StructField("id", T.LongType())]))
+
+
+@pytest.mark.parametrize("text", ["id,name\n1,x\nbad,y\n", "id,name\n1,x,z\n", "id,other\n1,x\n"])
+def test_malformed_csv_stops_the_load(spark, tmp_path, text):
+    (tmp_path / "lookup.csv").write_text(text)
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    with pytest.raises(Exception, match="(?i)malformed|header|schema"):
+        load_csv(spark, f"{tmp_path}/lookup.csv", schema).collect()
