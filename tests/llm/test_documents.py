@@ -154,6 +154,21 @@ def test_main_text(spark):
     assert got == ["A & B\nOne bold line.\nTwo.", "", "", "", ""]
 
 
+def test_words_and_links_decide_on_main_text():
+    # made-up pages
+    tree = html_text.Tree(*html_text.examples())
+
+    def text(n):
+        return " ".join(["word"] * n)
+
+    links = "".join(f"<li><a href=x>Link {i}</a></li>" for i in range(6))
+    for n in (15, 22, 23, 29, 60, 200):  # no article; long paragraphs before a heading and at the end
+        page = f"<ul>{links}</ul><h2>Title</h2><p>{text(n)}</p><h2>Next</h2><p>{text(n)}</p>"
+        assert html_text.main_text(page, tree) == f"Title\n{text(n)}\nNext\n{text(n)}"
+        page = f"<article><h1>A</h1><p>{text(40)}</p><ul>{links}</ul></article><div class=ad>{text(n)}</div><p>Bye</p>"
+        assert html_text.main_text(page, tree) == f"A\n{text(40)}"
+
+
 def test_fingerprint_counts_bits_of_shingles():
     from xxhash import xxh64_intdigest
 
