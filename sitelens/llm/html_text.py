@@ -23,14 +23,17 @@ from pyspark.sql import functions as F
 
 PART = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(head|script|style|noscript|template|svg|iframe|textarea|select|object|math)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(title|script|style|noscript|template|svg|iframe|textarea|select|object|annotation(?:-xml)?)(?=[\s/>])"
+    r"(?:(?:/|\s(?:[^>\"']|\"[^\"]*\"|'[^']*')*?(?<=[\s\"'])/)>|.*?(?:</\1\s*>|\Z))"  # closed in itself, or by an end tag
     r"|<(/?)([a-z][^\s>/]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)(?:>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)",
     re.I | re.S,
 )
 #: Tags that don't end a block
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small "
-                   "span strike strong sub sup time tt u var wbr".split())
+                   "span strike strong sub sup time tt u var wbr math semantics maction menclose merror mfrac mi mmultiscripts "
+                   "mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd "
+                   "mtext mtr munder munderover".split())
 HOLDERS = frozenset("nav header footer aside form dialog menu article main section div ul ol table body".split())
 ASIDE_TAGS = frozenset("nav footer aside form dialog menu".split())
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner sponsor sponsored promo nav navbar navigation menu "
@@ -40,6 +43,8 @@ ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner sponsor spon
 MAIN_NAMES = frozenset("article main content post entry story".split())
 ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 HIDDEN = re.compile(r"\shidden(?:[\s=/]|\Z)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+EMPTY = re.compile(r"(?:\A|[\s\"'])/\Z")  # attributes of an element closed in itself; a bare address may end with a slash
+STATES = frozenset("has no with without".split())  # "has-sidebar" tells of another element
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Invented pages to learn from, a block each: ``a`` in an article, ``m`` in a menu or the like or beside an article, ``o``
@@ -76,13 +81,21 @@ LEAST = 5
 
 
 def place_of(tag: str, attributes: str) -> int:
-    """-1 for an element beside the main text, 1 for one that holds it, 0 for others."""
+    """-1 for an element beside the main text, 1 for one that holds it, 0 for others.
+
+    Names on the body, the main element and articles describe the page, so they don't count.
+    """
+    if tag == "body":
+        return 0
     if tag in ASIDE_TAGS or HIDDEN.search(attributes):
         return -1
-    names = {n.lower() for a in ATTRIBUTE.findall(attributes) for n in NAME.findall(a)}
+    if tag in ("article", "main"):
+        return 1
+    words = [NAME.findall(w) for a in ATTRIBUTE.findall(attributes) for w in a.split()]
+    names = {n.lower() for w in words if w and w[0].lower() not in STATES for n in w}
     if names & ASIDE_NAMES:
         return -1
-    return int(tag in ("article", "main") or bool(names & MAIN_NAMES))
+    return int(bool(names & MAIN_NAMES))
 
 
 def blocks(page: str) -> tuple[list[str], np.ndarray]:
@@ -113,18 +126,20 @@ def blocks(page: str) -> tuple[list[str], np.ndarray]:
         add(page[at : found.start()])
         at = found.end()
         tag = (found[3] or "").lower()
-        if tag == "br":
+        empty = bool(tag) and EMPTY.search(found[4]) is not None
+        if tag in ("br", "mtd"):
             parts.append(" ")
         elif tag == "a":
-            in_link = not found[2]
+            in_link = not found[2] and not empty
         elif found[1] or tag and tag not in INLINE:
             close()
-        if tag in HOLDERS:
+        if tag in HOLDERS and not empty:
             if not found[2]:
                 own, outer = place_of(tag, found[4]), held[-1][1] if held else 0
                 if tag == "header" and outer <= 0:
                     own = -1  # of the page, not of an article
-                held.append((tag, -1 if -1 in (own, outer) else own or outer))
+                # the main element holds the text even if a name on an outer element says otherwise
+                held.append((tag, own if tag == "main" else -1 if -1 in (own, outer) else own or outer))
             elif any(t == tag for t, _ in held):
                 while held.pop()[0] != tag:
                     pass

@@ -169,6 +169,23 @@ def test_words_and_links_decide_on_main_text():
         assert html_text.main_text(page, tree) == f"A\n{text(40)}"
 
 
+@pytest.mark.parametrize("page", [  # made-up pages
+    "<body class='has-sidebar no-comments'><article>{}</article></body>",
+    "<article class='post no-comments sidebar'>{}</article>",
+    "<div class='layout with-sidebar'><article id=content-widget>{}</article></div>",
+    "<div class='sidebar-left'><main>{}</main></div>",
+    "<html><head><meta charset=utf-8><title>T</title><body><article>{}</article></body>",
+    "<html><head><title>T</title><script>'<p>'</script><article>{}</article>",
+    "<article><svg/><svg class='a' />{}<iframe src='x'/></article>",
+    "<div class='ad'/><a name='top'/><article>{}</article>",
+    "<body class='single-post'><ul><li><a href=/x/>Home</a></ul><article>{}</article></body>",
+])
+def test_markup_hides_no_article(page):
+    tree = html_text.Tree(*html_text.examples())
+    text = "Here <math><mi>x</mi><mo>=</mo><mn>2</mn></math> stands in a formula."
+    assert html_text.main_text(page.format(f"<p>{text}</p>"), tree) == "Here x=2 stands in a formula."
+
+
 def test_fingerprint_counts_bits_of_shingles():
     from xxhash import xxh64_intdigest
 
