@@ -172,23 +172,30 @@ def links(prints: DataFrame, max_bits: int, leaf_size: int = 256, largest: int =
 
 def near_duplicates(docs: DataFrame, width: int = 4, max_bits: int = 4) -> DataFrame:
     """One row per document: doc_id, text_hash, fp (the fingerprint's bits), component_id (the group's smallest id)."""
+    return grouped(docs, width, max_bits).drop("root")
+
+
+def grouped(docs: DataFrame, width: int, max_bits: int) -> DataFrame:
+    """The columns of ``near_duplicates`` and root, a fingerprint that names the group even where ids are NULL or repeat."""
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprints(F.col("text"), width).alias("fp"))
     rows = materialize(rows, "simhash-prints")
     prints = materialize(rows.groupBy("fp").agg(F.min("doc_id").alias("first")), "simhash-distinct")
     groups = materialize(components(links(prints, max_bits)), "simhash-groups")
     named = groups.join(prints, groups["node"] == prints["fp"]).groupBy("root").agg(F.min("first").alias("component_id"))
-    named = groups.join(named, "root").select(F.col("node").alias("fp"), "component_id")
-    all_named = prints.join(named, "fp", "left").select("fp", F.coalesce("component_id", "first").alias("component_id"))
-    return rows.join(all_named, "fp").select("doc_id", "text_hash", "fp", "component_id")
+    named = groups.join(named, "root").select(F.col("node").alias("fp"), "root", "component_id")
+    all_named = prints.join(named, "fp", "left").select("fp", F.coalesce("root", "fp").alias("root"),
+                                                        F.coalesce("component_id", "first").alias("component_id"))
+    return rows.join(all_named, "fp").select("doc_id", "text_hash", "fp", "component_id", "root")
 
 
 def keep_one(docs: DataFrame, width: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one document of each group: that with the smallest id, whole and with all its columns.
 
-    Of rows with equal ids in a group, one stays.
+    Of rows with equal ids in a group, one stays; one with a NULL id only if all ids are NULL.
     """
-    found = near_duplicates(docs, width, max_bits)
-    first = found.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("keep"))
+    found = grouped(docs, width, max_bits)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    first = found.groupBy("root").agg(F.min(order).alias("keep"))
     first = first.select(F.col("keep.doc_id").alias("_id"), F.col("keep.text_hash").alias("_hash")).distinct()
     hashed = docs.withColumn("_text", F.xxhash64("text"))
     kept = hashed.join(first, hashed["doc_id"].eqNullSafe(first["_id"]) & (hashed["_text"] == first["_hash"]),

@@ -69,6 +69,14 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.keep_one(docs.limit(0)).count() == 0
 
 
+def test_unrelated_texts_stay_under_null_and_repeated_ids(spark):
+    texts = [" ".join(f"{a}{i}" for i in range(100)) for a in "abcdef"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (7, texts[3]), (7, texts[4]),
+            (None, texts[5]), (8, texts[5])]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == list(zip(texts, [None, None, None, 7, 7, 8]))
+
+
 def test_contamination_by_brute_force(spark):
     rng = random.Random(2)
     words = [rng.choice("abcde") for _ in range(400)]
