@@ -41,8 +41,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Byte-level BPE ids of each document, with digests of the ids and of the text decoded from them."""
-    return queries.bpe_digests(spark, docs)
+    """The tokenized corpus: byte-level BPE ids of each document, with digests of them and of the text decoded from them."""
+    return queries.bpe_ids(spark, docs)
 
 
 STAGES = [

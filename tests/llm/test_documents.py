@@ -10,6 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sitelens.llm import byte_bpe, contamination, html_text, simhash, token_files, warc
 from sitelens.llm.components import components
 
@@ -132,6 +133,18 @@ def test_token_files_round_trip(spark):
     assert len(got) == len(ODD) + 1
 
 
+def test_last_stage_returns_the_tokenized_corpus(spark):
+    docs = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
+    ranks = byte_bpe.load_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    plain = tiktoken.Encoding("plain", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rows = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
+    assert len(rows) == len(ODD)
+    for r in rows:
+        ids = np.frombuffer(r["ids"], "<u4").tolist()
+        assert ids == plain.encode_ordinary(ODD[r["doc_id"]] or "") and len(ids) == r["n_tokens"]
+        assert hashlib.sha256(r["ids"]).hexdigest() == r["ids_sha256"]
+
+
 def test_archives_with_records_inside_payloads(spark, tmp_path):
     magic = warc.MAGIC
     pages = [(1, "u", "a"), (2, "u\r\n", "a"), (3, "ü", f"x {magic}Content-Length: 5\r\n\r\nabc{magic * 3}"), (4, None, None),
