@@ -1,17 +1,18 @@
 """Language-model scores of documents by prediction by partial matching.
 
-A trie of byte contexts, up to ``order`` bytes back to the blank before a word,
-is learned from a corpus.  It predicts each byte from the longest context it
+A trie of byte contexts, up to ``order`` bytes back over the running text, is
+learned from a corpus.  It predicts each byte from the longest context it
 knows; a byte not seen there costs an escape (its estimate: distinct bytes over
 occurrences and distinct bytes), and the bytes seen there are excluded from the
 shorter contexts.  A text's score is the log10 probability of its words, each
 closed by a blank, and of its end.
 
-Since contexts start at a word, a word costs the same wherever it stands.  So
-every distinct word is counted and scored once.  Frequent words reach the
-tasks as a table of at most ``FREQUENT`` rows; documents are joined to the
-others.  The trie's size follows the byte sequences of ``order + 1`` within
-words, not the corpus: about 16 bytes each.
+A byte's cost depends on the ``order`` bytes before it only, so each distinct
+sequence of ``order + 1`` bytes is counted and priced once.  The counts are a
+Spark table, dealt out by the last ``SHORT`` bytes of the context: all longer
+contexts with these bytes meet in one task.  Only counts of sequences of up to
+``SHORT`` bytes reach every task.  Frequent sequences and words reach the tasks
+as tables of bounded size; documents are joined to the others.
 
 NULL and empty texts consist of their end only.  Repeated rows count and are
 scored each.
@@ -21,17 +22,21 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.session import materialize
+from sitelens.session import compute_partitions, materialize
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-FREQUENT = 100_000
+FREQUENT = 100_000  # words
+FREQUENT_GRAMS = 1_000_000
+SHORT = 3
+GRAMS_AT_ONCE = 4_000_000  # bytes of text
+GROUP = 200_000  # distinct sequences priced together, about
 SYMBOLS = 257  # bytes, and one for what no byte stands for
 END = 10  # the byte that stands for a text's end; no word has it
 
@@ -40,15 +45,38 @@ def words_of(text: str | None) -> list[bytes]:
     return WORD.findall((text or "").encode().lower())  # bytes.lower() changes A-Z only
 
 
-def byte_places(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words' bytes with a blank on either side, the places to predict, and each one's distance from its first blank."""
-    data = np.frombuffer(b"".join([b" " + w + b" " for w in words]), np.uint8)
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+def byte_places(texts: list[bytes], before: bytes = b" ", after: bytes = b" ") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes between ``before`` and ``after``, the places to predict, and each one's distance from the first byte."""
+    data = np.frombuffer(b"".join([before + t + after for t in texts]), np.uint8)
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + len(before) + len(after)
     back = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    places = np.flatnonzero(back)
+    places = np.flatnonzero(back >= len(before))
     return data, places, back[places]
 
 
+def text_grams(texts: Iterable[str | None], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For some texts at a time, all sequences of ``order + 1`` bytes in turn and the number of them in each text.
+
+    Ends stand before a text's first blank, so every context is whole.
+    """
+    before = bytes([END]) * (order - 1) + b" "
+    held: list[bytes] = []
+    size = 0
+
+    def cut() -> tuple[np.ndarray, np.ndarray]:
+        data, places, _ = byte_places(held, before, bytes([END]))
+        return grams(data, places, order), np.fromiter(map(len, held), np.int64, len(held)) + 1
+
+    for text in texts:
+        held.append(b"".join([w + b" " for w in words_of(text)]))
+        size += len(held[-1])
+        if size > GRAMS_AT_ONCE:
+            yield cut()
+            held, size = [], 0
+    if held:
+        yield cut()
+
+
 def grams(data: np.ndarray, places: np.ndarray, order: int) -> np.ndarray:
     """The byte at each place with ``order`` bytes before it, as one number."""
     out = np.zeros(len(places), np.int64)
@@ -98,13 +126,6 @@ class Trie:
         out[open_] -= np.log10(SYMBOLS - seen[open_])
         return out
 
-    def words(self, words: list[bytes]) -> np.ndarray:
-        data, places, back = byte_places(words)
-        return np.bincount(np.cumsum(back == 1) - 1, self.log10(data, places, back), len(words))
-
-    def end(self) -> float:
-        return float(self.log10(np.array([32, END], np.uint8), np.array([1]), np.array([1]))[0])
-
 
 def count_words(docs: DataFrame, trained: Column) -> DataFrame:
     """All distinct words of ``docs`` with their count ``n`` in the documents where ``trained`` is true."""
@@ -122,87 +143,134 @@ def count_words(docs: DataFrame, trained: Column) -> DataFrame:
     return rows.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def train(words: DataFrame, texts: int, order: int) -> Trie:
-    """The trie of counted words and of ``texts`` ends."""
+def count_grams(docs: DataFrame, trained: Column, order: int) -> DataFrame:
+    """All distinct sequences of ``order + 1`` bytes with their count ``n`` where ``trained`` is true."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            data, places, back = byte_places(batch["word"].tolist())
-            n = np.repeat(batch["n"].to_numpy(float), np.fromiter(map(len, batch["word"]), np.int64, len(batch)) + 1)
-            for k in range(order + 1):
-                inside = back >= k
-                gram, which = np.unique(grams(data, places[inside], k), return_inverse=True)
-                yield pd.DataFrame({"k": k, "gram": gram, "n": np.bincount(which, n[inside], len(gram)).astype(np.int64)})
-
-    found = words.where("n > 0").mapInPandas(counted, "k int, gram long, n long")
-    found = found.groupBy("k", "gram").agg(F.sum("n").alias("n")).toPandas()
-    if texts:
-        ends = pd.DataFrame({"k": [0, 1], "gram": [END, 32 << 8 | END], "n": texts})
-        found = pd.concat([found, ends[: order + 1]])
-    return Trie(found, order)
-
-
-def score(docs: DataFrame, trained: Column, order: int = 4, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+            for learned in (True, False):
+                for codes, _ in text_grams(batch["text"][batch["trained"] == learned], order):
+                    gram, n = np.unique(codes, return_counts=True)
+                    yield pd.DataFrame({"gram": gram, "n": n * learned})
+
+    rows = docs.select("text", trained.alias("trained")).mapInPandas(counted, "gram long, n long")
+    return rows.groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def shortened(counts: pd.DataFrame, lengths: range) -> pd.DataFrame:
+    """Counts of the last ``k + 1`` bytes of counted sequences, for each k of ``lengths``."""
+    parts = [counts.assign(k=k, gram=counts["gram"] & ((1 << 8 * (k + 1)) - 1)) for k in lengths]
+    return pd.concat(parts).groupby(["k", "gram"], as_index=False)["n"].sum()
+
+
+def price_grams(found: DataFrame, order: int) -> DataFrame:
+    """The rows of ``count_grams`` with ``bits``, the log10 probability of the last byte after the others."""
+    spark = found.sparkSession
+    low = found.where("n > 0").groupBy(F.col("gram").bitwiseAND((1 << 8 * SHORT) - 1).alias("gram")).agg(F.sum("n").alias("n"))
+    short = spark.sparkContext.broadcast(shortened(low.toPandas(), range(SHORT)))
+    groups = max(compute_partitions(spark), found.count() // GROUP)
+
+    def priced(group: pd.DataFrame) -> pd.DataFrame:
+        learned = group.loc[group["n"] > 0, ["gram", "n"]]
+        trie = Trie(pd.concat([short.value, shortened(learned, range(SHORT, order + 1))]), order)
+        data = group["gram"].to_numpy(">i8").view(np.uint8)
+        places = np.arange(7, len(data), 8)
+        return group[["gram", "n"]].assign(bits=trie.log10(data, places, np.full(len(places), order)))
+
+    context = F.shiftright("gram", 8).bitwiseAND((1 << 8 * SHORT) - 1)
+    dealt = found.withColumn("part", F.pmod(F.xxhash64(context), F.lit(groups)))
+    return dealt.groupBy("part").applyInPandas(priced, "gram long, n long, bits double")
+
+
+def frequent(costs: DataFrame, most: int) -> DataFrame:
+    """The rows of the highest counts ``n``, at most ``most``."""
+    sizes = sorted(((r["n"], r["count"]) for r in costs.where("n > 20").groupBy("n").count().collect()), reverse=True)
+    least, rows = None, 0
+    for n, count in sizes:  # few different counts, though many rows
+        if (rows := rows + count) > most:
+            break
+        least = n
+    return costs.where(F.col("n") >= least if least else F.lit(False))
+
+
+def price_table(top: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sequences in order and their bits; packed by the tasks, since rows would take the driver many times the memory."""
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"gram": [batch["gram"].to_numpy(np.int64).tobytes()],
+                                "bits": [batch["bits"].to_numpy(float).tobytes()]})
+
+    rows = top.select("gram", "bits").mapInPandas(packed, "gram binary, bits binary").collect()
+    gram = np.frombuffer(b"".join(x["gram"] for x in rows), np.int64)
+    order = np.argsort(gram)
+    return gram[order], np.frombuffer(b"".join(x["bits"] for x in rows), float)[order]
+
+
+def score(docs: DataFrame, trained: Column, order: int = 6, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Scores of all ``docs``, learned from those where ``trained`` is true.
 
     Returns the columns ``keep`` with n_tokens (words and the end), n_known
     (those seen in training), train_tokens, base_score (log10 probability by
     word frequencies, a tenth added to each count) and score (by the trie).
+    ``order`` is from 3 to 6: a sequence is one 64-bit number.
     """
     spark = docs.sparkSession
     words = materialize(count_words(docs, trained), "ppm-words")
     texts = docs.where(trained).count()
     sums = words.agg(F.sum("n"), F.sum((F.col("n") > 0).cast("long"))).first()
     total, distinct = (sums[0] or 0) + texts, (sums[1] or 0) + int(texts > 0)
-    trie = spark.sparkContext.broadcast(train(words, texts, order))
-
-    def priced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(bits=trie.value.words(batch["word"].tolist()))
+    priced = materialize(price_grams(materialize(count_grams(docs, trained, order), "ppm-grams"), order), "ppm-prices")
+    prices = spark.sparkContext.broadcast(price_table(frequent(priced, FREQUENT_GRAMS)))
 
     def base(n: Column) -> Column:
         return F.log10((n + 0.1) / F.lit(total + 0.1 * (distinct + 1)))
 
-    costs = words.mapInPandas(priced, "word binary, n long, bits double")
-    costs = materialize(costs.select("word", (F.col("n") > 0).cast("int").alias("known"), base(F.col("n")).alias("base"),
-                                     "bits", "n"), "ppm-costs")
-    sizes = sorted(((r["n"], r["count"]) for r in costs.where("n > 20").groupBy("n").count().collect()), reverse=True)
-    least, rows = None, 0
-    for n, count in sizes:  # few different counts, though many words
-        if (rows := rows + count) > FREQUENT:
-            break
-        least = n
-    often = costs.where(F.col("n") >= least if least else F.lit(False)).toPandas()
+    costs = materialize(words.select("word", (F.col("n") > 0).cast("int").alias("known"), base(F.col("n")).alias("base"), "n"),
+                        "ppm-costs")
+    often = frequent(costs, FREQUENT).toPandas()
     table = spark.sparkContext.broadcast(
-        dict(zip(often["word"].map(bytes), zip(often["base"], often["bits"]))))  # at most FREQUENT words
+        dict(zip(often["word"].map(bytes), often["base"])))  # at most FREQUENT words
+
+    def text_bits(texts: pd.Series) -> Iterator[tuple[float, np.ndarray]]:
+        """For each text, the sum over frequent sequences, and the others."""
+        gram, bits = prices.value
+        for codes, sizes in text_grams(texts, order):
+            at = np.minimum(np.searchsorted(gram, codes), max(0, len(gram) - 1))
+            found = gram[at] == codes if len(gram) else np.zeros(len(codes), bool)
+            which = np.repeat(np.arange(len(sizes)), sizes)
+            sums = np.bincount(which[found], bits[at[found]], len(sizes))
+            rare = np.split(codes[~found], np.cumsum(np.bincount(which[~found], minlength=len(sizes)))[:-1])
+            yield from zip(sums.tolist(), rare)
 
     def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         price = table.value.get
         for batch in batches:
             rows = []
-            for text in batch["text"]:
+            for text, (bits, grams_left) in zip(batch["text"], text_bits(batch["text"])):
                 words = words_of(text)
-                known, base, bits, rare = 0, 0.0, 0.0, []
+                known, total_base, rare = 0, 0.0, []
                 for word, n in Counter(words).items():
                     if found := price(word):
                         known += n
-                        base += n * found[0]
-                        bits += n * found[1]
+                        total_base += n * found
                     else:
                         rare.append({"word": word, "times": n})
-                rows.append((len(words), known, base, bits, rare))
-            out = pd.DataFrame(rows, columns=["words", "known", "base", "bits", "rare"])
+                rows.append((len(words), known, total_base, bits, rare, grams_left))
+            out = pd.DataFrame(rows, columns=["words", "known", "base", "bits", "rare", "grams"])
             yield pd.concat([batch.drop(columns="text").reset_index(drop=True), out], axis=1)
 
     keyed = docs.select(*keep, "text", F.monotonically_increasing_id().alias("row"))
     shape = keyed.drop("text").schema.simpleString()[7:-1].replace(":", " ")
     parts = materialize(keyed.mapInPandas(summed, shape + ", words long, known long, base double, bits double, "
-                                          "rare array<struct<word:binary,times:long>>"), "ppm-documents")
+                                          "rare array<struct<word:binary,times:long>>, grams array<long>"), "ppm-documents")
     rare = parts.select("row", F.inline("rare")).join(costs, "word").groupBy("row").agg(
-        *(F.sum(F.col(c) * F.col("times")).alias(f"rare_{c}") for c in ("known", "base", "bits")))
-    joined = parts.drop("rare").join(rare, "row", "left")
+        *(F.sum(F.col(c) * F.col("times")).alias(f"rare_{c}") for c in ("known", "base")))
+    left = parts.select("row", F.explode("grams").alias("gram")).join(priced.select("gram", "bits"), "gram")
+    left = left.groupBy("row").agg(F.sum("bits").alias("rare_bits"))
+    joined = parts.drop("rare", "grams").join(rare, "row", "left").join(left, "row", "left")
     both = {c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0)) for c in ("known", "base", "bits")}
     return joined.select(
         *keep, (F.col("words") + 1).alias("n_tokens"), (both["known"] + int(texts > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), (both["base"] + base(F.lit(texts))).alias("base_score"),
-        (both["bits"] + trie.value.end()).alias("score"))
+        both["bits"].alias("score"))

@@ -104,6 +104,18 @@ def test_trie_probabilities_sum_to_one():
         assert total == pytest.approx(1, abs=0.01)  # one symbol is left for what no byte stands for
 
 
+def test_language_model_learns_the_order_of_words(spark):
+    # made-up texts: the held-out ones have the same words, in the learned order and shuffled
+    line = "the old river runs down to the sea and the ships sail out"
+    shuffled = " ".join(sorted(line.split()))
+    rows = [(i, line) for i in range(30)] + [(100, line), (101, shuffled)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r for r in ppm.score(docs, F.col("doc_id") < 100).collect()}
+    assert found[100]["base_score"] == pytest.approx(found[101]["base_score"])
+    assert found[100]["score"] > found[101]["score"] + 3
+    assert found[100]["score"] == pytest.approx(found[0]["score"])
+
+
 def test_language_model_base_scores(spark, odd):
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
     got = ppm.score(odd, ~held_out).toPandas()
