@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from sitelens.llm import (
     byte_bpe,
+    chat,
     contamination,
     html_text,
     line_rules,
     ppm,
     quality_pu,
+    ranked_search,
     simhash,
     token_files,
     toxic_spans,
     warc,
+    whitening,
 )
 from sitelens.llm.samples import fold
 from sitelens.session import scratch_path
@@ -117,3 +120,25 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     found = table(spark, root, "pages").select("page_id", "url", html_text.extract(F.col("html")).alias("text"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Format all conversations as chat text with loss flags; counts and digests of each as read back from it."""
+    found = chat.read_back(chat.format_turns(conversations))
+    return found.withColumnRenamed("conv", "conv_id").withColumn(
+        "conv_id", F.col("conv_id").cast(conversations.schema["conv_id"].dataType))
+
+
+def benchmark_best_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 best documents for every benchmark item."""
+    return ranked_search.search(table(spark, root, "documents"), table(spark, root, "benchmark"), k=50)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on its first 32 whitened components, a row each; entries count in steps of 1/64 from -15,625."""
+    finite = F.forall("embedding", lambda c: F.abs(c) < float("inf"))
+    whole = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    rows = table(spark, root, "embeddings").select("vec_id", F.when(finite, whole).alias("x"))
+    found = whitening.whiten(rows, components=32).select("*", F.posexplode("explained").alias("place", "share"))
+    return found.select("vec_id", (F.col("place") + 1).alias("component"), "n", F.col("deviation").cast("long").alias("deviation"),
+                        F.get("whitened", F.col("place")).alias("whitened"), F.col("share").alias("explained"), "identity_error")
