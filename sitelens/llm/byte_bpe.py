@@ -22,19 +22,18 @@ from collections.abc import Iterator
 
 import duckdb
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE = regex.compile(PATTERN)
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # white space in Unicode
 SEGMENT = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")  # PATTERN never joins what this parts
 LONGEST = 40
-KNOWN = 300_000  # segments whose ids a process remembers
+KNOWN = 200_000  # segments whose ids a process remembers
+TEXTS_AT_ONCE = 700  # they share a recursive query
 WORDS_AT_ONCE = 50_000  # segments for one recursive query
 DECODED_AT_ONCE = 300_000  # tokens
 
@@ -130,14 +129,11 @@ class Codec:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self.known) > KNOWN:
             self.known.clear()
-        new: set[str] = set()
-        for x in texts:  # twice, since the segments of all texts take much more memory than the texts
-            new.update(SEGMENT.findall(x or ""))
-        new.difference_update(self.known)
-        order = sorted(new)  # words that differ in their punctuation only stand together
+        found = [SEGMENT.findall(x or "") for x in texts]
+        order = sorted(set().union(*found).difference(self.known))  # words that differ in punctuation stand together
         for at in range(0, len(order), WORDS_AT_ONCE):
             self._learn(order[at : at + WORDS_AT_ONCE])
-        return [b"".join(map(self.known.__getitem__, SEGMENT.findall(x or ""))) for x in texts]
+        return [b"".join(map(self.known.__getitem__, x)) for x in found]
 
     def _learn(self, segments: list[str]) -> None:
         pieces = {s: [p.encode() for p in PIECE.findall(s)] for s in segments}
@@ -192,28 +188,24 @@ def process_codec(path: str, ranks: Broadcast) -> Codec:
     return CODECS[path]
 
 
-def codec_columns(spark: SparkSession, path: str):
-    """Functions that turn a text column into ids, and ids into the text's bytes.
+def encode_documents(docs: DataFrame, path: str) -> DataFrame:
+    """The ids of every row of ``docs`` (doc_id, text), and the text's bytes as decoded from them.
 
-    ``path`` names a rank file that the driver can read; the tasks get its
-    content.  Ids are binary: four bytes each, little-endian.
+    Columns: doc_id, ids, decoded.  ``path`` names a rank file that the driver
+    can read; the tasks get its content.  Ids are binary: four bytes each,
+    little-endian.  A task holds one codec and a few hundred texts at a time.
     """
-    ranks = spark.sparkContext.broadcast(load_ranks(path))  # one entry per token of the vocabulary
-
-    @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series(process_codec(path, ranks).encode(texts.tolist()), dtype=object)
-
-    @F.pandas_udf("binary")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for ids in batches:
-            yield pd.Series(process_codec(path, ranks).decode(ids.tolist()), dtype=object)
-
-    def encode(text: Column) -> Column:
-        return encoded.asNondeterministic()(text)  # or each use of the ids would encode again
-
-    def decode(ids: Column) -> Column:
-        return decoded.asNondeterministic()(ids)
-
-    return encode, decode
+    ranks = docs.sparkSession.sparkContext.broadcast(load_ranks(path))  # one entry per token of the vocabulary
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = process_codec(path, ranks)
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(at, TEXTS_AT_ONCE)
+                ids = codec.encode(some.column("text").to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [some.column("doc_id"), pa.array(ids, pa.binary()), pa.array(codec.decode(ids), pa.binary())],
+                    ["doc_id", "ids", "decoded"])
+
+    rows = docs.select("doc_id", "text")
+    return rows.mapInArrow(coded, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary, decoded binary")

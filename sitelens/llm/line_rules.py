@@ -85,12 +85,13 @@ def lines_of(text: str) -> tuple[list[str], list[bool]]:
     return lines, again
 
 
-def train(sample: pd.DataFrame, longest: int = 30) -> Chain:
+def train(sample: pd.DataFrame, lines_at_once: int = 30) -> Chain:
     """The field from labelled documents: label 1 marks boilerplate.
 
     ``sample`` has a text and a label (0: bad document) per row.  All lines of a
     bad document count as boilerplate; ordinary lines among them are outweighed
-    by those of good documents.  Without bad or good documents nothing is
+    by those of good documents.  Documents are learned whole, in sequences of at
+    most ``lines_at_once`` lines.  Without bad or good documents nothing is
     learned and every line is content.
     """
     if sample["label"].nunique() < 2:
@@ -98,8 +99,9 @@ def train(sample: pd.DataFrame, longest: int = 30) -> Chain:
     rows, marks = [], []
     for text, label in zip(sample["text"], sample["label"]):
         lines, again = lines_of(text)
-        if lines:
-            rows.append(np.array([line_features(x, r) for x, r in zip(lines[:longest], again)]))
+        found = np.array([line_features(x, r) for x, r in zip(lines, again)])
+        for at in range(0, len(lines), lines_at_once):
+            rows.append(found[at : at + lines_at_once])
             marks.append(np.full(len(rows[-1]), 1 - int(label)))
     if not rows:
         return Chain(np.zeros(FEATURES), np.zeros((2, 2)))
@@ -125,6 +127,10 @@ def judge(text: str | None, model: Chain, min_content: float) -> tuple:
             failed, share, not failed and share >= min_content)
 
 
+def kept(texts: list[str | None], model: Chain, min_content: float = 0.5) -> list[bool]:
+    return [judge(x, model, min_content)[-1] for x in texts]
+
+
 def score_lines(text: Column, model: Chain, min_content: float = 0.5) -> Column:
     """A struct column with the counts, the share of content and ``kept`` (see ``RESULT``)."""
     names = [x.split()[0] for x in RESULT.split(", ")]

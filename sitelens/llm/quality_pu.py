@@ -113,7 +113,7 @@ def network_from_labels(docs: DataFrame, labels: DataFrame, where: Column, most:
     prior = min(max(0.5 if share is None else share, 0.05), 0.95)
     good = labelled_sample(docs, labels.where("quality = 1"), "quality", where, most)
     ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(most)
-    web = docs.select("doc_id", "text").where(F.length("text") <= 20_000).join(F.broadcast(ids), "doc_id", "left_semi")
+    web = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
     width = len(GROUPS) + 4
     web = web.orderBy("doc_id").select("text").toPandas()
     return train(np.array([features(x) for x in good["text"]]).reshape(-1, width),

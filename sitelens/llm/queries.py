@@ -72,14 +72,12 @@ def contaminated(found: str) -> Column:
 
 def byte_bpe_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text decoded from them."""
-    return bpe_ids(spark, table(spark, root, "documents")).drop("ids")
+    return bpe_ids(table(spark, root, "documents")).drop("ids")
 
 
-def bpe_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def bpe_ids(docs: DataFrame) -> DataFrame:
     """Every document's byte-level BPE ids (binary, four bytes each, little-endian) after their count and digests."""
-    encode, decode = byte_bpe.codec_columns(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    ids = docs.select("doc_id", encode(F.col("text")).alias("ids"))
-    both = ids.select("doc_id", "ids", decode(F.col("ids")).alias("decoded"))
+    both = byte_bpe.encode_documents(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), "ids")
 

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sitelens.llm.components import components
+from sitelens.llm.samples import unused_name
 from sitelens.session import materialize
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -197,7 +198,8 @@ def keep_one(docs: DataFrame, width: int = 4, max_bits: int = 4) -> DataFrame:
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     first = found.groupBy("root").agg(F.min(order).alias("keep"))
     first = first.select(F.col("keep.doc_id").alias("_id"), F.col("keep.text_hash").alias("_hash")).distinct()
-    hashed = docs.withColumn("_text", F.xxhash64("text"))
-    kept = hashed.join(first, hashed["doc_id"].eqNullSafe(first["_id"]) & (hashed["_text"] == first["_hash"]),
+    text_hash = unused_name(docs, "text_hash")
+    hashed = docs.withColumn(text_hash, F.xxhash64("text"))
+    kept = hashed.join(first, hashed["doc_id"].eqNullSafe(first["_id"]) & (hashed[text_hash] == first["_hash"]),
                        "left_semi")
-    return kept.dropDuplicates(["doc_id", "_text"]).drop("_text")
+    return kept.dropDuplicates(["doc_id", text_hash]).drop(text_hash)

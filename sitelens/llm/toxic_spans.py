@@ -32,7 +32,7 @@ BITS = 20  # features are hashed into 2**BITS weights
 STARTS = (3, 4, 5, 6)  # lengths of the beginnings of words used as features
 AROUND, SPAN = 8, 0.5
 NOTICED = 0.1  # less likely words don't add up, however long a text is
-KNOWN_WORDS = 500_000  # scores of words that a task remembers
+KNOWN_WORDS = 200_000  # scores of words that a task remembers
 RESULT = "score double, toxic_words double, spans array<struct<start:int,end:int>>"
 
 
@@ -132,6 +132,9 @@ def toxic_forms(docs: list[list[str]], labels: np.ndarray, purity: float = 0.95,
 def train(sample: pd.DataFrame, windows: int = 10_000) -> Tagger:
     """The tagger from documents with a text and a label (1: toxic).
 
+    The field learns from at most ``windows`` passages, drawn at random from
+    those around all toxic words and from others anywhere in the texts.
+
     Without toxic or without clean documents all get the same score: the share
     of toxic ones, or 0.05 for an empty sample.
     """
@@ -145,7 +148,7 @@ def train(sample: pd.DataFrame, windows: int = 10_000) -> Tagger:
     random = np.random.default_rng(0)
     for words, label in zip(docs, labels):
         marked = [i for i, w in enumerate(words) if label and not known.isdisjoint(forms(w))]
-        for i in [*marked[:4], *random.integers(0, max(1, len(words)), 4)]:
+        for i in [*marked, *random.integers(0, max(1, len(words)), 4)]:
             cuts.append((words[max(0, i - AROUND) : i + AROUND], bool(label)))
     cuts = [cuts[i] for i in random.permutation(len(cuts))[:windows] if cuts[i][0]]
     ids = padded([np.array([features(w) for w in words]) for words, _ in cuts])

@@ -100,15 +100,18 @@ def test_contamination_by_brute_force(spark):
     assert contamination.mark_contamination(docs, benchmark.limit(0), "found").where("found.n_hit > 0").count() == 0
 
 
-def test_bpe_matches_the_tokenizer_library(spark):
+def test_bpe_matches_the_tokenizer_library(spark, monkeypatch):
     path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     ranks = byte_bpe.load_ranks(path)
     library = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
-    encode, decode = byte_bpe.codec_columns(spark, path)
-    docs = spark.createDataFrame([(x,) for x in ODD], "text string")
-    for r in docs.withColumn("ids", encode(F.col("text"))).withColumn("back", decode(F.col("ids"))).collect():
-        assert np.frombuffer(r["ids"], "<u4").tolist() == library.encode_ordinary(r["text"] or "")
-        assert bytes(r["back"]).decode() == (r["text"] or "")
+    monkeypatch.setattr(byte_bpe, "TEXTS_AT_ONCE", 3)
+    docs = spark.createDataFrame([*enumerate(ODD), (None, "x")], "doc_id long, text string")
+    found = byte_bpe.encode_documents(docs, path).collect()
+    assert len(found) == len(ODD) + 1
+    for r in found:
+        text = "x" if r["doc_id"] is None else ODD[r["doc_id"]] or ""
+        assert np.frombuffer(r["ids"], "<u4").tolist() == library.encode_ordinary(text)
+        assert bytes(r["decoded"]).decode() == text
 
 
 @pytest.mark.parametrize("width", [1, 7, 16, 17])
@@ -225,3 +228,15 @@ def test_digest_of_base32(spark):
     digest = hashlib.sha1(b"x").digest()
     row = spark.range(1).select(warc.base32(F.lit(digest.hex())).alias("d")).first()
     assert row["d"] == base64.b32encode(digest).decode()
+
+
+def test_filtering_stages_keep_clashing_columns(spark, data_dir):
+    text = " ".join(f"word{i}" for i in range(80)) + "."
+    names = ["_rules", "_toxic", "found", "found_", "text_hash", "_text", "fp", "score", "kept"]
+    rows = [(1, text, *names), (1, text, *names), (None, "Other. " + text[::-1], *names), (2, None, *names), (3, "", *names)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, f"{data_dir}/sf0.001")
+        assert docs.columns == ["doc_id", "text", *names]
+    kept = docs.collect()
+    assert {r["doc_id"] for r in kept} == {1, None} and all(list(r)[2:] == names for r in kept) and len(kept) == 2
