@@ -12,21 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.llm import contamination, line_rules, queries, simhash, toxic_spans
+from sitelens.llm.samples import keep_texts, unused_name
 from sitelens.session import materialize
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are short, repeat themselves or are mostly boilerplate."""
     model = line_rules.model_from_labels(queries.table(spark, sf_dir, "documents"), queries.table(spark, sf_dir, "labels"))
-    return docs.withColumn("_rules", line_rules.score_lines(F.col("text"), model)).where("_rules.kept").drop("_rules")
+    return keep_texts(docs, lambda texts: line_rules.kept(texts, model))
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the span tagger scores as toxic."""
     tagger = toxic_spans.tagger_from_labels(queries.table(spark, sf_dir, "documents"),
                                             queries.table(spark, sf_dir, "labels"), F.lit(True))
-    return docs.withColumn("_toxic", toxic_spans.score_toxicity(F.col("text"), tagger)).where(
-        "_toxic.score < 0.5").drop("_toxic")
+    return keep_texts(docs, lambda texts: [tagger.judge(x)[0] < 0.5 for x in texts])
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,13 +36,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
-    found = contamination.mark_contamination(docs, queries.table(spark, sf_dir, "benchmark"), "_found")
-    return found.where(~queries.contaminated("_found")).drop("_found")
+    name = unused_name(docs, "found")
+    found = contamination.mark_contamination(docs, queries.table(spark, sf_dir, "benchmark"), name)
+    return found.where(~queries.contaminated(name)).drop(name)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The tokenized corpus: byte-level BPE ids of each document, with digests of them and of the text decoded from them."""
-    return queries.bpe_ids(spark, docs)
+    return queries.bpe_ids(docs)
 
 
 STAGES = [
