@@ -53,21 +53,6 @@ def read_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def load_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
-    """Read a CSV lookup file with a declared schema (ZIP codes stay text).
-
-    A cell of another type, a row with too few or too many fields or a header
-    with other names stops the job that reads it.
-    """
-    return (
-        spark.read.schema(schema)
-        .option("header", str(header).lower())
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", "false")
-        .csv(path)
-    )
-
-
 def stream_source(root: str, name: str) -> str:
     """Path for a streaming read of table ``name``.
 

@@ -3,10 +3,12 @@
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
+from sitelens.sources.csv_lookups import MalformedCsv, load_csv
 from sitelens.sources.schemas import SCHEMAS
-from sitelens.sources.tables import SchemaMismatch, load_csv, read_typed, table_path
+from sitelens.sources.tables import SchemaMismatch, read_typed, table_path
 
 
 def test_typed_read_keeps_values(spark, data_dir):
@@ -24,23 +26,6 @@ def test_typed_read_refuses_other_types(spark):
         read_typed(spark, path, SCHEMAS["buildings"])
 
 
-def test_csv_lookup_round_trip(spark, data_dir):
-    from sitelens.sources.tables import load_csv, load_table
-
-    zf = load_table(spark, f"{data_dir}/sf0.01", "zip_facts")
-    path = tempfile.mkdtemp(prefix="csv-") + "/zip_facts"
-    zf.write.option("header", "true").option("nullValue", None).csv(path)
-    back = load_csv(spark, path, SCHEMAS["zip_facts"])
-    assert back.schema == SCHEMAS["zip_facts"]
-
-    def rows(df):
-        return sorted(tuple("" if v is None else v for v in r) for r in df.collect())
-
-    # CSV cannot tell an empty string from NULL, so both count as empty here.
-    assert rows(back) == rows(zf)
-    assert back.where("zip LIKE '0%'").count() == zf.where("zip LIKE '0%'").count() > 0
-
-
 def test_folder_with_mixed_types_is_refused(spark, tmp_path):
     spark.range(3).write.parquet(f"{tmp_path}/t/a.parquet")
     spark.range(3).selectExpr("CAST(id AS INT) AS id").write.parquet(f"{tmp_path}/t/b.parquet")
@@ -48,9 +33,37 @@ def test_folder_with_mixed_types_is_refused(spark, tmp_path):
         read_typed(spark, f"{tmp_path}/t/*", T.StructType([T.StructField("id", T.LongType())]))
 
 
-@pytest.mark.parametrize("text", ["id,name\n1,x\nbad,y\n", "id,name\n1,x,z\n", "id,other\n1,x\n"])
+LOOKUP = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
+                       T.StructField("x", T.DoubleType())])
+
+
+def test_csv_cells_keep_their_values(spark, tmp_path):
+    # made-up cells with every special character of the format
+    rows = [(1, 'a "b" c', 1.5), (2, "", None), (3, None, 0.1), (4, " a\\", -300.0), (5, "l1\nl2\r\nl3\\", 1e-300),
+            (6, "é, \\ ¿", 5.0), (7, "007", None), (8, '"', 9007199254740993.0), (9223372036854775807, "NULL", 1.0)]
+    lines = ['id,name,x', '1,"a ""b"" c",1.5', '2,"",', '3,,0.1', '4," a\\",-3e2', '5,"l1\nl2\r\nl3\\",1e-300', '6,"é, \\ ¿",5.',
+             '7,007,', '8,"""",9007199254740993', '9223372036854775807,NULL,1']
+    for name, end in (("a.csv", "\n"), ("b.csv", "\r\n")):
+        (tmp_path / name).write_text(end.join(lines) + end, newline="")
+        got = load_csv(spark, f"{tmp_path}/{name}", LOOKUP)
+        assert got.schema == LOOKUP
+        want = [(a, b and b.replace("\r\n", "\n" if end == "\r\n" else "\r\n"), c) for a, b, c in rows]
+        assert sorted(map(tuple, got.collect())) == want
+    assert load_csv(spark, str(tmp_path), LOOKUP).count() == 2 * len(rows)  # a folder of files
+
+
+@pytest.mark.parametrize("text", [
+    "id,name,x\n1,a,12d\n", "id,name,x\n1,a,1\nbad,b,1\n", "id,name,x\n 1,a,1\n", "id,name,x\n9223372036854775808,a,1\n",  # cells
+    "id,name,x\n1,a,\"\"\n", "id,name,x\n1.0,a,1\n",
+    "id,name,x\n1,a\n", "id,name,x\n1,a,1,\n", 'id,name,x\n1,"a" b,1\n', 'id,name,x\n1,"a,1\n2,b,1\n',  # rows
+    "id,other,x\n1,a,1\n", "id,x,name\n1,1,1\n", "id,name\n1,a\n", "id,name,x,y\n1,a,1,1\n",  # headers
+])
 def test_malformed_csv_stops_the_load(spark, tmp_path, text):
     (tmp_path / "lookup.csv").write_text(text)
-    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
-    with pytest.raises(Exception, match="(?i)malformed|header|schema"):
-        load_csv(spark, f"{tmp_path}/lookup.csv", schema).collect()
+    with pytest.raises(MalformedCsv):
+        load_csv(spark, f"{tmp_path}/lookup.csv", LOOKUP)
+
+
+def test_missing_csv_is_not_called_malformed(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        load_csv(spark, f"{tmp_path}/none.csv", LOOKUP)
