@@ -2,26 +2,25 @@
 
 Entities whose nearest site lies within the radius of the feature join are
 resolved there.  The rest are searched here without pairing them with all
-sites:
+sites.  Entities in one small cube have nearly the same answer, so the search
+first runs once per cube, for one entity in it, the cube's anchor:
 
 1. Occupancy.  For grid levels ``L = 0, 1, ...`` with cube edge
    ``e_L = start_km * growth**L`` (up to a level whose cube spans the
    sphere), every site marks the 27 cubes around its own, per category.
-   Each unresolved entity looks up its own cube at every level; the finest
-   level where it is marked is its level.  That cube holds a site whose
-   chord distance is below ``2 * sqrt(3) * e_L``, an upper bound ``U_L`` of
-   the nearest distance, while no site lies within ``e_(L-1)`` (else the
-   finer level would have hit), so ``U_L`` overshoots by a bounded factor.
+   Each anchor looks up its own cube at every level; the finest level where
+   it is marked is its level.
 2. Bound.  Each occupied cube keeps one representative site; the nearest
-   representative among the 27 cubes around the entity is a real site, so
-   its distance ``_ub`` bounds the nearest distance, usually far more
-   tightly than ``U_L``.  The entity moves to the finest level whose cube
-   edge covers ``_ub``.
-3. Pairs.  Every entity meets the sites in the 27 cubes around its own at
-   that level and the minimum rounded distance within ``_ub`` is taken.  All
-   levels share one equi-join keyed by (category, level, cube); each entity
-   appears at exactly one level.
-
+   representative among the 27 cubes around the anchor is a real site, so
+   its distance bounds the anchor's nearest distance.  The diagonal of the
+   small cube on top gives a bound ``_ub`` for every entity in it.
+3. Pairs.  Every entity meets the sites in the 27 cubes around its own at the
+   finest level whose edge covers ``_ub``, and the minimum rounded distance is
+   taken.  All levels share one equi-join keyed by (category, level, cube),
+   cut into blocks of equal work; each entity appears at exactly one level.
+
+The coarse levels, where very many entities share a cube, only see anchors:
+their number depends on the area that entities cover, not on how many there are.
 The occupancy table has at most 27 rows per site, level and category, and
 far fewer at coarse levels, where sites share cubes.
 """
@@ -36,25 +35,20 @@ from pyspark.sql import functions as F
 
 from sitelens.functions.geo import (
     EARTH_RADIUS_KM,
-    MAX_SURFACE_KM,
     neighbour_cells,
     pack_cell,
     rounded_km,
     sphere_xyz,
 )
 from sitelens.operators.grid import CELL, ROUNDING_PAD_KM
-from sitelens.operators.skew import (
-    DEFAULT_MAX_ROWS_PER_KEY,
-    SALT,
-    hot_keys,
-    replicate_small_side,
-    salt_large_side,
-)
-from sitelens.session import checkpoint_dir, compute_partitions, materialize
+from sitelens.operators.pair_work import pairwise_join
+from sitelens.session import compute_partitions, materialize
 
 CATEGORY = "category"
 NEAREST = "nearest_km"
 LEVEL = "_level"
+CUBE = "_cube"
+CUBES_PER_EDGE = 16  # small cubes along the edge of the finest level
 
 
 def tag_sites(sites: DataFrame, categories: Mapping[str, Column | None], lat: str, lon: str) -> DataFrame:
@@ -77,10 +71,10 @@ def level_edges(start_km: float, growth: float) -> list[float]:
     return edges
 
 
-def search_radius(edge_km: float) -> float:
-    """Arc length bound for a site in the 27 cubes of edge ``edge_km`` around a point."""
-    chord = 2 * math.sqrt(3) * edge_km
-    return min(2 * EARTH_RADIUS_KM * math.asin(min(1.0, chord / (2 * EARTH_RADIUS_KM))), MAX_SURFACE_KM) + 0.01
+def cube_span_km(edge_km: float) -> float:
+    """Upper bound of the rounded distance between two points in one cube."""
+    chord = math.sqrt(3) * edge_km
+    return 2 * EARTH_RADIUS_KM * math.asin(min(1.0, chord / (2 * EARTH_RADIUS_KM))) + ROUNDING_PAD_KM
 
 
 def _with_xyz(df: DataFrame) -> DataFrame:
@@ -117,18 +111,18 @@ def nearest_by_category(
     lon: str = "longitude",
     site_lat: str = "latitude",
     site_lon: str = "longitude",
-    max_rows_per_cell: int | None = DEFAULT_MAX_ROWS_PER_KEY,
+    blocks: int | None = None,
 ) -> DataFrame:
     """Smallest rounded distance from each entity to a site of each category.
 
     Returns ``(*keys, category, nearest_km)`` for entities with both
     coordinates and categories with at least one located site.  Rows of
     ``resolved`` (``*keys, category``) are skipped: their nearest is known.
+    ``blocks``: see ``pairwise_join``.
     """
     if growth <= 1:
         raise ValueError("growth must exceed 1")
     keys = list(keys)
-    checkpoint_dir(entities.sparkSession)
     tagged = tag_sites(sites, categories, site_lat, site_lon)
     # A category without located sites never reaches a level below and drops out.
     pending = (
@@ -141,24 +135,23 @@ def nearest_by_category(
 
     edges = level_edges(start_km, growth)
     n = compute_partitions(entities.sparkSession)
-    # Spread sites and entities before the per-level explodes, which multiply rows.
+    # Spread sites and anchors before the per-level explodes, which multiply rows.
     tagged = tagged.repartition(n)
-    pending = pending.repartition(n)
-    # Each site marks the 27 cubes around its own: an entity whose own cube is
+    small = start_km / CUBES_PER_EDGE
+    pending = _indices(_with_xyz(pending), F.lit(small)).select(
+        *keys, CATEGORY, "latitude", "longitude", pack_cell(F.col("_ix"), F.col("_iy"), F.col("_iz")).alias(CUBE))
+    anchors = pending.groupBy(CATEGORY, CUBE).agg(F.min(F.struct("latitude", "longitude")).alias("_at"))
+    anchors = anchors.select(CUBE, CATEGORY, "_at.latitude", "_at.longitude").repartition(n)
+    # Each site marks the 27 cubes around its own: an anchor whose own cube is
     # marked has a site in its neighbourhood.  Sites are the static side.
-    reached = _cells_by_level(_with_xyz(tagged.select(CATEGORY, "latitude", "longitude")), edges, True).select(
-        CATEGORY, LEVEL, "_cell"
-    ).distinct()
-    probes = _cells_by_level(_with_xyz(pending.select(*keys, CATEGORY, "latitude", "longitude")), edges, False).select(
-        *keys, CATEGORY, LEVEL, "_cell"
-    )
-    levels = probes.join(reached, [CATEGORY, LEVEL, "_cell"], "left_semi").groupBy(*keys, CATEGORY).agg(
+    reached = _cells_by_level(_with_xyz(tagged), edges, True).select(CATEGORY, LEVEL, "_cell").distinct()
+    probes = _cells_by_level(_with_xyz(anchors), edges, False).select(CUBE, CATEGORY, LEVEL, "_cell")
+    levels = probes.join(reached, [CATEGORY, LEVEL, "_cell"], "left_semi").groupBy(CUBE, CATEGORY).agg(
         F.min(LEVEL).alias(LEVEL)
     )
-    staged = materialize(
-        _bound_by_representatives(pending.join(levels, keys + [CATEGORY]), tagged, keys, edges), "nearest-levels"
-    )
-    return _pairs_by_level(staged, tagged, keys, edges, max_rows_per_cell)
+    bounds = _bound_by_representatives(anchors.join(levels, [CUBE, CATEGORY]), tagged, edges, cube_span_km(small))
+    staged = materialize(pending.join(bounds, [CUBE, CATEGORY]).drop(CUBE), "nearest-bounds")
+    return _pairs_by_level(staged, tagged, keys, edges, blocks)
 
 
 def _cube_edges(edges: Sequence[float]) -> Column:
@@ -173,40 +166,28 @@ def _indices(df: DataFrame, edge: Column) -> DataFrame:
     })
 
 
-def _bound_by_representatives(
-    staged: DataFrame, tagged: DataFrame, keys: Sequence[str], edges: Sequence[float]
-) -> DataFrame:
-    """Tighten each entity's bound to the distance of a real site near it.
+def _bound_by_representatives(anchors: DataFrame, tagged: DataFrame, edges: Sequence[float], span: float) -> DataFrame:
+    """Each small cube's bound ``_ub`` of its entities' nearest distances, and the finest level whose edge covers it.
 
     Every occupied cube keeps one representative site.  The nearest of the
-    representatives in the 27 cubes around the entity (at its level) is an
-    actual site, so its distance ``_ub`` bounds the nearest distance; the
-    entity then moves to the finest level whose cube edge covers ``_ub``.
+    representatives in the 27 cubes around the anchor (at its level) is an
+    actual site; entities of the cube are at most ``span`` further from it.
     """
     reps = (
-        _cells_by_level(_with_xyz(tagged.select(CATEGORY, "latitude", "longitude")), edges, False)
+        _cells_by_level(_with_xyz(tagged), edges, False)
         .groupBy(CATEGORY, LEVEL, "_cell")
         .agg(F.min(F.struct("latitude", "longitude")).alias("_rep"))
     )
     edge = F.element_at(_cube_edges(edges), F.col(LEVEL) + 1)
-    around = _indices(_with_xyz(staged), edge).select(
-        *keys, CATEGORY, LEVEL, F.explode(neighbour_cells(F.col("_ix"), F.col("_iy"), F.col("_iz"))).alias("_cell")
-    )
-    bound = (
-        around.join(staged.select(*keys, CATEGORY, "latitude", "longitude"), keys + [CATEGORY])
-        .join(reps, [CATEGORY, LEVEL, "_cell"])
-        .withColumn("_d", rounded_km(F.col("latitude"), F.col("longitude"), F.col("_rep.latitude"),
-                                     F.col("_rep.longitude")))
-        .groupBy(*keys, CATEGORY)
-        .agg(F.min("_d").alias("_ub"))
+    around = _indices(_with_xyz(anchors), edge).select(
+        CUBE, CATEGORY, LEVEL, "latitude", "longitude",
+        F.explode(neighbour_cells(F.col("_ix"), F.col("_iy"), F.col("_iz"))).alias("_cell"),
     )
+    d = rounded_km(F.col("latitude"), F.col("longitude"), F.col("_rep.latitude"), F.col("_rep.longitude"))
+    bound = around.join(reps, [CATEGORY, LEVEL, "_cell"]).groupBy(CUBE, CATEGORY).agg((F.min(d) + span).alias("_ub"))
     # finest level whose cube edge covers the bound plus the rounding pad
     fine = F.size(F.filter(_cube_edges(edges), lambda e: e < F.col("_ub") + F.lit(ROUNDING_PAD_KM)))
-    return (
-        staged.drop(LEVEL)
-        .join(bound, keys + [CATEGORY])
-        .withColumn(LEVEL, F.least(fine, F.lit(len(edges) - 1)))
-    )
+    return bound.withColumn(LEVEL, F.least(fine, F.lit(len(edges) - 1)))
 
 
 def _pairs_by_level(
@@ -214,7 +195,7 @@ def _pairs_by_level(
     tagged: DataFrame,
     keys: Sequence[str],
     edges: Sequence[float],
-    max_rows_per_cell: int | None,
+    blocks: int | None,
 ) -> DataFrame:
     """One equi-join for all levels: an entity at level L meets the sites in the
     27 cubes around its own at level L, whose edge covers its bound ``_ub``."""
@@ -231,18 +212,9 @@ def _pairs_by_level(
         CATEGORY, LEVEL, F.col("latitude").alias("_slat"), F.col("longitude").alias("_slon"),
         F.explode(neighbour_cells(F.col("_ix"), F.col("_iy"), F.col("_iz"))).alias(CELL),
     )
-    join_keys = [CATEGORY, LEVEL, CELL]
-    if max_rows_per_cell is not None:
-        hot = hot_keys(lhs, join_keys, max_rows_per_cell)
-        lhs = salt_large_side(lhs, hot, join_keys, list(keys))
-        rhs = replicate_small_side(rhs, hot, join_keys)
-        join_keys = join_keys + [SALT]
-    n = compute_partitions(staged.sparkSession)
-    lhs = lhs.repartition(n, *join_keys)
-    rhs = rhs.repartition(n, *join_keys)
     d = rounded_km(F.col("latitude"), F.col("longitude"), F.col("_slat"), F.col("_slon"))
     return (
-        lhs.join(rhs, join_keys)
+        pairwise_join(lhs, rhs, [CATEGORY, LEVEL, CELL], blocks)
         .withColumn("_d", d)
         .where(F.col("_d") <= F.col("_ub"))
         .groupBy(*keys, CATEGORY)

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from sitelens.functions.numeric import round_half_up
 from sitelens.operators.grid import distance_pairs
 from sitelens.operators.nearest import CATEGORY, NEAREST, nearest_by_category
-from sitelens.operators.skew import DEFAULT_MAX_ROWS_PER_KEY
 from sitelens.session import materialize
 
 
@@ -72,7 +71,6 @@ def proximity_features(
     site_lat: str = "latitude",
     site_lon: str = "longitude",
     growth: float = 2.0,
-    max_rows_per_cell: int | None = DEFAULT_MAX_ROWS_PER_KEY,
     count_without_sites: int | None = None,
 ) -> DataFrame:
     """One row per row of ``entities``: ``key`` and the features in order.
@@ -98,7 +96,6 @@ def proximity_features(
     pairs = distance_pairs(
         ent, narrow_sites, max_radius,
         left_lat="_elat", left_lon="_elon", right_lat="_slat", right_lon="_slon",
-        salt_by=[key], max_rows_per_cell=max_rows_per_cell,
     )
     d = F.col("distance_km")
     aggs = []
@@ -137,7 +134,6 @@ def proximity_features(
             entities.select(key, lat, lon), [key], sites, sites_by_name,
             start_km=max_radius * growth, growth=growth, resolved=resolved,
             lat=lat, lon=lon, site_lat=site_lat, site_lon=site_lon,
-            max_rows_per_cell=max_rows_per_cell,
         )
         far_wide = far.groupBy(key).pivot(CATEGORY, [f.name for f in nearest]).agg(F.first(NEAREST))
         out = out.join(far_wide, key, "left")

@@ -263,7 +263,7 @@ def hospital_flags(spark: SparkSession, root: str) -> DataFrame:
 def college_pairs_within_75km(spark: SparkSession, root: str) -> DataFrame:
     """Every building and operating college within 75 km."""
     c = operating_colleges(load_table(spark, root, "colleges")).select("unitid", "latitude", "longitude")
-    return distance_pairs(_buildings(spark, root), c, 75.0, salt_by=["building_id"]).select(
+    return distance_pairs(_buildings(spark, root), c, 75.0).select(
         "building_id", "unitid", "distance_km"
     )
 
@@ -271,7 +271,7 @@ def college_pairs_within_75km(spark: SparkSession, root: str) -> DataFrame:
 def school_pairs_within_10km(spark: SparkSession, root: str) -> DataFrame:
     """Every building and school within 10 km."""
     s = load_table(spark, root, "schools").select("school_id", "sector", "latitude", "longitude")
-    return distance_pairs(_buildings(spark, root), s, 10.0, salt_by=["building_id"]).select(
+    return distance_pairs(_buildings(spark, root), s, 10.0).select(
         "building_id", "school_id", "sector", "distance_km"
     )
 

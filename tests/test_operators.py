@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,8 +13,10 @@ from sitelens.operators.latest import latest_per_key
 from sitelens.operators.lookups import unique_keys_only
 from sitelens.operators.medians import approx_group_medians, group_medians, ratio_to_group_median
 from sitelens.operators.nearest import nearest_by_category
+from sitelens.operators.pair_work import pairwise_join
 from sitelens.operators.proximity import Count, Mean, Nearest, proximity_features
 from sitelens.operators.skew import join_dimension, skew_safe_join
+from sitelens.session import compute_partitions
 
 
 def haversine_round(a, b):
@@ -36,15 +39,15 @@ def random_points(n, seed, spread):
     return pts
 
 
-@pytest.mark.parametrize("radius, salt_rows", [(2.0, None), (25.0, None), (25.0, 3)])
-def test_distance_pairs_equal_all_pairs(spark, radius, salt_rows):
+@pytest.mark.parametrize("radius, blocks", [(2.0, None), (25.0, None), (25.0, 3), (25.0, 5000)])
+def test_distance_pairs_equal_all_pairs(spark, radius, blocks):
     left = random_points(120, 1, 0.3) + [(999, None, 5.0)]
     right = random_points(90, 2, 0.3) + [(998, 5.0, None)]
     ldf = spark.createDataFrame(left, "lid long, latitude double, longitude double")
     rdf = spark.createDataFrame(right, "rid long, latitude double, longitude double")
     got = {
         (r.lid, r.rid): r.distance_km
-        for r in distance_pairs(ldf, rdf, radius, salt_by=["lid"], max_rows_per_cell=salt_rows).collect()
+        for r in distance_pairs(ldf, rdf, radius, blocks=blocks).collect()
     }
     want = {}
     for i, la, lo in left:
@@ -74,8 +77,8 @@ def test_nearest_by_category_unbounded(spark):
             assert got[(i, c)] == pytest.approx(want, abs=0.011)
 
 
-@pytest.mark.parametrize("max_rows_per_cell", [None, 2])
-def test_nearest_by_category_equals_brute_force(spark, max_rows_per_cell):
+@pytest.mark.parametrize("blocks", [None, 3000])
+def test_nearest_by_category_equals_brute_force(spark, blocks):
     ents = random_points(70, 3, 2.0) + [(500, None, 3.0)]
     sites = [(la, lo, "a" if i % 3 else "b") for i, la, lo in random_points(25, 4, 40.0)]
     e = spark.createDataFrame(ents, "id long, latitude double, longitude double")
@@ -83,7 +86,7 @@ def test_nearest_by_category_equals_brute_force(spark, max_rows_per_cell):
     cats = {"a": F.col("kind") == "a", "b": F.col("kind") == "b"}
     got = {
         (r.id, r.category): r.nearest_km
-        for r in nearest_by_category(e, ["id"], s, cats, start_km=3, max_rows_per_cell=max_rows_per_cell).collect()
+        for r in nearest_by_category(e, ["id"], s, cats, start_km=3, blocks=blocks).collect()
     }
     want = {}
     for i, la, lo in ents:
@@ -95,6 +98,33 @@ def test_nearest_by_category_equals_brute_force(spark, max_rows_per_cell):
     assert all(got[k] == pytest.approx(want[k], abs=0.011) for k in want)
 
 
+def test_dense_city_is_spread_by_pairs(spark):
+    # one key has two thirds of the left rows, one a third of the right rows, one both; most keys are small
+    left = [(0, i) for i in range(4000)] + [(1, i) for i in range(1500)] + [(2 + i % 300, i) for i in range(600)]
+    right = [(0, i) for i in range(40)] + [(1, i) for i in range(600)] + [(2, i) for i in range(700)] + [
+        (2 + i % 300, -1 - i) for i in range(900)] + [(None, 1)]
+    ldf = spark.createDataFrame(left + [(None, 1)], "k long, v long")
+    rdf = spark.createDataFrame(right, "k long, w long")
+    found = pairwise_join(ldf, rdf, ["k"]).withColumn("task", F.spark_partition_id())
+    sizes = {r["k"]: r["n"] for r in found.distinct().groupBy("k").agg(F.count("*").alias("n")).collect()}
+    n_left, n_right = (Counter(k for k, _ in rows) for rows in (left, right))
+    assert sizes == {k: n * n_right[k] for k, n in n_left.items() if n_right[k]}
+    tasks = [r["count"] for r in found.groupBy("task").count().collect()]
+    assert max(tasks) <= 2 * sum(tasks) / compute_partitions(spark)
+
+
+def test_nearest_of_a_crowd_with_far_sites(spark):
+    # very many entities in one place and one far away, no site within hundreds of km
+    ents = [(i, 40.0 + i % 50 / 1e4, -100.0 + i // 50 / 1e4) for i in range(2000)] + [(9999, -41.0, 70.0)]
+    sites = [(45.0, -93.0, "a"), (33.0, -104.0, "a"), (-60.0, 10.0, "a")]
+    e = spark.createDataFrame(ents, "id long, latitude double, longitude double")
+    s = spark.createDataFrame(sites, "latitude double, longitude double, kind string")
+    got = {r.id: r.nearest_km for r in nearest_by_category(e, ["id"], s, {"a": None}, start_km=2).collect()}
+    assert len(got) == len(ents)
+    for i, la, lo in ents:
+        assert got[i] == pytest.approx(min(haversine_round((la, lo), p[:2]) for p in sites), abs=0.011)
+
+
 def test_proximity_feature_rules(spark):
     # Building 1 at the origin; building 2 without coordinates; sites at 2.00, 2.01 and 111 km.
     ents = spark.createDataFrame([(1, 0.0, 0.0), (2, None, None)], "id long, latitude double, longitude double")
