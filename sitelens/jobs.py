@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitelens.plans import area, deals, model, proximity, sample, vendor
+from sitelens.plans import area, deals, model, proximity, reports, sample, vendor
 from sitelens.sources import sites
 from sitelens.streaming import deal_stream, vendor_stream
 
@@ -66,6 +66,10 @@ JOBS: dict[str, Job] = {
     "school_pairs_within_10km": proximity.school_pairs_within_10km,
     "proximity_features": proximity.proximity_features_all,
     "nearest_site_km": proximity.nearest_site_km,
+    "nearest_site_by_zip": proximity.nearest_site_by_zip,
+    "claim_vintages": deals.claim_vintages,
+    "sample_feature_report": reports.sample_feature_report,
+    "unmatched_building_classes": model.unmatched_building_classes,
     # state medians and the sample
     "walk_scores_clean": sample.walk_scores_clean,
     "state_medians": sample.state_medians,

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitelens.functions.dates import months_between_dates
@@ -400,3 +400,36 @@ def landlord_deal_exposure(spark: SparkSession, root: str) -> DataFrame:
                                                  "applications", "claims")}
     return landlord_exposure(t["buildings"], t["landlords"], t["vendor_matches"], t["deals"], t["applications"],
                              t["claims"])
+
+
+def vintages(deals: DataFrame, claims: DataFrame) -> DataFrame:
+    """Claimed share and claim amount per month of deal creation, cumulated by months since then.
+
+    A deal counts from its first claim on, so each claim is read once: claims
+    are reduced per deal and age, then per month and age, and only those few
+    rows are cumulated.
+    """
+    month = F.trunc("deal_creation_date", "month").alias("vintage")
+    created = deals.where(F.col("deal_creation_date").isNotNull()).select(F.col("source_id").alias("deal_source_id"), month)
+    months = 12 * (F.year("claim_date") - F.year("vintage")) + F.month("claim_date") - F.month("vintage")
+    amounts = skew_safe_join(claims.select("deal_source_id", "claim_id", "claim_date", "claim_amount"), created, ["deal_source_id"],
+                             salt_by=["claim_id"]).groupBy("vintage", "deal_source_id", months.cast("int").alias("age_months"))
+    by_deal = materialize(amounts.agg(F.sum("claim_amount").alias("amount")), "claims-by-age")
+    firsts = by_deal.groupBy("vintage", "deal_source_id").agg(F.min("age_months").alias("age_months"))
+    none, no_amount = F.lit(0).cast("long"), F.lit(0.0)
+    events = (
+        by_deal.select("vintage", "age_months", none.alias("deals"), none.alias("claimed"), F.coalesce("amount", no_amount).alias("amount"))
+        .unionAll(firsts.select("vintage", "age_months", none, F.lit(1).cast("long"), no_amount))
+        .unionAll(created.select("vintage", F.lit(0), F.lit(1).cast("long"), none, no_amount))
+    )
+    steps = events.groupBy("vintage", "age_months").agg(*[F.sum(c).alias(c) for c in ("deals", "claimed", "amount")])
+    whole = Window.partitionBy("vintage")
+    until = whole.orderBy("age_months").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total, claimed = F.sum("deals").over(whole), F.sum("claimed").over(until)
+    return steps.select("vintage", "age_months", total.alias("deals"), claimed.alias("claimed_deals"),
+                        (claimed / total).alias("claimed_share"), F.sum("amount").over(until).alias("claim_amount"))
+
+
+def claim_vintages(spark: SparkSession, root: str) -> DataFrame:
+    """Claims development of the guarantees by month of deal creation; deals without a creation date are left out."""
+    return vintages(load_table(spark, root, "deals"), load_table(spark, root, "claims"))

@@ -33,6 +33,17 @@ def feature_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if f.name not in NOT_FEATURES and isinstance(f.dataType, numeric)]
 
 
+def classifier(feats: list[str]) -> Pipeline:
+    """Mean imputation, scaling and multinomial logistic regression on the columns ``feats``."""
+    imputed = [f"_i_{c}" for c in feats]
+    return Pipeline(stages=[
+        Imputer(inputCols=feats, outputCols=imputed, strategy="mean"),
+        VectorAssembler(inputCols=imputed, outputCol="_raw", handleInvalid="keep"),
+        StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
+        LogisticRegression(family="multinomial", maxIter=100, regParam=0.01, elasticNetParam=0.0),
+    ])
+
+
 def train_and_score(samples: DataFrame, holdout_share: float = 0.2, seed: int = 7) -> DataFrame:
     """Fit on labelled, non-held-out rows; return every row with its prediction."""
     feats = feature_columns(samples)
@@ -43,14 +54,7 @@ def train_and_score(samples: DataFrame, holdout_share: float = 0.2, seed: int =
     train = data.where(F.col(LABEL).isNotNull() & ~F.col("is_holdout")).withColumn("label", F.col(LABEL) - 1.0)
     known = train.agg(*[F.count(c).alias(c) for c in feats]).first()
     feats = [c for c in feats if known[c]]  # a feature without any value has no mean to fill gaps with
-    imputed = [f"_i_{c}" for c in feats]
-    pipeline = Pipeline(stages=[
-        Imputer(inputCols=feats, outputCols=imputed, strategy="mean"),
-        VectorAssembler(inputCols=imputed, outputCol="_raw", handleInvalid="keep"),
-        StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(family="multinomial", maxIter=100, regParam=0.01, elasticNetParam=0.0),
-    ])
-    model = pipeline.fit(train)
+    model = classifier(feats).fit(train)
     scored = model.transform(data)
     letters = F.array(*[F.lit(c) for c in CLASSES])
     prob = vector_to_array("probability")
@@ -103,3 +107,42 @@ def class_metrics(scored: DataFrame) -> DataFrame:
 def class_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Train the class model on the development sample and report held-out precision and recall per class."""
     return class_metrics(building_class_model(spark, root))
+
+
+def estimate_classes(samples: DataFrame, others: DataFrame) -> DataFrame:
+    """Class probabilities for the rows of ``others``, learned from all labelled rows of ``samples``.
+
+    Nothing is learned from ``others``, so a row's result is the same whichever
+    others are scored.  A class without labelled rows gets 0; without any
+    labelled row all four are equally likely.  Of equal probabilities the earlier
+    class is predicted.
+    """
+    rows = [df.select("buildingid", LABEL, *[F.col(c).cast("double").alias(c) for c in feature_columns(samples)])
+            for df in (samples, others)]
+    labelled = materialize(rows[0].where(F.col(LABEL).isNotNull()), "class-labels")
+    present = [r[LABEL] for r in labelled.select(LABEL).distinct().orderBy(LABEL).collect()]  # at most four
+    if len(present) > 1:
+        place = F.array_position(F.lit(present), F.col(LABEL)) - 1
+        known = labelled.agg(*[F.count(c).alias(c) for c in feature_columns(samples)]).first().asDict()
+        model = classifier([c for c, n in known.items() if n]).fit(labelled.withColumn("label", place.cast("double")))
+        scored = model.transform(rows[1]).withColumn("_p", vector_to_array("probability"))
+        chances = [F.get("_p", F.lit(present.index(n))) if n in present else F.lit(0.0) for n in range(1, len(CLASSES) + 1)]
+    else:
+        scored = rows[1]
+        chances = [F.lit(float(n in present) if present else 1 / len(CLASSES)) for n in range(1, len(CLASSES) + 1)]
+    names = [f"probability_{c.lower()}" for c in CLASSES]
+    found = scored.select("buildingid", *[p.alias(n) for p, n in zip(chances, names)])
+    best = F.array_position(F.array(*names), F.greatest(*names)).cast("int")
+    return found.select("buildingid", F.element_at(F.lit(list(CLASSES)), best).alias("predicted_class"), *names)
+
+
+def unmatched_building_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Estimate the vendor class of every building without a vendor record, with the sample's medians and labels."""
+    cfg = sample.SampleConfig()
+    tables = sample.load_inputs(spark, root)
+    features = sample.build_feature_table(tables, cfg)
+    medians = materialize(sample.state_feature_medians(features), "sample-medians")
+    others = sample.build_feature_table(tables, cfg, sample.unmatched_profile(tables, cfg))
+    found = estimate_classes(*(sample.with_state_ratios(df, medians).select(*sample.SAMPLE_COLUMNS) for df in (features, others)))
+    ids = tables["buildings"].select(F.col("id").alias("building_id"), F.col("source_id").alias("buildingid"))
+    return ids.join(found, "buildingid").drop("buildingid")

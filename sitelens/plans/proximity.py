@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from sitelens.functions.codes import bucket_codes, predicate_flag
 from sitelens.functions.numeric import safe_divide
 from sitelens.operators.grid import distance_pairs
+from sitelens.operators.medians import group_medians
 from sitelens.operators.nearest import nearest_by_category
 from sitelens.operators.proximity import Count, Mean, Nearest, proximity_features
-from sitelens.session import run_concurrently
+from sitelens.plans.area import with_zip_num
+from sitelens.session import materialize, run_concurrently
 from sitelens.sources.sites import OPEN_STATUS, operating_college
 from sitelens.sources.tables import load_table
 
@@ -312,3 +314,19 @@ def nearest_site_km(spark: SparkSession, root: str) -> DataFrame:
         start_km=10.0, growth=2.0,
     )
     return out.select("building_id", F.col("category").alias("kind"), "nearest_km")
+
+
+ZIP_SITE_KINDS = ("law_enforcement", "private_school", "public_school", "hospital", "college")
+
+
+def nearest_site_by_zip(spark: SparkSession, root: str) -> DataFrame:
+    """Median distance of each parsed ZIP's buildings to the nearest site of each kind, however far.
+
+    Buildings without coordinates count for no median; a ZIP without any
+    distance keeps its row with NULLs, and so do buildings without a ZIP.
+    """
+    wide = nearest_site_km(spark, root).groupBy("building_id").pivot("kind", list(ZIP_SITE_KINDS)).agg(F.first("nearest_km"))
+    buildings = with_zip_num(load_table(spark, root, "buildings").select(F.col("id").alias("building_id"), "zip"))
+    located = materialize(buildings.join(wide, "building_id", "left").select("zip_num", *ZIP_SITE_KINDS), "nearest-by-zip")
+    medians = group_medians(located, ["zip_num"], ZIP_SITE_KINDS)
+    return medians.select(F.col("zip_num").alias("zip"), *[F.col(f"median_{k}").alias(f"median_{k}_km") for k in ZIP_SITE_KINDS])

@@ -111,6 +111,14 @@ def sampled_profile(t: dict[str, DataFrame], cfg: SampleConfig) -> DataFrame:
     return prof.withColumns({s: sentinel_to_null(F.col(s)) for s in SCORES})
 
 
+def unmatched_profile(t: dict[str, DataFrame], cfg: SampleConfig) -> DataFrame:
+    """The profile of the buildings without a vendor record; their vendor columns are NULL."""
+    rest = t["buildings"].join(t["vendor_matches"], F.col("source_id") == F.col("building_source_id"), "left_anti")
+    return sampled_profile(t | {"vendor_matches": rest.select(
+        F.col("source_id").alias("building_source_id"),
+        *[F.lit(None).cast(t["vendor_matches"].schema[c].dataType).alias(c) for c in vendor.VENDOR_COLUMNS])}, cfg)
+
+
 def deal_block(t: dict[str, DataFrame], profile: DataFrame, cfg: SampleConfig) -> DataFrame:
     """Deal volume, tenure rates and rounded deal means keyed by buildings.id.
 
@@ -163,11 +171,16 @@ def area_block(t: dict[str, DataFrame], profile: DataFrame) -> DataFrame:
     return out.select("buildingid", *ECONOMY, *POPULATION)
 
 
-def build_feature_table(t: dict[str, DataFrame], cfg: SampleConfig = SampleConfig()) -> DataFrame:
-    """The 104-column per-building feature table, written to the checkpoint folder."""
+def build_feature_table(t: dict[str, DataFrame], cfg: SampleConfig = SampleConfig(),
+                        profile: DataFrame | None = None) -> DataFrame:
+    """The 104-column per-building feature table, written to the checkpoint folder.
+
+    ``profile`` has the buildings to describe, as ``sampled_profile`` returns
+    them; without it they are the sampled ones.
+    """
     spark = t["buildings"].sparkSession
     checkpoint_dir(spark)
-    profile = materialize(sampled_profile(t, cfg), "profile")
+    profile = materialize(sampled_profile(t, cfg) if profile is None else profile, "profile")
     ents = profile.select("buildingid", "latitude", "longitude")
     key = "buildingid"
     # The proximity builds and the area block (whose lookup size checks run
@@ -206,9 +219,12 @@ def state_feature_medians(features: DataFrame) -> DataFrame:
     )
 
 
-def with_state_ratios(features: DataFrame) -> DataFrame:
-    """Append the 28 ratios to the state median (exact medians, 0 counts as missing)."""
-    medians = state_feature_medians(features)
+def with_state_ratios(features: DataFrame, medians: DataFrame | None = None) -> DataFrame:
+    """Append the 28 ratios to the state median (exact medians, 0 counts as missing).
+
+    ``medians``, as from ``state_feature_medians``, may stem from other buildings.
+    """
+    medians = state_feature_medians(features) if medians is None else medians
     return ratio_to_group_median(
         features, ["state"], RATIO_COLUMNS, medians, median_prefix="state_median_",
         ratio_prefix="ratio_state_median_",

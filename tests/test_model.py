@@ -4,7 +4,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from sitelens.plans.model import class_metrics, train_and_score
+from sitelens.plans.model import class_metrics, estimate_classes, train_and_score
+from sitelens.plans.reports import feature_report
+from sitelens.plans.sample import SampleConfig, load_inputs, unmatched_profile
 
 
 def test_held_out_accuracy(spark):
@@ -63,3 +65,45 @@ def test_missing_class_and_empty_feature(spark):
     assert {r["p_D"] for r in scored.collect()} == {0.0}
     held = {r["buildingid"] for r in scored.where("is_holdout").collect()}
     assert held == {r["buildingid"] for r in train_and_score(df.repartition(7)).where("is_holdout").collect()}
+
+
+COLUMNS = "buildingid long, inferred_building_class_num int, a double, b int, empty double"
+
+
+def test_estimates_depend_on_no_other_row(spark):
+    rnd = random.Random(6)
+    labelled = [(i, 2 if a > 0 else 4, a, i % 7, None) for i, a in enumerate(rnd.uniform(-1, 1) for _ in range(300))]
+    samples = spark.createDataFrame([*labelled, (900, None, 1.0, 1, None)], COLUMNS)
+    others = [(1000 + i, None, rnd.uniform(-1, 1), None, 5.0) for i in range(60)] + [(2000, None, None, None, None)]
+    frame = spark.createDataFrame(others, COLUMNS)
+    every = {r[0]: r for r in estimate_classes(samples, frame).collect()}
+    assert len(every) == len(others)
+    for r in every.values():
+        assert r["probability_a"] == r["probability_c"] == 0 and abs(r["probability_b"] + r["probability_d"] - 1) < 1e-9
+    assert sum(every[i]["predicted_class"] == ("B" if a > 0 else "D") for i, _, a, _, _ in others[:-1]) > 55
+    some = estimate_classes(samples, frame.where("buildingid < 1005")).collect()
+    assert [tuple(r) for r in some] == [tuple(every[r[0]]) for r in some] and len(some) == 5
+
+
+def test_estimates_with_one_class_or_none(spark):
+    rows = spark.createDataFrame([(1, 3, 1.0, 1, None), (2, None, 2.0, 1, None)], COLUMNS)
+    assert [tuple(r)[1:] for r in estimate_classes(rows, rows.limit(1)).collect()] == [("C", 0.0, 0.0, 1.0, 0.0)]
+    assert estimate_classes(rows.limit(0), rows).first()[1:] == ("A", 0.25, 0.25, 0.25, 0.25)
+
+
+def test_profile_of_unmatched_buildings(spark, data_dir):
+    tables = load_inputs(spark, f"{data_dir}/sf0.001")
+    matched = {r[0] for r in tables["vendor_matches"].select("building_source_id").collect()}
+    want = sorted(r[0] for r in tables["buildings"].select("source_id").collect() if r[0] not in matched)
+    found = unmatched_profile(tables, SampleConfig())
+    assert sorted(r["buildingid"] for r in found.collect()) == want and want
+    assert found.where("vendor_id IS NOT NULL OR inferred_building_class IS NOT NULL").count() == 0
+
+
+def test_feature_report_by_hand(spark):
+    rows = [(1, "A", 1.0, 5), (2, "A", 3.0, None), (3, None, 7.0, None), (4, "U", None, None)]
+    report = feature_report(spark.createDataFrame(rows, "buildingid long, inferred_building_class string, x double, n int"))
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in report.collect()} == {
+        ("x", "A"): (2, 2, 2.0, 2.0**0.5, 1.0, 3.0), ("n", "A"): (2, 1, 5.0, None, 5.0, 5.0),
+        ("x", None): (1, 1, 7.0, None, 7.0, 7.0), ("n", None): (1, 0, None, None, None, None),
+        ("x", "U"): (1, 0, None, None, None, None), ("n", "U"): (1, 0, None, None, None, None)}
