@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from sitelens.functions.dates import months_between_dates
 from sitelens.functions.numeric import round_half_up, safe_divide
+from sitelens.operators.pair_work import pairwise_join
 from sitelens.operators.skew import DEFAULT_MAX_ROWS_PER_KEY, hot_keys, skew_safe_join
 from sitelens.session import materialize
 from sitelens.sources.tables import load_table
@@ -191,15 +192,13 @@ def deal_rows(
     claims: DataFrame,
     max_rows_per_key: int = DEFAULT_MAX_ROWS_PER_KEY,
 ) -> DataFrame:
-    """The explicit deal x applicant x claim rows, with hot deals and buildings salted.
-
-    Hot keys are found once, on the base tables: hot buildings from the
-    deals, hot deals from the applications.  The second list also serves the
-    claim join, because the rows per deal after the application join are
-    exactly the deal's application rows.  Counting the intermediate joins
-    instead would recompute each of them.  Both lists (at most rows / N
-    entries each) are written once and read by every join that uses them,
-    so each base table is counted once.
+    """The explicit deal x applicant x claim rows, with hot deals and buildings cut up.
+
+    Buildings with many deals and deals with many applicants are salted: their
+    keys are counted on the base tables and written once (at most rows / N
+    entries).  Applicants and claims of one deal multiply, so that join is cut
+    into blocks by pairs.  It counts the applications instead of its left side,
+    which is itself a join.
     """
     known = buildings.select(F.col("id").alias("building_id"))
     hot_buildings = materialize(hot_keys(deals, ["building_id"], max_rows_per_key), "hot-buildings")
@@ -210,7 +209,7 @@ def deal_rows(
     apps = applications.select(F.col("id").alias("application_id"), "deal_source_id")
     rows = skew_safe_join(apps, d, ["deal_source_id"], "inner", salt_by=["application_id"], hot=hot_deals)
     cl = claims.select("deal_source_id", "claim_id")
-    rows = skew_safe_join(rows, cl, ["deal_source_id"], "left", salt_by=["application_id"], hot=hot_deals)
+    rows = pairwise_join(rows, cl, ["deal_source_id"], how="left", counted=apps)
     return rows.select("building_id", "deal_source_id", "application_id", "claim_id")
 
 

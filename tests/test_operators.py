@@ -113,6 +113,22 @@ def test_dense_city_is_spread_by_pairs(spark):
     assert max(tasks) <= 2 * sum(tasks) / compute_partitions(spark)
 
 
+@pytest.mark.parametrize("blocks", [1, 7, 2000])
+def test_left_pairwise_join_equals_plain_join(spark, blocks):
+    # key 0 is frequent on both sides, key 1 only on the left; some keys are absent on one side, some NULL
+    left = [(0, i) for i in range(60)] + [(1, i) for i in range(80)] + [(2 + i % 5, i) for i in range(20)] + [
+        (None, i) for i in range(30)] + [(0, 5), (1, 5)]
+    right = [(0, i) for i in range(50)] + [(3, 1), (3, 1), (4, None), (90, 2), (None, 7)]
+    ldf, rdf = spark.createDataFrame(left, "k long, v long"), spark.createDataFrame(right, "k long, w long")
+    got = pairwise_join(ldf, rdf, ["k"], blocks, "left", counted=ldf.union(ldf.where("k < 4")))
+    want = []
+    for k, v in left:
+        found = [w for j, w in right if j is not None and j == k]
+        want += [(k, v, w) for w in found or [None]]
+    assert got.columns == ["k", "v", "w"]
+    assert Counter(map(tuple, got.collect())) == Counter(want)
+
+
 def test_nearest_of_a_crowd_with_far_sites(spark):
     # very many entities in one place and one far away, no site within hundreds of km
     ents = [(i, 40.0 + i % 50 / 1e4, -100.0 + i // 50 / 1e4) for i in range(2000)] + [(9999, -41.0, 70.0)]

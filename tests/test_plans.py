@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitelens.plans import area, deals, vendor
+from sitelens.session import compute_partitions
 from sitelens.sources.schemas import SCHEMAS
 from sitelens.sources.sites import site_table
 
@@ -99,6 +100,16 @@ def test_deal_rows_salted_equal_plain(spark):
     assert len(plain) == 5 * 2 + 5  # deal 0: 5 applicants x 2 claims; deals 1-5: one row each
 
 
+def test_deal_with_many_applicants_and_claims_is_spread(spark):
+    d = [{"source_id": i, "building_id": 1, "deal_status": "x"} for i in range(3)]
+    a = [{"id": i, "deal_source_id": 0} for i in range(300)] + [{"id": 900 + i, "deal_source_id": i} for i in (1, 2)]
+    c = [{"claim_id": i, "deal_source_id": 0} for i in range(200)] + [{"claim_id": 900, "deal_source_id": 2}]
+    rows = deals.deal_rows(*deal_inputs(spark, d, a, c)).withColumn("task", F.spark_partition_id())
+    assert rows.distinct().count() == 300 * 200 + 2
+    tasks = [r["count"] for r in rows.groupBy("task").count().collect()]
+    assert max(tasks) <= 2 * sum(tasks) / compute_partitions(spark)
+
+
 def test_employment_patterns(spark):
     texts = ["Student", "grad student", "Employed", "Unemployed", "Self-Employed"]
     d = [{"source_id": 1, "building_id": 1, "deal_status": "x"}]
