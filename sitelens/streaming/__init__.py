@@ -1,8 +1,7 @@
 """Incremental versions of two jobs on Structured Streaming.
 
 Both keep per-key state in Spark's state store and write each micro-batch's
-updated keys to an upsert log: one Parquet folder per batch id, overwritten
-when a batch is replayed, so a restart from the checkpoint neither loses nor
-double-applies rows.  Reading the log takes each key's row from its latest
-batch.
+updated keys to an upsert log, which is compacted as it grows.  A batch that is
+replayed after a restart neither loses nor double-applies rows.  Reading the log
+takes each key's row from its latest batch.
 """

@@ -20,8 +20,9 @@ from sitelens.plans.deals import CLOSED_STATUS
 from sitelens.session import scratch_path
 from sitelens.sources.schemas import SCHEMAS
 from sitelens.sources.tables import stream_source
-from sitelens.streaming.upsert_log import read_latest, write_batch
+from sitelens.streaming.upsert_log import COMPACT_EVERY, read_latest, write_batch
 
+KEY = ["building_id"]
 RESULT_SCHEMA = T.StructType([
     T.StructField("building_id", T.LongType()),
     T.StructField("cnt_deals", T.LongType()),
@@ -45,6 +46,7 @@ def start_deal_counts(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the stream from Parquet files at ``source`` into the upsert log ``output``."""
     reader = spark.readStream.schema(SCHEMAS["deals"])
@@ -54,19 +56,24 @@ def start_deal_counts(
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, output))
+        .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, output, KEY, RESULT_SCHEMA, compact_every))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_deal_counts(spark: SparkSession, output: str) -> DataFrame:
-    return read_latest(spark, output, ["building_id"], RESULT_SCHEMA)
+    return read_latest(spark, output, KEY, RESULT_SCHEMA)
 
 
-def building_deal_stream_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the deals table through the running counts and return the final table."""
-    base = scratch_path(spark, "deal-counts")
+def building_deal_stream_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Stream the deals table through the running counts and return the final table.
+
+    ``folder`` holds the counts and the stream's checkpoint.  A later call with the
+    same folder goes on where the last one stopped and reads only files added since.
+    Without it the stream starts anew.
+    """
+    base = folder or scratch_path(spark, "deal-counts")
     query = start_deal_counts(spark, stream_source(root, "deals"), f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
     return read_deal_counts(spark, f"{base}/table")

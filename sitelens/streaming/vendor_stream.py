@@ -19,8 +19,9 @@ from sitelens.plans.vendor import VENDOR_COLUMNS
 from sitelens.session import scratch_path
 from sitelens.sources.schemas import SCHEMAS
 from sitelens.sources.tables import stream_source
-from sitelens.streaming.upsert_log import read_latest, write_batch
+from sitelens.streaming.upsert_log import COMPACT_EVERY, read_latest, write_batch
 
+KEY = ["building_source_id"]
 RESULT_SCHEMA = T.StructType(
     [T.StructField("building_source_id", T.LongType())]
     + [f for f in SCHEMAS["vendor_matches"].fields if f.name in VENDOR_COLUMNS]
@@ -41,6 +42,7 @@ def start_vendor_upsert(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     reader = spark.readStream.schema(SCHEMAS["vendor_matches"])
     if max_files_per_trigger:
@@ -49,19 +51,23 @@ def start_vendor_upsert(
     writer = (
         latest.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, output))
+        .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, output, KEY, RESULT_SCHEMA, compact_every))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_vendor_table(spark: SparkSession, output: str) -> DataFrame:
-    return read_latest(spark, output, ["building_source_id"], RESULT_SCHEMA)
+    return read_latest(spark, output, KEY, RESULT_SCHEMA)
 
 
-def vendor_match_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the vendor match table into the latest-record table and return it."""
-    base = scratch_path(spark, "vendor-latest")
+def vendor_match_upsert(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Stream the vendor match table into the latest-record table and return it.
+
+    ``folder`` holds the table and the stream's checkpoint; naming it again resumes
+    the stream, and without it the stream starts anew.
+    """
+    base = folder or scratch_path(spark, "vendor-latest")
     query = start_vendor_upsert(spark, stream_source(root, "vendor_matches"), f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
     return read_vendor_table(spark, f"{base}/table")
