@@ -1,10 +1,13 @@
 """Proximity features: counts, means and nearest distances around each entity.
 
 A feature list is data.  ``proximity_features`` evaluates every site-side
-condition once per site, runs one distance join at the largest radius the
-list needs, and computes all radius features in a single aggregation.  The
-nearest distances come from the same join where a site is in range and from
-the widening search (``nearest``) for the rest.
+condition once per site.  Entities in one small cube share their sites, so the
+distance join at the largest radius runs once per cube, from one place in it.
+The spread of a cube's entities says which sites are within a radius of all of
+them or of none: those are counted and summed once for the cube.  Only sites
+near the edge of some radius, or that may be the nearest, are paired with each
+entity.  A cube whose entities share one place needs no such pairs.  Nearest
+distances beyond the largest radius come from the widening search (``nearest``).
 
 Result rules, matching the feature definitions:
 
@@ -16,17 +19,25 @@ Result rules, matching the feature definitions:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.functions.numeric import round_half_up
-from sitelens.operators.grid import distance_pairs
-from sitelens.operators.nearest import CATEGORY, NEAREST, nearest_by_category
+from sitelens.functions.geo import EARTH_RADIUS_KM, MIN_CELL_KM, cell_index, pack_cell, rounded_km, sphere_xyz
+from sitelens.functions.numeric import round_half_up, safe_divide
+from sitelens.operators.grid import ROUNDING_PAD_KM, distance_pairs
+from sitelens.operators.nearest import CATEGORY, NEAREST, cube_span_km, nearest_by_category
+from sitelens.operators.pair_work import pairwise_join
+from sitelens.operators.skew import skew_safe_join
 from sitelens.session import materialize
 
+CUBES_PER_RADIUS = 4  # small cubes along the smallest radius
+CUBE, SPREAD = "_cube", "_spread"
+
 
 @dataclass(frozen=True)
 class Count:
@@ -60,6 +71,75 @@ def _true(cond: Column | None) -> Column:
     return F.lit(True) if cond is None else F.coalesce(cond, F.lit(False))
 
 
+def _shares(features: Sequence, distance: Column, within: Callable[[float], Column]) -> list[Column]:
+    """What one pair adds to each feature: a count, a sum for means, a distance for nearest sites."""
+    out = []
+    for i, f in enumerate(features):
+        w = F.col(f"_w{i}")
+        if isinstance(f, Nearest):
+            out.append(F.when(w, distance).alias(f"_a{i}"))
+            continue
+        value = F.when(w & within(float(f.radius)), F.col(f"_v{i}") if isinstance(f, Mean) else F.lit(1))
+        out.append(value.isNotNull().cast("long").alias(f"_a{i}"))
+        if isinstance(f, Mean):
+            out.append(value.alias(f"_s{i}"))
+    return out
+
+
+def _merged(features: Sequence) -> list[Column]:
+    """Aggregates that add up what ``_shares`` gives."""
+    out = []
+    for i, f in enumerate(features):
+        out.append((F.min if isinstance(f, Nearest) else F.sum)(f"_a{i}").alias(f"_a{i}"))
+        if isinstance(f, Mean):
+            out.append(F.sum(f"_s{i}").alias(f"_s{i}"))
+    return out
+
+
+def _cubes(located: DataFrame) -> DataFrame:
+    """Each cube with one of its places, and a bound of the distance to its others (0 if there are none)."""
+    x, y, z = (F.max(c) - F.min(c) for c in sphere_xyz(F.col("_elat"), F.col("_elon")))
+    chord = F.least(F.sqrt(x * x + y * y + z * z) / (2 * EARTH_RADIUS_KM), F.lit(1.0))
+    one_place = (F.min("_elat") == F.max("_elat")) & (F.min("_elon") == F.max("_elon"))
+    spread = F.when(one_place, 0.0).otherwise(F.asin(chord) * (2 * EARTH_RADIUS_KM) + ROUNDING_PAD_KM)
+    place = F.min(F.struct("_elat", "_elon")).alias("_at")
+    return located.groupBy(CUBE).agg(place, spread.alias(SPREAD)).select(CUBE, "_at.*", SPREAD)
+
+
+def _in_range(ent: DataFrame, key: str, sites: DataFrame, features: Sequence, radii: Sequence[float]) -> DataFrame:
+    """Per key, the merged shares of all sites in range; a nearest distance is NULL if it may be beyond all radii."""
+    edge = max(min(radii) / CUBES_PER_RADIUS, MIN_CELL_KM)
+    cube = pack_cell(*(cell_index(c, edge) for c in sphere_xyz(F.col("_elat"), F.col("_elon"))))
+    located = ent.where(F.col("_elat").isNotNull() & F.col("_elon").isNotNull()).withColumn(CUBE, cube)
+    places = {"left_lat": "_elat", "left_lon": "_elon", "right_lat": "_slat", "right_lon": "_slon"}
+    reach = max(radii) + cube_span_km(edge)
+    near, far = F.col("distance_km") - F.col(SPREAD), F.col("distance_km") + F.col(SPREAD)
+
+    # Sites within a radius of every entity of the cube.
+    pairs = distance_pairs(_cubes(located), sites, reach, **places)
+    shared = pairs.select(CUBE, "_elat", "_elon", SPREAD, *_shares(features, F.col("distance_km"), lambda r: far <= r))
+    by_cube = materialize(shared.groupBy(CUBE, "_elat", "_elon", SPREAD).agg(*_merged(features)), "proximity-cubes")
+
+    # Sites within a radius of some of them only, and those that can be the nearest of one.
+    nearest = [i for i, f in enumerate(features) if isinstance(f, Nearest)]
+    wide = by_cube.where(F.col(SPREAD) > 0).select(
+        CUBE, "_elat", "_elon", SPREAD, *[F.col(f"_a{i}").alias(f"_m{i}") for i in nearest])
+    kept = [(near <= r) & (far > r) for r in sorted(set(radii))]
+    kept += [F.col(f"_w{i}") & (near <= F.col(f"_m{i}") + F.col(SPREAD)) for i in nearest]
+    own_sites = sites.withColumns({"_tlat": F.col("_slat"), "_tlon": F.col("_slon")})
+    open_pairs = distance_pairs(wide, own_sites, reach, **places).where(reduce(or_, kept)).select(
+        CUBE, far.alias("_far"), *[c for c in own_sites.columns if c not in ("_slat", "_slon")])
+    d = F.col("_d")
+    exact = pairwise_join(located, open_pairs, [CUBE]).withColumn(
+        "_d", rounded_km(F.col("_elat"), F.col("_elon"), F.col("_tlat"), F.col("_tlon")))
+    exact = exact.where(d <= max(radii)).select(key, *_shares(features, d, lambda r: (F.col("_far") > r) & (d <= r)))
+
+    known = by_cube.withColumns({f"_a{i}": F.when(F.col(SPREAD) == 0, F.col(f"_a{i}")) for i in nearest})
+    known = known.drop("_elat", "_elon", SPREAD)
+    of_cube = skew_safe_join(located.select(key, CUBE), known, [CUBE], salt_by=[key]).drop(CUBE)
+    return of_cube.unionByName(exact).groupBy(key).agg(*_merged(features))
+
+
 def proximity_features(
     entities: DataFrame,
     key: str,
@@ -93,22 +173,7 @@ def proximity_features(
     narrow_sites = sites.select(*[c.alias(n) for n, c in site_cols.items()])
 
     ent = entities.select(F.col(key), F.col(lat).alias("_elat"), F.col(lon).alias("_elon"))
-    pairs = distance_pairs(
-        ent, narrow_sites, max_radius,
-        left_lat="_elat", left_lon="_elon", right_lat="_slat", right_lon="_slon",
-    )
-    d = F.col("distance_km")
-    aggs = []
-    for i, f in enumerate(features):
-        w = F.col(f"_w{i}")
-        if isinstance(f, Count):
-            aggs.append(F.count(F.when(w & (d <= F.lit(float(f.radius))), 1)).alias(f"_a{i}"))
-        elif isinstance(f, Mean):
-            within = w & (d <= F.lit(float(f.radius)))
-            aggs.append(round_half_up(F.avg(F.when(within, F.col(f"_v{i}"))), f.scale).alias(f"_a{i}"))
-        else:
-            aggs.append(F.min(F.when(w, d)).alias(f"_a{i}"))
-    in_range = pairs.groupBy(key).agg(*aggs)
+    in_range = _in_range(ent, key, narrow_sites, features, [float(f.radius) for f in radial] or [max_radius])
     if nearest:
         # Read twice (features and the nearest search), so computed once.
         in_range = materialize(in_range, "proximity-in-range")
@@ -144,7 +209,8 @@ def proximity_features(
         if isinstance(f, Count):
             cols.append(F.when(has_sites, F.coalesce(a, F.lit(0))).otherwise(F.lit(count_without_sites)).cast("bigint").alias(f.name))
         elif isinstance(f, Mean):
-            cols.append(a.cast("double").alias(f.name))
+            mean = safe_divide(F.col(f"_s{i}"), a)
+            cols.append(round_half_up(mean, f.scale).cast("double").alias(f.name))
         else:
             cols.append(F.coalesce(a, F.col(f"`{f.name}`")).cast("double").alias(f.name))
     return out.select(*cols)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sitelens.operators import proximity
 from sitelens.operators.grid import distance_pairs
 from sitelens.operators.latest import latest_per_key
 from sitelens.operators.lookups import unique_keys_only
@@ -156,6 +157,46 @@ def test_proximity_feature_rules(spark):
     assert all(r.cnt_2 is None and r.near is None for r in none)
 
 
+def test_city_features_equal_all_pairs_with_few_distances(spark, monkeypatch):
+    rnd = np.random.default_rng(8)
+    # a crowded centre, a tower whose entities share one place, scattered ones, and both sides of the 180th meridian
+    ents = np.concatenate([
+        rnd.normal([41.0, -87.0], [0.004, 0.005], (1500, 2)), np.full((200, 2), [41.02, -87.01]),
+        rnd.normal([41.0, -87.0], 0.4, (60, 2)), [[10.0, 180.0], [10.0, -180.0], [10.001, 179.9995], [90.0, 5.0]]])
+    spots = np.concatenate([
+        rnd.normal([41.0, -87.0], 0.15, (300, 2)), ents[:5], ents[1500:1501], [[10.0, -179.995], [89.99, 100.0]]])
+    value = [None if i % 7 == 0 else float(i % 50) for i in range(len(spots))]
+    kind = [None if i % 11 == 0 else i % 3 for i in range(len(spots))]
+    edf = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(ents)], "id long, latitude double, longitude double")
+    sdf = spark.createDataFrame([(*map(float, p), k, v) for p, k, v in zip(spots, kind, value)],
+                                "latitude double, longitude double, kind int, v double")
+    feats = [Nearest("near"), Nearest("near_0", F.col("kind") == 0), Count("n_1", 1), Count("n_30", 30),
+             Count("n0_5", 5, F.col("kind") == 0), Mean("v_5", 5, F.col("v"), F.col("kind") > 0), Mean("v_30", 30, F.col("v"))]
+    distances = []
+
+    def counted(left, right, keys):
+        out = pairwise_join(left, right, keys)
+        distances.append(out.count())
+        return out
+
+    monkeypatch.setattr(proximity, "pairwise_join", counted)
+    got = {r["id"]: r for r in proximity_features(edf, "id", sdf, feats).collect()}
+    a, b = np.radians(ents)[:, None], np.radians(spots)[None]
+    h = np.sin((b - a)[..., 0] / 2) ** 2 + np.cos(a[..., 0]) * np.cos(b[..., 0]) * np.sin((b - a)[..., 1] / 2) ** 2
+    km = np.round(2 * 6371.0 * np.arcsin(np.sqrt(np.minimum(h, 1))) + 1e-10, 2)
+    k = np.array([-1 if x is None else x for x in kind])
+    v = np.array([np.nan if x is None else x for x in value])
+    assert len(got) == len(ents)
+    for i, d in enumerate(km):
+        r = got[i]
+        assert (r.n_1, r.n_30, r.n0_5) == ((d <= 1).sum(), (d <= 30).sum(), ((d <= 5) & (k == 0)).sum())
+        assert (r.near, r.near_0) == pytest.approx((d.min(), d[k == 0].min()), abs=1e-9)
+        for have, some in ((r.v_5, (d <= 5) & (k > 0)), (r.v_30, d <= 30)):
+            some = some & ~np.isnan(v)
+            assert have == (pytest.approx(v[some].mean(), abs=0.00501) if some.any() else None)
+    assert sum(distances) < (km <= 30).sum() / 3
+
+
 @pytest.mark.parametrize("exact_rows", [200_000, 7])
 def test_group_medians_exact(spark, exact_rows):
     rnd = np.random.default_rng(3)
