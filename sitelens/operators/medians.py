@@ -2,19 +2,20 @@
 
 Spark's ``median`` keeps every distinct value of a group in one task's
 memory for the final merge; one group (a state) may hold a third of all
-rows.  ``group_medians`` instead selects the middle ranks by histogram
-refinement, using only partial aggregations:
+rows.  ``group_medians`` instead narrows down the middle ranks with a sketch,
+using only partial aggregations:
 
 1. per group and column: count, min and max;
 2. while a target rank sits in a value interval holding more than
-   ``exact_rows`` values: split the interval into ``buckets`` equal-width
-   buckets, count per bucket (partial aggregation), and keep the bucket
-   that contains the rank, narrowed to its own min and max;
+   ``exact_rows`` values: a quantile sketch of the interval names two values
+   around the rank, and one pass counts exactly what lies below, at, between
+   and above them.  The part that contains the rank is kept, narrowed to its own
+   min and max.  The passes depend on the number of values, not on their spread;
 3. rank the at most ``exact_rows`` values left in each interval with a
    window and pick the target rank.  An interval whose min equals its max
    needs no ranking.
 
-Each pass scans the (long-format) input once; the small per-target tables
+Each pass scans the (long-format) input; the small per-target tables
 are written to the checkpoint folder between passes.  The median is the mean of the two middle
 values for an even count.
 """
@@ -32,6 +33,7 @@ from sitelens.operators.skew import join_dimension
 from sitelens.session import checkpoint_dir, materialize
 
 _G, _F, _V, _K = "_g", "_f", "_v", "_k"
+SKETCH_ACCURACY = 10  # ranks of the sketch are off by at most a tenth of a bucket
 
 
 def long_values(df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
@@ -57,18 +59,25 @@ def _targets(values: DataFrame) -> DataFrame:
     )
 
 
-def _in_interval(values: DataFrame, targets: DataFrame) -> DataFrame:
-    t = targets.select(_G, _F, _K, "_lo", "_hi", "_below")
+def _in_interval(values: DataFrame, targets: DataFrame, *columns: str) -> DataFrame:
+    t = targets.select(_G, _F, _K, "_lo", "_hi", "_below", *columns)
     return values.join(t, [_G, _F]).where((F.col(_V) >= F.col("_lo")) & (F.col(_V) <= F.col("_hi")))
 
 
 def _refine(values: DataFrame, targets: DataFrame, buckets: int) -> DataFrame:
-    sel = _in_interval(values, targets)
-    # halved first, since the difference of two very large values can overflow to infinity
-    width = F.col("_hi") / 2 - F.col("_lo") / 2
-    share = (F.col(_V) / 2 - F.col("_lo") / 2) / width
-    b = F.when(F.col(_V) == F.col("_hi"), F.lit(buckets - 1)).otherwise(
-        F.least(F.floor(share * F.lit(buckets)).cast("int"), F.lit(buckets - 2)))
+    # A sketch of the interval gives two of its values that most likely enclose the wanted rank.
+    quantiles = F.percentile_approx(_V, [i / buckets for i in range(buckets + 1)], SKETCH_ACCURACY * buckets)
+    place = (F.col(_K) - F.col("_below")) / F.col("_cnt") * buckets
+    first = F.greatest(F.floor(place - 0.5), F.lit(0)).cast("int")
+    last = F.least(F.ceil(place + 0.5), F.lit(buckets)).cast("int")
+    enclosed = _in_interval(values, targets, "_cnt").groupBy(_G, _F, _K, "_lo", "_hi", "_below", "_cnt").agg(
+        quantiles.alias("_q")).withColumns({"_from": F.get("_q", first), "_to": F.get("_q", last)})
+    sel = _in_interval(values, materialize(enclosed.drop("_q"), "median-bounds"), "_from", "_to")
+
+    # Counting the values below, at, between and above the two decides exactly, however good the sketch was.
+    v = F.col(_V)
+    b = (F.when(v < F.col("_from"), 0).when(v == F.col("_from"), 1).when(v < F.col("_to"), 2)
+         .when(v == F.col("_to"), 3).otherwise(4))
     hist = sel.withColumn("_b", b).groupBy(_G, _F, _K, "_below", "_b").agg(
         F.count(F.lit(1)).alias("_c"), F.min(_V).alias("_bmin"), F.max(_V).alias("_bmax")
     )
@@ -86,7 +95,7 @@ def group_medians(
     group_cols: Sequence[str],
     value_cols: Sequence[str],
     *,
-    buckets: int = 4096,
+    buckets: int = 1024,
     exact_rows: int = 200_000,
     prefix: str = "median_",
 ) -> DataFrame:
@@ -101,7 +110,7 @@ def group_medians(
     targets = materialize(_targets(values), "median-targets")
 
     settled: list[DataFrame] = []
-    while True:  # each round parts the smallest value of an interval from the largest, so it ends
+    while True:  # each round keeps about 2 in ``buckets`` of an interval's values, or a single one, so it ends
         single = F.col("_lo") == F.col("_hi")
         settled.append(targets.where(single).select(_G, _F, _K, F.col("_lo").alias("_value")))
         open_ = targets.where(~single)

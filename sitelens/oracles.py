@@ -4,7 +4,7 @@ Each ``<job>.sql`` file beside a job's module is a DuckDB query over the
 input tables (registered as views under their table names) that computes
 what the job returns, written the plain way: all pairs instead of the grid,
 the expanded deal rows instead of per-deal partial sums, ``median`` instead
-of histogram refinement.  Tests run both and compare.
+of narrowing down ranks.  Tests run both and compare.
 """
 
 from __future__ import annotations

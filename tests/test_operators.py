@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sitelens.operators import proximity
+from sitelens.operators import medians, proximity
 from sitelens.operators.grid import distance_pairs
 from sitelens.operators.latest import latest_per_key
 from sitelens.operators.lookups import unique_keys_only
@@ -216,6 +216,24 @@ def test_group_medians_exact(spark, exact_rows):
             assert (have is None and want is None) or have == pytest.approx(want)
 
 
+def test_passes_of_medians_do_not_depend_on_the_spread(spark, monkeypatch):
+    even = [float(i) for i in range(2001)]
+    spread = [2.0 ** (i - 1000) for i in range(2001)]  # nearly all values in the lowest part of the range
+    passes = []
+
+    def counted(*args):
+        passes[-1] += 1
+        return refine(*args)
+
+    refine = medians._refine
+    monkeypatch.setattr(medians, "_refine", counted)
+    for values in (even, spread):
+        passes.append(0)
+        df = spark.createDataFrame([("s", v) for v in values], "g string, x double")
+        assert group_medians(df, ["g"], ["x"], buckets=64, exact_rows=100).first()["median_x"] == values[1000]
+    assert passes == [1, 1]
+
+
 def test_ratio_to_state_median(spark):
     df = spark.createDataFrame(
         [("X", 1.0), ("X", 3.0), ("X", None), ("Y", 0.0), ("Y", 0.0), ("Y", 5.0), (None, 4.0)], "state string, v double"
