@@ -1,7 +1,8 @@
 """Command line: ``python -m sitelens JOB ROOT [--out PATH] [--show N]``.
 
 Runs one job on the tables under ROOT in a local session, then writes the
-result as Parquet to PATH or prints its first N rows.
+result as Parquet to PATH or prints its first N rows.  The job's intermediate
+tables are deleted at the end.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ import argparse
 import sys
 
 from sitelens.jobs import JOBS
-from sitelens.session import local_session
+from sitelens.session import local_session, release_intermediates
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -22,11 +23,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--cores", type=int, default=8)
     args = parser.parse_args(argv)
     spark = local_session(cores=args.cores)
-    df = JOBS[args.job](spark, args.root)
-    if args.out:
-        df.write.mode("errorifexists").parquet(args.out)
-    else:
-        df.show(args.show, truncate=False)
+    with release_intermediates(spark):
+        df = JOBS[args.job](spark, args.root)
+        if args.out:
+            df.write.mode("errorifexists").parquet(args.out)
+        else:
+            df.show(args.show, truncate=False)
     return 0
 
 

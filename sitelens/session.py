@@ -9,9 +9,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
+OWNED: ContextVar[list[str] | None] = ContextVar("folders that the innermost release_intermediates block deletes", default=None)
+
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sitelens") -> SparkSession:
     """A single-machine session with adaptive execution and the UI switched off."""
@@ -60,7 +65,29 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint folder for job output."""
     root = checkpoint_dir(spark).rstrip("/")
-    return f"{root}/{name}-{uuid.uuid4().hex}"
+    folder = f"{root}/{name}-{uuid.uuid4().hex}"
+    if (owned := OWNED.get()) is not None:
+        owned.append(folder)
+    return folder
+
+
+@contextmanager
+def release_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Delete what the jobs called in this block have written under the checkpoint folder, once the block ends or fails.
+
+    Jobs return lazy DataFrames that read these tables, so write or collect a
+    result within the block.  Tables made before the block, by an outer block or by other
+    runs stay, as does everything written to a path that the caller chose.
+    """
+    folders: list[str] = []
+    token = OWNED.set(folders)
+    try:
+        yield
+    finally:
+        OWNED.reset(token)
+        for folder in folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -89,7 +116,7 @@ def run_concurrently(builders, max_workers: int = 4) -> list:
     from concurrent.futures import ThreadPoolExecutor
 
     with ThreadPoolExecutor(max_workers=max_workers) as pool:
-        futures = [pool.submit(b) for b in builders]
+        futures = [pool.submit(copy_context().run, b) for b in builders]  # their tables belong to the caller's block
         return [f.result() for f in futures]
 
 
