@@ -58,19 +58,21 @@ class Words:
     """Ids of texts, through a memory of the ids of words.
 
     For tokenizers that drop white space and treat the words between it apart.
+    A word takes about 250 bytes of memory; beyond ``most`` words, only those of the texts at hand are kept.
     """
 
-    def __init__(self, content: str, most: int = 300_000) -> None:
+    def __init__(self, content: str, most: int = 1_000_000) -> None:
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
         self.most = most
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > self.most:
-            self.known.clear()
         words = [WORD.findall(x) for x in texts]
-        new = list(set().union(*words).difference(self.known))
+        distinct = set().union(*words)
+        if len(self.known) > self.most:
+            self.known = {w: self.known[w] for w in distinct & self.known.keys()}
+        new = list(distinct.difference(self.known))
         for at in range(0, len(new), 5000):
             part = new[at : at + 5000]
             found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
