@@ -23,6 +23,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import compress, repeat
 
 import numpy as np
 import pandas as pd
@@ -54,35 +55,68 @@ def byte_places(texts: list[bytes], before: bytes = b" ", after: bytes = b" ") -
     return data, places, back[places]
 
 
-def text_grams(texts: Iterable[str | None], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For some texts at a time, all sequences of ``order + 1`` bytes in turn and the number of them in each text.
-
-    Ends stand before a text's first blank, so every context is whole.
-    """
-    before = bytes([END]) * (order - 1) + b" "
-    held: list[bytes] = []
+def word_lists(texts: Iterable[str | None], at_once: int = GRAMS_AT_ONCE) -> Iterator[list[list[bytes]]]:
+    """The words of all texts, for about ``at_once`` characters of text at a time."""
+    held: list[list[bytes]] = []
     size = 0
-
-    def cut() -> tuple[np.ndarray, np.ndarray]:
-        data, places, _ = byte_places(held, before, bytes([END]))
-        return grams(data, places, order), np.fromiter(map(len, held), np.int64, len(held)) + 1
-
     for text in texts:
-        held.append(b"".join([w + b" " for w in words_of(text)]))
-        size += len(held[-1])
-        if size > GRAMS_AT_ONCE:
-            yield cut()
+        held.append(words_of(text))
+        size += len(text or "")
+        if size > at_once:
+            yield held
             held, size = [], 0
     if held:
-        yield cut()
+        yield held
+
+
+def text_grams(texts: list[list[bytes]], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """All sequences of ``order + 1`` bytes of texts given by their words, and the number of them in each text.
+
+    Ends stand before a text's first blank, so every context is whole.
+    """
+    joined = [b" ".join([*words, b""]) for words in texts]
+    data, places, _ = byte_places(joined, bytes([END]) * (order - 1) + b" ", bytes([END]))
+    return grams(data, places, order), np.fromiter(map(len, joined), np.int64, len(joined)) + 1
 
 
 def grams(data: np.ndarray, places: np.ndarray, order: int) -> np.ndarray:
-    """The byte at each place with ``order`` bytes before it, as one number."""
-    out = np.zeros(len(places), np.int64)
-    for k in range(order, -1, -1):
-        out = (out << 8) | data[places - k]
-    return out
+    """The byte at each place with ``order`` bytes before it, at most 6, as one number."""
+    padded = np.concatenate([np.zeros(7, np.uint8), data])
+    eights = np.ndarray(len(data), ">i8", padded, strides=(1,))  # the eight bytes up to each place
+    return eights[places].astype(np.int64) & ((1 << 8 * (order + 1)) - 1)
+
+
+class PriceTable:
+    """Bits of sequences in hash tables; sequences that meet in one slot go on to the next, smaller table."""
+
+    def __init__(self, gram: np.ndarray, bits: np.ndarray) -> None:
+        self.tables: list[tuple[np.ndarray, np.ndarray]] = []
+        while len(gram):
+            keys = np.full(1 << (2 * len(gram)).bit_length(), -1, np.int64)
+            values = np.zeros(len(keys))
+            slot = self.slots(gram, len(self.tables), len(keys))
+            keys[slot] = gram
+            held = keys[slot] == gram
+            values[slot[held]] = bits[held]
+            self.tables.append((keys, values))
+            gram, bits = gram[~held], bits[~held]
+
+    @staticmethod
+    def slots(gram: np.ndarray, number: int, size: int) -> np.ndarray:
+        """Places in a table of ``size`` slots, a power of two: the highest bits of a product."""
+        factor = np.uint64((0x9E3779B97F4A7C15 * (2 * number + 1)) % (1 << 64))
+        return ((gram.view(np.uint64) * factor) >> np.uint64(65 - size.bit_length())).view(np.int64)
+
+    def bits(self, gram: np.ndarray) -> np.ndarray:
+        """The bits of each sequence; NaN for those that aren't in the table."""
+        out = np.full(len(gram), np.nan)
+        left = np.arange(len(gram))
+        for number, (keys, values) in enumerate(self.tables):
+            slot = self.slots(gram, number, len(keys))
+            found = keys[slot] == gram
+            out[left[found]] = values[slot[found]]
+            left, gram = left[~found], gram[~found]
+        return out
 
 
 class Trie:
@@ -149,8 +183,8 @@ def count_grams(docs: DataFrame, trained: Column, order: int) -> DataFrame:
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for learned in (True, False):
-                for codes, _ in text_grams(batch["text"][batch["trained"] == learned], order):
-                    gram, n = np.unique(codes, return_counts=True)
+                for texts in word_lists(batch["text"][batch["trained"] == learned]):
+                    gram, n = np.unique(text_grams(texts, order)[0], return_counts=True)
                     yield pd.DataFrame({"gram": gram, "n": n * learned})
 
     rows = docs.select("text", trained.alias("trained")).mapInPandas(counted, "gram long, n long")
@@ -193,8 +227,8 @@ def frequent(costs: DataFrame, most: int) -> DataFrame:
     return costs.where(F.col("n") >= least if least else F.lit(False))
 
 
-def price_table(top: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sequences in order and their bits; packed by the tasks, since rows would take the driver many times the memory."""
+def price_table(top: DataFrame) -> PriceTable:
+    """The table of some priced sequences; packed by the tasks, since rows would take the driver many times the memory."""
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -202,9 +236,8 @@ def price_table(top: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                                 "bits": [batch["bits"].to_numpy(float).tobytes()]})
 
     rows = top.select("gram", "bits").mapInPandas(packed, "gram binary, bits binary").collect()
-    gram = np.frombuffer(b"".join(x["gram"] for x in rows), np.int64)
-    order = np.argsort(gram)
-    return gram[order], np.frombuffer(b"".join(x["bits"] for x in rows), float)[order]
+    return PriceTable(np.frombuffer(b"".join(x["gram"] for x in rows), np.int64),
+                      np.frombuffer(b"".join(x["bits"] for x in rows), float))
 
 
 def score(docs: DataFrame, trained: Column, order: int = 6, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -232,31 +265,26 @@ def score(docs: DataFrame, trained: Column, order: int = 6, keep: tuple[str, ...
     table = spark.sparkContext.broadcast(
         dict(zip(often["word"].map(bytes), often["base"])))  # at most FREQUENT words
 
-    def text_bits(texts: pd.Series) -> Iterator[tuple[float, np.ndarray]]:
+    def text_bits(texts: list[list[bytes]]) -> Iterator[tuple[float, np.ndarray]]:
         """For each text, the sum over frequent sequences, and the others."""
-        gram, bits = prices.value
-        for codes, sizes in text_grams(texts, order):
-            at = np.minimum(np.searchsorted(gram, codes), max(0, len(gram) - 1))
-            found = gram[at] == codes if len(gram) else np.zeros(len(codes), bool)
-            which = np.repeat(np.arange(len(sizes)), sizes)
-            sums = np.bincount(which[found], bits[at[found]], len(sizes))
-            rare = np.split(codes[~found], np.cumsum(np.bincount(which[~found], minlength=len(sizes)))[:-1])
-            yield from zip(sums.tolist(), rare)
+        codes, sizes = text_grams(texts, order)
+        bits = prices.value.bits(codes)
+        rare = np.isnan(bits)
+        which = np.repeat(np.arange(len(sizes)), sizes)
+        sums = np.bincount(which, np.where(rare, 0, bits), len(sizes))
+        left = np.split(codes[rare], np.cumsum(np.bincount(which[rare], minlength=len(sizes)))[:-1])
+        return zip(sums.tolist(), left)
 
     def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         price = table.value.get
         for batch in batches:
             rows = []
-            for text, (bits, grams_left) in zip(batch["text"], text_bits(batch["text"])):
-                words = words_of(text)
-                known, total_base, rare = 0, 0.0, []
-                for word, n in Counter(words).items():
-                    if found := price(word):
-                        known += n
-                        total_base += n * found
-                    else:
-                        rare.append({"word": word, "times": n})
-                rows.append((len(words), known, total_base, bits, rare, grams_left))
+            for texts in word_lists(batch["text"], GRAMS_AT_ONCE // 4):
+                for words, (bits, grams_left) in zip(texts, text_bits(texts)):
+                    found = np.fromiter(map(price, words, repeat(0.0)), float, len(words))  # no word's base is 0
+                    rare = Counter(compress(words, (found == 0).tolist()))
+                    rows.append((len(words), np.count_nonzero(found), found.sum(), bits,
+                                 [{"word": word, "times": n} for word, n in rare.items()], grams_left))
             out = pd.DataFrame(rows, columns=["words", "known", "base", "bits", "rare", "grams"])
             yield pd.concat([batch.drop(columns="text").reset_index(drop=True), out], axis=1)
 

@@ -104,6 +104,25 @@ def test_trie_probabilities_sum_to_one():
         assert total == pytest.approx(1, abs=0.01)  # one symbol is left for what no byte stands for
 
 
+def test_price_table_finds_every_sequence():
+    rng = np.random.default_rng(5)
+    gram = np.unique(rng.integers(0, 1 << 56, 50_000))
+    bits = -rng.random(len(gram))
+    table = ppm.PriceTable(gram[::2], bits[::2])
+    assert len(table.tables) > 1  # some sequences met in one slot
+    found = table.bits(gram)
+    assert (found[::2] == bits[::2]).all() and np.isnan(found[1::2]).all()
+    assert np.isnan(ppm.PriceTable(gram[:0], bits[:0]).bits(gram[:3])).all()
+
+
+def test_grams_are_the_bytes_up_to_each_place():
+    texts = [ppm.words_of(x) for x in ("Ab c", None, "é")]
+    codes, sizes = ppm.text_grams(texts, 6)
+    whole = [bytes([ppm.END]) * 5 + b" " + x + bytes([ppm.END]) for x in (b"ab c ", b"", "é ".encode())]
+    assert sizes.tolist() == [len(x) - 6 for x in whole]
+    assert codes.tolist() == [int.from_bytes(x[i - 6 : i + 1]) for x in whole for i in range(6, len(x))]
+
+
 def test_language_model_learns_the_order_of_words(spark):
     # made-up texts: the held-out ones have the same words, in the learned order and shuffled
     line = "the old river runs down to the sea and the ships sail out"
