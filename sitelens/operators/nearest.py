@@ -16,8 +16,8 @@ first runs once per cube, for one entity in it, the cube's anchor:
    small cube on top gives a bound ``_ub`` for every entity in it.
 3. Pairs.  Every entity meets the sites in the 27 cubes around its own at the
    finest level whose edge covers ``_ub``, and the minimum rounded distance is
-   taken.  All levels share one equi-join keyed by (category, level, cube),
-   cut into blocks of equal work; each entity appears at exactly one level.
+   taken (``around``).  All levels are matched at once by (category, level, cube),
+   in blocks of equal work; each entity appears at exactly one level.
 
 The coarse levels, where very many entities share a cube, only see anchors:
 their number depends on the area that entities cover, not on how many there are.
@@ -30,18 +30,22 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sitelens.functions.geo import (
     EARTH_RADIUS_KM,
+    is_place,
     neighbour_cells,
     pack_cell,
     rounded_km,
     sphere_xyz,
 )
+from sitelens.operators.around import nearest_within_block, place_leaves, site_leaves, sphere_points
 from sitelens.operators.grid import CELL, ROUNDING_PAD_KM
-from sitelens.operators.pair_work import pairwise_join
+from sitelens.operators.pair_work import pairwise_apply
 from sitelens.session import compute_partitions, materialize
 
 CATEGORY = "category"
@@ -60,7 +64,7 @@ def tag_sites(sites: DataFrame, categories: Mapping[str, Column | None], lat: st
         F.col(lat).alias("latitude"),
         F.col(lon).alias("longitude"),
         F.explode(F.filter(tags, lambda t: t.isNotNull())).alias(CATEGORY),
-    ).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    ).where(is_place(F.col("latitude"), F.col("longitude")))
 
 
 def level_edges(start_km: float, growth: float) -> list[float]:
@@ -83,7 +87,7 @@ def _with_xyz(df: DataFrame) -> DataFrame:
 
 
 def _cells_by_level(df: DataFrame, edges: Sequence[float], neighbours: bool) -> DataFrame:
-    """One row per input row and level (and neighbour, if asked) with ``_level`` and ``_cell``."""
+    """One row per input row and level with ``_level`` and ``_cell``; with ``neighbours`` one per occupied cube, level and neighbour."""
     lv = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(e)).alias("e")) for i, e in enumerate(edges)]))
     out = df.withColumn("_lv", lv).withColumns({
         LEVEL: F.col("_lv.i"),
@@ -91,7 +95,8 @@ def _cells_by_level(df: DataFrame, edges: Sequence[float], neighbours: bool) ->
         "_iy": F.floor(F.col("_y") / F.col("_lv.e")).cast("long"),
         "_iz": F.floor(F.col("_z") / F.col("_lv.e")).cast("long"),
     })
-    if neighbours:
+    if neighbours:  # sites of one cube mark the same ones
+        out = out.select(CATEGORY, LEVEL, "_ix", "_iy", "_iz").distinct()
         out = out.withColumn("_cell", F.explode(neighbour_cells(F.col("_ix"), F.col("_iy"), F.col("_iz"))))
     else:
         out = out.withColumn("_cell", pack_cell(F.col("_ix"), F.col("_iy"), F.col("_iz")))
@@ -126,7 +131,7 @@ def nearest_by_category(
     tagged = tag_sites(sites, categories, site_lat, site_lon)
     # A category without located sites never reaches a level below and drops out.
     pending = (
-        entities.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+        entities.where(is_place(F.col(lat), F.col(lon)))
         .select(*keys, F.col(lat).alias("latitude"), F.col(lon).alias("longitude"))
         .withColumn(CATEGORY, F.explode(F.array(*[F.lit(c) for c in categories])))
     )
@@ -150,7 +155,7 @@ def nearest_by_category(
         F.min(LEVEL).alias(LEVEL)
     )
     bounds = _bound_by_representatives(anchors.join(levels, [CUBE, CATEGORY]), tagged, edges, cube_span_km(small))
-    staged = materialize(pending.join(bounds, [CUBE, CATEGORY]).drop(CUBE), "nearest-bounds")
+    staged = materialize(pending.join(bounds, [CUBE, CATEGORY]), "nearest-bounds")
     return _pairs_by_level(staged, tagged, keys, edges, blocks)
 
 
@@ -197,11 +202,11 @@ def _pairs_by_level(
     edges: Sequence[float],
     blocks: int | None,
 ) -> DataFrame:
-    """One equi-join for all levels: an entity at level L meets the sites in the
+    """One match for all levels: an entity at level L meets the sites in the
     27 cubes around its own at level L, whose edge covers its bound ``_ub``."""
     edge_of = F.element_at(_cube_edges(edges), F.col(LEVEL) + 1)
     lhs = _indices(_with_xyz(staged), edge_of).select(
-        *keys, CATEGORY, LEVEL, "_ub", "latitude", "longitude",
+        *keys, CATEGORY, LEVEL, CUBE, "latitude", "longitude",
         pack_cell(F.col("_ix"), F.col("_iy"), F.col("_iz")).alias(CELL),
     )
     # Sites take part only at the (category, level) pairs some entity uses.
@@ -209,14 +214,17 @@ def _pairs_by_level(
     site_levels = F.explode(F.array(*[F.lit(lv) for lv in range(len(edges))]))
     at_level = tagged.withColumn(LEVEL, site_levels).join(used, [CATEGORY, LEVEL], "left_semi")
     rhs = _indices(_with_xyz(at_level), edge_of).select(
-        CATEGORY, LEVEL, F.col("latitude").alias("_slat"), F.col("longitude").alias("_slon"),
+        CATEGORY, LEVEL, "latitude", "longitude",
         F.explode(neighbour_cells(F.col("_ix"), F.col("_iy"), F.col("_iz"))).alias(CELL),
     )
-    d = rounded_km(F.col("latitude"), F.col("longitude"), F.col("_slat"), F.col("_slon"))
-    return (
-        pairwise_join(lhs, rhs, [CATEGORY, LEVEL, CELL], blocks)
-        .withColumn("_d", d)
-        .where(F.col("_d") <= F.col("_ub"))
-        .groupBy(*keys, CATEGORY)
-        .agg(F.min("_d").alias(NEAREST))
-    )
+    names = [*keys, CATEGORY]
+
+    def nearest(entities: pd.DataFrame, around: pd.DataFrame) -> pd.DataFrame:
+        points, spots = (sphere_points(df["latitude"].to_numpy(), df["longitude"].to_numpy()) for df in (entities, around))
+        places = place_leaves(points)
+        found = entities[names].iloc[places.order]
+        return found.assign(**{NEAREST: nearest_within_block(places, site_leaves(spots, places))})
+
+    schema = T.StructType([*(lhs.schema[n] for n in names), T.StructField(NEAREST, T.DoubleType())])
+    found = pairwise_apply(lhs, rhs, [CATEGORY, LEVEL, CELL], nearest, schema, together=[CUBE], blocks=blocks)
+    return found.groupBy(*names).agg(F.min(NEAREST).alias(NEAREST))

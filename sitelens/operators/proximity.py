@@ -1,12 +1,9 @@
 """Proximity features: counts, means and nearest distances around each entity.
 
 A feature list is data.  ``proximity_features`` evaluates every site-side
-condition once per site.  Entities in one small cube share their sites, so the
-distance join at the largest radius runs once per cube, from one place in it.
-The spread of a cube's entities says which sites are within a radius of all of
-them or of none: those are counted and summed once for the cube.  Only sites
-near the edge of some radius, or that may be the nearest, are paired with each
-entity.  A cube whose entities share one place needs no such pairs.  Nearest
+condition once per site.  Entities meet the sites of the cubes around their own, whose
+edge is the largest radius.  The sites in range are summed block by block (``around``),
+so no row is made per pair, and neighbours share most of the work.  Nearest
 distances beyond the largest radius come from the widening search (``nearest``).
 
 Result rules, matching the feature definitions:
@@ -21,22 +18,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sitelens.functions.geo import EARTH_RADIUS_KM, MIN_CELL_KM, cell_index, pack_cell, rounded_km, sphere_xyz
+from sitelens.functions.geo import MIN_CELL_KM, cell_index, check_edge, is_place, neighbour_cells, pack_cell, sphere_xyz
 from sitelens.functions.numeric import round_half_up, safe_divide
-from sitelens.operators.grid import ROUNDING_PAD_KM, distance_pairs
-from sitelens.operators.nearest import CATEGORY, NEAREST, cube_span_km, nearest_by_category
-from sitelens.operators.pair_work import pairwise_join
-from sitelens.operators.skew import skew_safe_join
+from sitelens.operators.around import nearest_within_block, place_leaves, site_leaves, sphere_points, sums_within
+from sitelens.operators.grid import CELL, ROUNDING_PAD_KM
+from sitelens.operators.nearest import CATEGORY, NEAREST, nearest_by_category
+from sitelens.operators.pair_work import pairwise_apply
 from sitelens.session import materialize
 
-CUBES_PER_RADIUS = 4  # small cubes along the smallest radius
-CUBE, SPREAD = "_cube", "_spread"
+CUBES_PER_RADIUS = 16  # entities in one small cube are dealt to the same task
+CUBE = "_cube"
 
 
 @dataclass(frozen=True)
@@ -71,23 +69,8 @@ def _true(cond: Column | None) -> Column:
     return F.lit(True) if cond is None else F.coalesce(cond, F.lit(False))
 
 
-def _shares(features: Sequence, distance: Column, within: Callable[[float], Column]) -> list[Column]:
-    """What one pair adds to each feature: a count, a sum for means, a distance for nearest sites."""
-    out = []
-    for i, f in enumerate(features):
-        w = F.col(f"_w{i}")
-        if isinstance(f, Nearest):
-            out.append(F.when(w, distance).alias(f"_a{i}"))
-            continue
-        value = F.when(w & within(float(f.radius)), F.col(f"_v{i}") if isinstance(f, Mean) else F.lit(1))
-        out.append(value.isNotNull().cast("long").alias(f"_a{i}"))
-        if isinstance(f, Mean):
-            out.append(value.alias(f"_s{i}"))
-    return out
-
-
 def _merged(features: Sequence) -> list[Column]:
-    """Aggregates that add up what ``_shares`` gives."""
+    """Aggregates that add up what ``_around`` gives."""
     out = []
     for i, f in enumerate(features):
         out.append((F.min if isinstance(f, Nearest) else F.sum)(f"_a{i}").alias(f"_a{i}"))
@@ -96,48 +79,65 @@ def _merged(features: Sequence) -> list[Column]:
     return out
 
 
-def _cubes(located: DataFrame) -> DataFrame:
-    """Each cube with one of its places, and a bound of the distance to its others (0 if there are none)."""
-    x, y, z = (F.max(c) - F.min(c) for c in sphere_xyz(F.col("_elat"), F.col("_elon")))
-    chord = F.least(F.sqrt(x * x + y * y + z * z) / (2 * EARTH_RADIUS_KM), F.lit(1.0))
-    one_place = (F.min("_elat") == F.max("_elat")) & (F.min("_elon") == F.max("_elon"))
-    spread = F.when(one_place, 0.0).otherwise(F.asin(chord) * (2 * EARTH_RADIUS_KM) + ROUNDING_PAD_KM)
-    place = F.min(F.struct("_elat", "_elon")).alias("_at")
-    return located.groupBy(CUBE).agg(place, spread.alias(SPREAD)).select(CUBE, "_at.*", SPREAD)
-
-
-def _in_range(ent: DataFrame, key: str, sites: DataFrame, features: Sequence, radii: Sequence[float]) -> DataFrame:
-    """Per key, the merged shares of all sites in range; a nearest distance is NULL if it may be beyond all radii."""
-    edge = max(min(radii) / CUBES_PER_RADIUS, MIN_CELL_KM)
-    cube = pack_cell(*(cell_index(c, edge) for c in sphere_xyz(F.col("_elat"), F.col("_elon"))))
-    located = ent.where(F.col("_elat").isNotNull() & F.col("_elon").isNotNull()).withColumn(CUBE, cube)
-    places = {"left_lat": "_elat", "left_lon": "_elon", "right_lat": "_slat", "right_lon": "_slon"}
-    reach = max(radii) + cube_span_km(edge)
-    near, far = F.col("distance_km") - F.col(SPREAD), F.col("distance_km") + F.col(SPREAD)
-
-    # Sites within a radius of every entity of the cube.
-    pairs = distance_pairs(_cubes(located), sites, reach, **places)
-    shared = pairs.select(CUBE, "_elat", "_elon", SPREAD, *_shares(features, F.col("distance_km"), lambda r: far <= r))
-    by_cube = materialize(shared.groupBy(CUBE, "_elat", "_elon", SPREAD).agg(*_merged(features)), "proximity-cubes")
-
-    # Sites within a radius of some of them only, and those that can be the nearest of one.
-    nearest = [i for i, f in enumerate(features) if isinstance(f, Nearest)]
-    wide = by_cube.where(F.col(SPREAD) > 0).select(
-        CUBE, "_elat", "_elon", SPREAD, *[F.col(f"_a{i}").alias(f"_m{i}") for i in nearest])
-    kept = [(near <= r) & (far > r) for r in sorted(set(radii))]
-    kept += [F.col(f"_w{i}") & (near <= F.col(f"_m{i}") + F.col(SPREAD)) for i in nearest]
-    own_sites = sites.withColumns({"_tlat": F.col("_slat"), "_tlon": F.col("_slon")})
-    open_pairs = distance_pairs(wide, own_sites, reach, **places).where(reduce(or_, kept)).select(
-        CUBE, far.alias("_far"), *[c for c in own_sites.columns if c not in ("_slat", "_slon")])
-    d = F.col("_d")
-    exact = pairwise_join(located, open_pairs, [CUBE]).withColumn(
-        "_d", rounded_km(F.col("_elat"), F.col("_elon"), F.col("_tlat"), F.col("_tlon")))
-    exact = exact.where(d <= max(radii)).select(key, *_shares(features, d, lambda r: (F.col("_far") > r) & (d <= r)))
-
-    known = by_cube.withColumns({f"_a{i}": F.when(F.col(SPREAD) == 0, F.col(f"_a{i}")) for i in nearest})
-    known = known.drop("_elat", "_elon", SPREAD)
-    of_cube = skew_safe_join(located.select(key, CUBE), known, [CUBE], salt_by=[key]).drop(CUBE)
-    return of_cube.unionByName(exact).groupBy(key).agg(*_merged(features))
+def _around(features: Sequence, radius: float, key: str) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """What some sites add to each feature of some entities: a count, a sum for means, a distance for nearest sites."""
+    kinds = [(type(f), float(getattr(f, "radius", radius))) for f in features]  # tasks can't take the features' columns
+
+    def shares(entities: pd.DataFrame, sites: pd.DataFrame) -> pd.DataFrame:
+        places = place_leaves(sphere_points(entities["_elat"].to_numpy(), entities["_elon"].to_numpy()))
+        points = sphere_points(sites["_slat"].to_numpy(), sites["_slon"].to_numpy())
+        spots = site_leaves(points, places)
+        found = {key: entities[key].to_numpy()[places.order]}
+        by_radius: dict[float, dict[str, np.ndarray]] = {}
+        for i, (kind, km) in enumerate(kinds):
+            counts = sites[f"_w{i}"].to_numpy(dtype=bool)
+            if kind is Nearest:
+                near = nearest_within_block(places, site_leaves(points[counts], places)) if counts.any() else np.inf
+                found[f"_a{i}"] = np.where(near <= km, near, np.nan)
+                continue
+            columns = by_radius.setdefault(km, {})
+            columns[f"_a{i}"] = counts[spots.order]
+            if kind is Mean:
+                value = np.where(counts, sites[f"_v{i}"].to_numpy(), 0.0)[spots.order]
+                columns[f"_s{i}"] = np.where(np.isfinite(value), value, 0.0)
+                columns[f"_x{i}"] = ~np.isfinite(value)
+        for km, columns in by_radius.items():
+            sums = sums_within(places, spots, km, np.column_stack(list(columns.values())).astype(float))
+            found |= dict(zip(columns, sums.T))
+        for i, (kind, _) in enumerate(kinds):
+            if kind is Mean:  # a value that is no number leaves no mean
+                found[f"_s{i}"] = np.where(found.pop(f"_x{i}") > 0, np.inf, found[f"_s{i}"])
+            if kind is not Nearest:
+                found[f"_a{i}"] = np.rint(found[f"_a{i}"]).astype("int64")
+        return pd.DataFrame(found)
+
+    return shares
+
+
+def _in_range(ent: DataFrame, key: str, sites: DataFrame, features: Sequence, radius: float) -> DataFrame:
+    """Per key, the merged shares of all sites in range; a nearest distance is NULL if it is beyond ``radius``."""
+    edge = radius + ROUNDING_PAD_KM
+    check_edge(edge)
+
+    def cells(lat: str, lon: str, km: float) -> list[Column]:
+        return [cell_index(c, km) for c in sphere_xyz(F.col(lat), F.col(lon))]
+
+    located = ent.where(is_place(F.col("_elat"), F.col("_elon")))
+    located = located.withColumns({
+        CELL: pack_cell(*cells("_elat", "_elon", edge)),
+        CUBE: pack_cell(*cells("_elat", "_elon", max(edge / CUBES_PER_RADIUS, MIN_CELL_KM))),
+    })
+    spots = sites.where(is_place(F.col("_slat"), F.col("_slon")))
+    spots = spots.withColumn(CELL, F.explode(neighbour_cells(*cells("_slat", "_slon", edge))))
+    schema = T.StructType([ent.schema[key]])
+    for i, f in enumerate(features):
+        schema.add(f"_a{i}", T.DoubleType() if isinstance(f, Nearest) else T.LongType())
+        if isinstance(f, Mean):
+            schema.add(f"_s{i}", T.DoubleType())
+    shares = _around(features, radius, key)
+    names = schema.names
+    found = pairwise_apply(located, spots, [CELL], lambda e, s: shares(e, s)[names], schema, together=[CUBE])
+    return found.groupBy(key).agg(*_merged(features))
 
 
 def proximity_features(
@@ -169,11 +169,12 @@ def proximity_features(
     for i, f in enumerate(features):
         site_cols[f"_w{i}"] = _true(f.where)
         if isinstance(f, Mean):
+            site_cols[f"_w{i}"] = _true(f.where) & f.value.isNotNull()
             site_cols[f"_v{i}"] = f.value.cast("double")
     narrow_sites = sites.select(*[c.alias(n) for n, c in site_cols.items()])
 
     ent = entities.select(F.col(key), F.col(lat).alias("_elat"), F.col(lon).alias("_elon"))
-    in_range = _in_range(ent, key, narrow_sites, features, [float(f.radius) for f in radial] or [max_radius])
+    in_range = _in_range(ent, key, narrow_sites, features, float(max_radius))
     if nearest:
         # Read twice (features and the nearest search), so computed once.
         in_range = materialize(in_range, "proximity-in-range")

@@ -7,14 +7,15 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sitelens.operators import medians, proximity
+from sitelens.operators import around, medians
 from sitelens.operators.grid import distance_pairs
 from sitelens.operators.latest import latest_per_key
 from sitelens.operators.lookups import unique_keys_only
 from sitelens.operators.medians import approx_group_medians, group_medians, ratio_to_group_median
 from sitelens.operators.nearest import nearest_by_category
-from sitelens.operators.pair_work import pairwise_join
+from sitelens.operators.pair_work import pairwise_apply, pairwise_join
 from sitelens.operators.proximity import Count, Mean, Nearest, proximity_features
 from sitelens.operators.skew import join_dimension, skew_safe_join
 from sitelens.session import compute_partitions
@@ -142,6 +143,22 @@ def test_nearest_of_a_crowd_with_far_sites(spark):
         assert got[i] == pytest.approx(min(haversine_round((la, lo), p[:2]) for p in sites), abs=0.011)
 
 
+def test_dense_keys_are_evaluated_in_even_blocks_without_pairs(spark):
+    # two thirds of all pairs belong to one key; no call gets more than its share of them
+    left = spark.createDataFrame([(i % 3 and 7, i) for i in range(3000)] + [(8, 1), (None, 2)], "k long, v long")
+    right = spark.createDataFrame([(i % 3 and 7, i) for i in range(300)] + [(9, 1), (None, 2)], "k long, w long")
+
+    def pairs(a, b):
+        return a[["v"]].assign(partners=len(b), size=len(a) * len(b))
+
+    found = pairwise_apply(left, right, ["k"], pairs, T.StructType.fromDDL("v long, partners long, size long"), ["v"], 40).collect()
+    partners = Counter()
+    for r in found:
+        partners[r.v] += r.partners
+    assert partners == {i: 200 if i % 3 else 100 for i in range(3000)}
+    assert max(r["size"] for r in found) < 3 * (2000 * 200 + 1000 * 100) / 40
+
+
 def test_proximity_feature_rules(spark):
     # Building 1 at the origin; building 2 without coordinates; sites at 2.00, 2.01 and 111 km.
     ents = spark.createDataFrame([(1, 0.0, 0.0), (2, None, None)], "id long, latitude double, longitude double")
@@ -172,14 +189,6 @@ def test_city_features_equal_all_pairs_with_few_distances(spark, monkeypatch):
                                 "latitude double, longitude double, kind int, v double")
     feats = [Nearest("near"), Nearest("near_0", F.col("kind") == 0), Count("n_1", 1), Count("n_30", 30),
              Count("n0_5", 5, F.col("kind") == 0), Mean("v_5", 5, F.col("v"), F.col("kind") > 0), Mean("v_30", 30, F.col("v"))]
-    distances = []
-
-    def counted(left, right, keys):
-        out = pairwise_join(left, right, keys)
-        distances.append(out.count())
-        return out
-
-    monkeypatch.setattr(proximity, "pairwise_join", counted)
     got = {r["id"]: r for r in proximity_features(edf, "id", sdf, feats).collect()}
     a, b = np.radians(ents)[:, None], np.radians(spots)[None]
     h = np.sin((b - a)[..., 0] / 2) ** 2 + np.cos(a[..., 0]) * np.cos(b[..., 0]) * np.sin((b - a)[..., 1] / 2) ** 2
@@ -194,6 +203,19 @@ def test_city_features_equal_all_pairs_with_few_distances(spark, monkeypatch):
         for have, some in ((r.v_5, (d <= 5) & (k > 0)), (r.v_30, d <= 30)):
             some = some & ~np.isnan(v)
             assert have == (pytest.approx(v[some].mean(), abs=0.00501) if some.any() else None)
+    distances, compare = [], around.squared_distances
+
+    def counted(places, sites):
+        distances.append(len(places) * len(sites))
+        return compare(places, sites)
+
+    monkeypatch.setattr(around, "squared_distances", counted)
+    places = around.place_leaves(around.sphere_points(*ents.T))
+    sites = around.site_leaves(around.sphere_points(*spots.T), places)
+    for radius in (1, 5, 30):
+        found = around.sums_within(places, sites, radius, np.ones((len(spots), 1)))
+        assert (found[:, 0] == (km <= radius).sum(axis=1)[places.order]).all()
+    assert (around.nearest_within_block(places, sites) == km.min(axis=1)[places.order]).all()
     assert sum(distances) < (km <= 30).sum() / 3
 
 
