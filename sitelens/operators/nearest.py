@@ -1,106 +1,26 @@
-"""Nearest point of interest with no radius limit, in two passes.
-
-Entities whose nearest site lies within the radius of the feature join are
-resolved there.  The rest are searched here without pairing them with all
-sites.  Entities in one small cube have nearly the same answer, so the search
-first runs once per cube, for one entity in it, the cube's anchor:
-
-1. Occupancy.  For grid levels ``L = 0, 1, ...`` with cube edge
-   ``e_L = start_km * growth**L`` (up to a level whose cube spans the
-   sphere), every site marks the 27 cubes around its own, per category.
-   Each anchor looks up its own cube at every level; the finest level where
-   it is marked is its level.
-2. Bound.  Each occupied cube keeps one representative site; the nearest
-   representative among the 27 cubes around the anchor is a real site, so
-   its distance bounds the anchor's nearest distance.  The diagonal of the
-   small cube on top gives a bound ``_ub`` for every entity in it.
-3. Pairs.  Every entity meets the sites in the 27 cubes around its own at the
-   finest level whose edge covers ``_ub``, and the minimum rounded distance is
-   taken (``around``).  All levels are matched at once by (category, level, cube),
-   in blocks of equal work; each entity appears at exactly one level.
-
-The coarse levels, where very many entities share a cube, only see anchors:
-their number depends on the area that entities cover, not on how many there are.
-The occupancy table has at most 27 rows per site, level and category, and
-far fewer at coarse levels, where sites share cubes.
-"""
+"""Nearest point of interest of each category, with no radius limit and without pairing entities with all sites."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitelens.functions.geo import (
-    EARTH_RADIUS_KM,
-    is_place,
-    neighbour_cells,
-    pack_cell,
-    rounded_km,
-    sphere_xyz,
-)
-from sitelens.operators.around import nearest_within_block, place_leaves, site_leaves, sphere_points
-from sitelens.operators.grid import CELL, ROUNDING_PAD_KM
-from sitelens.operators.pair_work import pairwise_apply
-from sitelens.session import compute_partitions, materialize
+from sitelens.functions.geo import is_place
+from sitelens.operators.around import Leaves, nearest_within_block, place_leaves, site_leaves
+from sitelens.operators.surroundings import GROWTH, START_KM, apply_nearby, points_of
 
 CATEGORY = "category"
 NEAREST = "nearest_km"
-LEVEL = "_level"
-CUBE = "_cube"
-CUBES_PER_EDGE = 16  # small cubes along the edge of the finest level
-
-
-def tag_sites(sites: DataFrame, categories: Mapping[str, Column | None], lat: str, lon: str) -> DataFrame:
-    """One row per located site and category it belongs to: (latitude, longitude, category)."""
-    tags = F.array(
-        *[F.when(F.lit(True) if cond is None else cond, F.lit(name)) for name, cond in categories.items()]
-    )
-    return sites.select(
-        F.col(lat).alias("latitude"),
-        F.col(lon).alias("longitude"),
-        F.explode(F.filter(tags, lambda t: t.isNotNull())).alias(CATEGORY),
-    ).where(is_place(F.col("latitude"), F.col("longitude")))
-
-
-def level_edges(start_km: float, growth: float) -> list[float]:
-    """Cube edges from ``start_km`` growing by ``growth`` until one cube spans the sphere."""
-    edges = [float(start_km)]
-    while edges[-1] < 2 * EARTH_RADIUS_KM:
-        edges.append(edges[-1] * growth)
-    return edges
 
 
-def cube_span_km(edge_km: float) -> float:
-    """Upper bound of the rounded distance between two points in one cube."""
-    chord = math.sqrt(3) * edge_km
-    return 2 * EARTH_RADIUS_KM * math.asin(min(1.0, chord / (2 * EARTH_RADIUS_KM))) + ROUNDING_PAD_KM
-
-
-def _with_xyz(df: DataFrame) -> DataFrame:
-    x, y, z = sphere_xyz(F.col("latitude"), F.col("longitude"))
-    return df.withColumns({"_x": x, "_y": y, "_z": z})
-
-
-def _cells_by_level(df: DataFrame, edges: Sequence[float], neighbours: bool) -> DataFrame:
-    """One row per input row and level with ``_level`` and ``_cell``; with ``neighbours`` one per occupied cube, level and neighbour."""
-    lv = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(e)).alias("e")) for i, e in enumerate(edges)]))
-    out = df.withColumn("_lv", lv).withColumns({
-        LEVEL: F.col("_lv.i"),
-        "_ix": F.floor(F.col("_x") / F.col("_lv.e")).cast("long"),
-        "_iy": F.floor(F.col("_y") / F.col("_lv.e")).cast("long"),
-        "_iz": F.floor(F.col("_z") / F.col("_lv.e")).cast("long"),
-    })
-    if neighbours:  # sites of one cube mark the same ones
-        out = out.select(CATEGORY, LEVEL, "_ix", "_iy", "_iz").distinct()
-        out = out.withColumn("_cell", F.explode(neighbour_cells(F.col("_ix"), F.col("_iy"), F.col("_iz"))))
-    else:
-        out = out.withColumn("_cell", pack_cell(F.col("_ix"), F.col("_iy"), F.col("_iz")))
-    return out.drop("_lv", "_ix", "_iy", "_iz", "_x", "_y", "_z")
+def nearest_where(places: Leaves, points: np.ndarray, chosen: np.ndarray) -> np.ndarray | float:
+    """Per place, in leaf order, the distance to the nearest of the chosen points, if there is one."""
+    return nearest_within_block(places, site_leaves(points[chosen], places)) if chosen.any() else np.nan
 
 
 def nearest_by_category(
@@ -109,9 +29,8 @@ def nearest_by_category(
     sites: DataFrame,
     categories: Mapping[str, Column | None],
     *,
-    start_km: float = 10.0,
-    growth: float = 2.0,
-    resolved: DataFrame | None = None,
+    start_km: float = START_KM,
+    growth: float = GROWTH,
     lat: str = "latitude",
     lon: str = "longitude",
     site_lat: str = "latitude",
@@ -121,110 +40,23 @@ def nearest_by_category(
     """Smallest rounded distance from each entity to a site of each category.
 
     Returns ``(*keys, category, nearest_km)`` for entities with both
-    coordinates and categories with at least one located site.  Rows of
-    ``resolved`` (``*keys, category``) are skipped: their nearest is known.
-    ``blocks``: see ``pairwise_join``.
+    coordinates and categories with at least one located site.  Entities and sites are put
+    in order by cubes with edges from ``start_km``, growing by ``growth``, and entities are cut into ``blocks``.
     """
-    if growth <= 1:
-        raise ValueError("growth must exceed 1")
     keys = list(keys)
-    tagged = tag_sites(sites, categories, site_lat, site_lon)
-    # A category without located sites never reaches a level below and drops out.
-    pending = (
-        entities.where(is_place(F.col(lat), F.col(lon)))
-        .select(*keys, F.col(lat).alias("latitude"), F.col(lon).alias("longitude"))
-        .withColumn(CATEGORY, F.explode(F.array(*[F.lit(c) for c in categories])))
-    )
-    if resolved is not None:
-        pending = pending.join(resolved.select(*keys, CATEGORY), keys + [CATEGORY], "left_anti")
-
-    edges = level_edges(start_km, growth)
-    n = compute_partitions(entities.sparkSession)
-    # Spread sites and anchors before the per-level explodes, which multiply rows.
-    tagged = tagged.repartition(n)
-    small = start_km / CUBES_PER_EDGE
-    pending = _indices(_with_xyz(pending), F.lit(small)).select(
-        *keys, CATEGORY, "latitude", "longitude", pack_cell(F.col("_ix"), F.col("_iy"), F.col("_iz")).alias(CUBE))
-    anchors = pending.groupBy(CATEGORY, CUBE).agg(F.min(F.struct("latitude", "longitude")).alias("_at"))
-    anchors = anchors.select(CUBE, CATEGORY, "_at.latitude", "_at.longitude").repartition(n)
-    # Each site marks the 27 cubes around its own: an anchor whose own cube is
-    # marked has a site in its neighbourhood.  Sites are the static side.
-    reached = _cells_by_level(_with_xyz(tagged), edges, True).select(CATEGORY, LEVEL, "_cell").distinct()
-    probes = _cells_by_level(_with_xyz(anchors), edges, False).select(CUBE, CATEGORY, LEVEL, "_cell")
-    levels = probes.join(reached, [CATEGORY, LEVEL, "_cell"], "left_semi").groupBy(CUBE, CATEGORY).agg(
-        F.min(LEVEL).alias(LEVEL)
-    )
-    bounds = _bound_by_representatives(anchors.join(levels, [CUBE, CATEGORY]), tagged, edges, cube_span_km(small))
-    staged = materialize(pending.join(bounds, [CUBE, CATEGORY]), "nearest-bounds")
-    return _pairs_by_level(staged, tagged, keys, edges, blocks)
-
-
-def _cube_edges(edges: Sequence[float]) -> Column:
-    return F.array(*[F.lit(float(e)) for e in edges])
-
-
-def _indices(df: DataFrame, edge: Column) -> DataFrame:
-    return df.withColumns({
-        "_ix": F.floor(F.col("_x") / edge).cast("long"),
-        "_iy": F.floor(F.col("_y") / edge).cast("long"),
-        "_iz": F.floor(F.col("_z") / edge).cast("long"),
-    })
-
-
-def _bound_by_representatives(anchors: DataFrame, tagged: DataFrame, edges: Sequence[float], span: float) -> DataFrame:
-    """Each small cube's bound ``_ub`` of its entities' nearest distances, and the finest level whose edge covers it.
-
-    Every occupied cube keeps one representative site.  The nearest of the
-    representatives in the 27 cubes around the anchor (at its level) is an
-    actual site; entities of the cube are at most ``span`` further from it.
-    """
-    reps = (
-        _cells_by_level(_with_xyz(tagged), edges, False)
-        .groupBy(CATEGORY, LEVEL, "_cell")
-        .agg(F.min(F.struct("latitude", "longitude")).alias("_rep"))
-    )
-    edge = F.element_at(_cube_edges(edges), F.col(LEVEL) + 1)
-    around = _indices(_with_xyz(anchors), edge).select(
-        CUBE, CATEGORY, LEVEL, "latitude", "longitude",
-        F.explode(neighbour_cells(F.col("_ix"), F.col("_iy"), F.col("_iz"))).alias("_cell"),
-    )
-    d = rounded_km(F.col("latitude"), F.col("longitude"), F.col("_rep.latitude"), F.col("_rep.longitude"))
-    bound = around.join(reps, [CATEGORY, LEVEL, "_cell"]).groupBy(CUBE, CATEGORY).agg((F.min(d) + span).alias("_ub"))
-    # finest level whose cube edge covers the bound plus the rounding pad
-    fine = F.size(F.filter(_cube_edges(edges), lambda e: e < F.col("_ub") + F.lit(ROUNDING_PAD_KM)))
-    return bound.withColumn(LEVEL, F.least(fine, F.lit(len(edges) - 1)))
-
-
-def _pairs_by_level(
-    staged: DataFrame,
-    tagged: DataFrame,
-    keys: Sequence[str],
-    edges: Sequence[float],
-    blocks: int | None,
-) -> DataFrame:
-    """One match for all levels: an entity at level L meets the sites in the
-    27 cubes around its own at level L, whose edge covers its bound ``_ub``."""
-    edge_of = F.element_at(_cube_edges(edges), F.col(LEVEL) + 1)
-    lhs = _indices(_with_xyz(staged), edge_of).select(
-        *keys, CATEGORY, LEVEL, CUBE, "latitude", "longitude",
-        pack_cell(F.col("_ix"), F.col("_iy"), F.col("_iz")).alias(CELL),
-    )
-    # Sites take part only at the (category, level) pairs some entity uses.
-    used = staged.select(CATEGORY, LEVEL).distinct()
-    site_levels = F.explode(F.array(*[F.lit(lv) for lv in range(len(edges))]))
-    at_level = tagged.withColumn(LEVEL, site_levels).join(used, [CATEGORY, LEVEL], "left_semi")
-    rhs = _indices(_with_xyz(at_level), edge_of).select(
-        CATEGORY, LEVEL, "latitude", "longitude",
-        F.explode(neighbour_cells(F.col("_ix"), F.col("_iy"), F.col("_iz"))).alias(CELL),
-    )
-    names = [*keys, CATEGORY]
-
-    def nearest(entities: pd.DataFrame, around: pd.DataFrame) -> pd.DataFrame:
-        points, spots = (sphere_points(df["latitude"].to_numpy(), df["longitude"].to_numpy()) for df in (entities, around))
-        places = place_leaves(points)
-        found = entities[names].iloc[places.order]
-        return found.assign(**{NEAREST: nearest_within_block(places, site_leaves(spots, places))})
-
-    schema = T.StructType([*(lhs.schema[n] for n in names), T.StructField(NEAREST, T.DoubleType())])
-    found = pairwise_apply(lhs, rhs, [CATEGORY, LEVEL, CELL], nearest, schema, together=[CUBE], blocks=blocks)
-    return found.groupBy(*names).agg(F.min(NEAREST).alias(NEAREST))
+    flags = [f"_w{i}" for i in range(len(categories))]
+    chosen = [F.coalesce(F.lit(True) if cond is None else cond, F.lit(False)).alias(n) for n, cond in zip(flags, categories.values())]
+    spots = sites.where(is_place(F.col(site_lat), F.col(site_lon))).select(
+        F.col(site_lat).alias("latitude"), F.col(site_lon).alias("longitude"), *chosen).distinct()
+    located = entities.where(is_place(F.col(lat), F.col(lon))).select(
+        *keys, F.col(lat).alias("latitude"), F.col(lon).alias("longitude"))
+
+    def nearest(some: pd.DataFrame, around: pd.DataFrame) -> pd.DataFrame:
+        places, points = place_leaves(points_of(some)), points_of(around)
+        return some[keys].iloc[places.order].assign(**{n: nearest_where(places, points, around[n].to_numpy(dtype=bool)) for n in flags})
+
+    schema = T.StructType([*(located.schema[k] for k in keys), *(T.StructField(n, T.DoubleType()) for n in flags)])
+    found = apply_nearby(located, spots, nearest, schema, nearest=flags, start_km=start_km, growth=growth, blocks=blocks)
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias(CATEGORY), F.col(n).alias(NEAREST)) for c, n in zip(categories, flags)]))
+    long = found.groupBy(*keys).agg(*[F.min(n).alias(n) for n in flags]).select(*keys, each.alias("_each"))
+    return long.select(*keys, f"_each.{CATEGORY}", f"_each.{NEAREST}").where(F.col(NEAREST).isNotNull())

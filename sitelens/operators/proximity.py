@@ -1,10 +1,9 @@
 """Proximity features: counts, means and nearest distances around each entity.
 
 A feature list is data.  ``proximity_features`` evaluates every site-side
-condition once per site.  Entities meet the sites of the cubes around their own, whose
-edge is the largest radius.  The sites in range are summed block by block (``around``),
-so no row is made per pair, and neighbours share most of the work.  Nearest
-distances beyond the largest radius come from the widening search (``nearest``).
+condition once per site.  Entities meet the sites within the largest radius, and the nearest
+ones however far, in compact blocks (``surroundings``).  There the sites are summed up
+for many entities at once (``around``), so no row is made per pair.
 
 Result rules, matching the feature definitions:
 
@@ -25,16 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitelens.functions.geo import MIN_CELL_KM, cell_index, check_edge, is_place, neighbour_cells, pack_cell, sphere_xyz
+from sitelens.functions.geo import is_place
 from sitelens.functions.numeric import round_half_up, safe_divide
-from sitelens.operators.around import nearest_within_block, place_leaves, site_leaves, sphere_points, sums_within
-from sitelens.operators.grid import CELL, ROUNDING_PAD_KM
-from sitelens.operators.nearest import CATEGORY, NEAREST, nearest_by_category
-from sitelens.operators.pair_work import pairwise_apply
-from sitelens.session import materialize
-
-CUBES_PER_RADIUS = 16  # entities in one small cube are dealt to the same task
-CUBE = "_cube"
+from sitelens.operators.around import place_leaves, site_leaves, sums_within
+from sitelens.operators.nearest import nearest_where
+from sitelens.operators.surroundings import apply_nearby, points_of
 
 
 @dataclass(frozen=True)
@@ -69,33 +63,21 @@ def _true(cond: Column | None) -> Column:
     return F.lit(True) if cond is None else F.coalesce(cond, F.lit(False))
 
 
-def _merged(features: Sequence) -> list[Column]:
-    """Aggregates that add up what ``_around`` gives."""
-    out = []
-    for i, f in enumerate(features):
-        out.append((F.min if isinstance(f, Nearest) else F.sum)(f"_a{i}").alias(f"_a{i}"))
-        if isinstance(f, Mean):
-            out.append(F.sum(f"_s{i}").alias(f"_s{i}"))
-    return out
-
-
-def _around(features: Sequence, radius: float, key: str) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+def _shares(features: Sequence[Count | Mean | Nearest], key: str) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     """What some sites add to each feature of some entities: a count, a sum for means, a distance for nearest sites."""
-    kinds = [(type(f), float(getattr(f, "radius", radius))) for f in features]  # tasks can't take the features' columns
+    kinds = [(type(f), getattr(f, "radius", None)) for f in features]  # tasks can't take the features' columns
 
     def shares(entities: pd.DataFrame, sites: pd.DataFrame) -> pd.DataFrame:
-        places = place_leaves(sphere_points(entities["_elat"].to_numpy(), entities["_elon"].to_numpy()))
-        points = sphere_points(sites["_slat"].to_numpy(), sites["_slon"].to_numpy())
+        places, points = place_leaves(points_of(entities)), points_of(sites)
         spots = site_leaves(points, places)
         found = {key: entities[key].to_numpy()[places.order]}
         by_radius: dict[float, dict[str, np.ndarray]] = {}
         for i, (kind, km) in enumerate(kinds):
             counts = sites[f"_w{i}"].to_numpy(dtype=bool)
             if kind is Nearest:
-                near = nearest_within_block(places, site_leaves(points[counts], places)) if counts.any() else np.inf
-                found[f"_a{i}"] = np.where(near <= km, near, np.nan)
+                found[f"_a{i}"] = nearest_where(places, points, counts)
                 continue
-            columns = by_radius.setdefault(km, {})
+            columns = by_radius.setdefault(float(km), {})
             columns[f"_a{i}"] = counts[spots.order]
             if kind is Mean:
                 value = np.where(counts, sites[f"_v{i}"].to_numpy(), 0.0)[spots.order]
@@ -114,32 +96,6 @@ def _around(features: Sequence, radius: float, key: str) -> Callable[[pd.DataFra
     return shares
 
 
-def _in_range(ent: DataFrame, key: str, sites: DataFrame, features: Sequence, radius: float) -> DataFrame:
-    """Per key, the merged shares of all sites in range; a nearest distance is NULL if it is beyond ``radius``."""
-    edge = radius + ROUNDING_PAD_KM
-    check_edge(edge)
-
-    def cells(lat: str, lon: str, km: float) -> list[Column]:
-        return [cell_index(c, km) for c in sphere_xyz(F.col(lat), F.col(lon))]
-
-    located = ent.where(is_place(F.col("_elat"), F.col("_elon")))
-    located = located.withColumns({
-        CELL: pack_cell(*cells("_elat", "_elon", edge)),
-        CUBE: pack_cell(*cells("_elat", "_elon", max(edge / CUBES_PER_RADIUS, MIN_CELL_KM))),
-    })
-    spots = sites.where(is_place(F.col("_slat"), F.col("_slon")))
-    spots = spots.withColumn(CELL, F.explode(neighbour_cells(*cells("_slat", "_slon", edge))))
-    schema = T.StructType([ent.schema[key]])
-    for i, f in enumerate(features):
-        schema.add(f"_a{i}", T.DoubleType() if isinstance(f, Nearest) else T.LongType())
-        if isinstance(f, Mean):
-            schema.add(f"_s{i}", T.DoubleType())
-    shares = _around(features, radius, key)
-    names = schema.names
-    found = pairwise_apply(located, spots, [CELL], lambda e, s: shares(e, s)[names], schema, together=[CUBE])
-    return found.groupBy(key).agg(*_merged(features))
-
-
 def proximity_features(
     entities: DataFrame,
     key: str,
@@ -150,7 +106,6 @@ def proximity_features(
     lon: str = "longitude",
     site_lat: str = "latitude",
     site_lon: str = "longitude",
-    growth: float = 2.0,
     count_without_sites: int | None = None,
 ) -> DataFrame:
     """One row per row of ``entities``: ``key`` and the features in order.
@@ -160,58 +115,36 @@ def proximity_features(
     counts 0 rather than NULL; with no site at all counts are
     ``count_without_sites``.
     """
-    radial = [f for f in features if not isinstance(f, Nearest)]
-    nearest = [f for f in features if isinstance(f, Nearest)]
-    max_radius = max((f.radius for f in radial), default=10.0)
-
     # Evaluate every site-side condition and value once, before pairing.
-    site_cols = {"_slat": F.col(site_lat), "_slon": F.col(site_lon)}
+    site_cols = {"latitude": F.col(site_lat), "longitude": F.col(site_lon)}
+    schema, merged = T.StructType([entities.schema[key]]), []
     for i, f in enumerate(features):
         site_cols[f"_w{i}"] = _true(f.where)
+        schema.add(f"_a{i}", T.DoubleType() if isinstance(f, Nearest) else T.LongType())
+        merged.append((F.min if isinstance(f, Nearest) else F.sum)(f"_a{i}").alias(f"_a{i}"))
         if isinstance(f, Mean):
             site_cols[f"_w{i}"] = _true(f.where) & f.value.isNotNull()
             site_cols[f"_v{i}"] = f.value.cast("double")
-    narrow_sites = sites.select(*[c.alias(n) for n, c in site_cols.items()])
-
-    ent = entities.select(F.col(key), F.col(lat).alias("_elat"), F.col(lon).alias("_elon"))
-    in_range = _in_range(ent, key, narrow_sites, features, float(max_radius))
-    if nearest:
-        # Read twice (features and the nearest search), so computed once.
-        in_range = materialize(in_range, "proximity-in-range")
+            schema.add(f"_s{i}", T.DoubleType())
+            merged.append(F.sum(f"_s{i}").alias(f"_s{i}"))
+    located = entities.where(is_place(F.col(lat), F.col(lon))).select(key, F.col(lat).alias("latitude"), F.col(lon).alias("longitude"))
+    spots = sites.where(is_place(F.col(site_lat), F.col(site_lon))).select(*[c.alias(n) for n, c in site_cols.items()])
+    found = apply_nearby(located, spots, _shares(features, key), schema,
+                         radius=max((float(f.radius) for f in features if not isinstance(f, Nearest)), default=None),
+                         nearest=[f"_w{i}" for i, f in enumerate(features) if isinstance(f, Nearest)])
 
     # Whether any site exists: an uncorrelated EXISTS, evaluated once as a
     # one-row subquery (no join, no pairs).
-    out = entities.select(key, lat, lon).join(in_range, key, "left").withColumn("_has_sites", sites.exists())
-    has_sites = F.col("_has_sites")
-
-    if nearest:
-        idx = {f.name: i for i, f in enumerate(features)}
-        resolved = in_range.select(
-            key,
-            F.explode(
-                F.filter(
-                    F.array(*[F.when(F.col(f"_a{idx[f.name]}").isNotNull(), F.lit(f.name)) for f in nearest]),
-                    lambda t: t.isNotNull(),
-                )
-            ).alias(CATEGORY),
-        )
-        sites_by_name = {f.name: f.where for f in nearest}
-        far = nearest_by_category(
-            entities.select(key, lat, lon), [key], sites, sites_by_name,
-            start_km=max_radius * growth, growth=growth, resolved=resolved,
-            lat=lat, lon=lon, site_lat=site_lat, site_lon=site_lon,
-        )
-        far_wide = far.groupBy(key).pivot(CATEGORY, [f.name for f in nearest]).agg(F.first(NEAREST))
-        out = out.join(far_wide, key, "left")
-
+    out = entities.select(key).join(found.groupBy(key).agg(*merged), key, "left").withColumn("_has_sites", sites.exists())
     cols = [F.col(key)]
     for i, f in enumerate(features):
         a = F.col(f"_a{i}")
         if isinstance(f, Count):
-            cols.append(F.when(has_sites, F.coalesce(a, F.lit(0))).otherwise(F.lit(count_without_sites)).cast("bigint").alias(f.name))
+            counted = F.when(F.col("_has_sites"), F.coalesce(a, F.lit(0))).otherwise(F.lit(count_without_sites))
+            cols.append(counted.cast("bigint").alias(f.name))
         elif isinstance(f, Mean):
             mean = safe_divide(F.col(f"_s{i}"), a)
             cols.append(round_half_up(mean, f.scale).cast("double").alias(f.name))
         else:
-            cols.append(F.coalesce(a, F.col(f"`{f.name}`")).cast("double").alias(f.name))
+            cols.append(a.alias(f.name))
     return out.select(*cols)

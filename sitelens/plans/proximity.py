@@ -2,8 +2,8 @@
 
 Distances are great-circle km rounded to 2 places; "within R" means the
 rounded distance is at most R.  Feature lists below are data: name, radius,
-site condition.  Each list runs as one grid distance join at its largest
-radius plus a widening search for nearest distances beyond it.
+site condition.  Each list is evaluated in one pass over the sites within its
+largest radius and the nearest ones, however far.
 """
 
 from __future__ import annotations
@@ -311,7 +311,6 @@ def nearest_site_km(spark: SparkSession, root: str) -> DataFrame:
     )
     out = nearest_by_category(
         _buildings(spark, root), ["building_id"], sites, {k: F.col("kind") == k for k in kinds},
-        start_km=10.0, growth=2.0,
     )
     return out.select("building_id", F.col("category").alias("kind"), "nearest_km")
 

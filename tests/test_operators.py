@@ -18,6 +18,7 @@ from sitelens.operators.nearest import nearest_by_category
 from sitelens.operators.pair_work import pairwise_apply, pairwise_join
 from sitelens.operators.proximity import Count, Mean, Nearest, proximity_features
 from sitelens.operators.skew import join_dimension, skew_safe_join
+from sitelens.operators.surroundings import apply_nearby
 from sitelens.session import compute_partitions
 
 
@@ -159,6 +160,34 @@ def test_dense_keys_are_evaluated_in_even_blocks_without_pairs(spark):
     assert max(r["size"] for r in found) < 3 * (2000 * 200 + 1000 * 100) / 40
 
 
+def test_each_entity_meets_its_sites_once_and_sites_are_copied_to_few_blocks(spark):
+    # a dense city of entities and sites, and a few of both far from it
+    rnd = np.random.default_rng(5)
+    ents = np.concatenate([rnd.normal([41.0, -87.0], 0.2, (3000, 2)), rnd.uniform(-60, 60, (20, 2))])
+    spots = np.concatenate([rnd.normal([41.0, -87.0], 0.2, (4000, 2)), rnd.uniform(-60, 60, (20, 2))])
+    edf = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(ents)], "id long, latitude double, longitude double")
+    sdf = spark.createDataFrame([(*map(float, p), i % 50 == 0) for i, p in enumerate(spots)], "latitude double, longitude double, rare boolean")
+
+    def seen(some, sites):
+        places = around.place_leaves(around.sphere_points(some["latitude"].to_numpy(), some["longitude"].to_numpy()))
+        rare = sites[sites["rare"]]
+        whole = around.Leaves(around.sphere_points(sites["latitude"].to_numpy(), sites["longitude"].to_numpy()), 32)
+        few = around.Leaves(around.sphere_points(rare["latitude"].to_numpy(), rare["longitude"].to_numpy()), 32)
+        return some[["id"]].iloc[places.order].assign(
+            n=around.sums_within(places, whole, 2.0, np.ones((len(sites), 1)))[:, 0], near=around.nearest_within_block(places, few),
+            copies=len(sites) / len(some))
+
+    schema = T.StructType.fromDDL("id long, n double, near double, copies double")
+    got = apply_nearby(edf, sdf, seen, schema, radius=2.0, nearest=["rare"]).collect()
+    a, b = np.radians(ents)[:, None], np.radians(spots)[None]
+    h = np.sin((b - a)[..., 0] / 2) ** 2 + np.cos(a[..., 0]) * np.cos(b[..., 0]) * np.sin((b - a)[..., 1] / 2) ** 2
+    km = np.round(2 * 6371.0 * np.arcsin(np.sqrt(np.minimum(h, 1))) + 1e-10, 2)
+    assert sorted(r.id for r in got) == list(range(len(ents)))
+    assert {r.id: r.n for r in got} == dict(enumerate((km <= 2).sum(axis=1)))
+    assert [r.near for r in sorted(got)] == pytest.approx(km[:, ::50].min(axis=1).tolist(), abs=1e-9)
+    assert sum(r.copies for r in got) < 10 * len(spots)
+
+
 def test_proximity_feature_rules(spark):
     # Building 1 at the origin; building 2 without coordinates; sites at 2.00, 2.01 and 111 km.
     ents = spark.createDataFrame([(1, 0.0, 0.0), (2, None, None)], "id long, latitude double, longitude double")
