@@ -17,7 +17,7 @@ def components(edges: DataFrame) -> DataFrame:
     the number of rounds grows with the logarithm of the longest path.  Each
     round is written to the shared checkpoint folder.
     """
-    edges = _ordered(edges.select("a", "b"))
+    edges = materialize(_ordered(edges.select("a", "b")), "components")  # each round reads them several times
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

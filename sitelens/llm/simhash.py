@@ -4,12 +4,11 @@ Every text gets a 64-bit fingerprint of its word shingles.  Documents belong
 to one group if a chain of fingerprints links them, each at most ``max_bits``
 bits from the next.
 
-Two fingerprints ``max_bits`` apart differ by at most one bit in one of
-``max_bits // 2 + 1`` blocks of bits.  For each block a vantage-point tree
+Two fingerprints ``max_bits`` apart are equal in at least one of
+``max_bits + 1`` blocks of bits.  For each block a vantage-point tree
 cuts the fingerprints by their Hamming distance to a vantage point at every
-node.  By the triangle inequality a neighbour lies on the other side only if
-the distance is just beyond the node's radius; those fingerprints go to both
-sides, so each close pair meets in a leaf.  A leaf compares its fingerprints
+node.  Equal blocks have equal distances, so each close pair meets in a leaf
+and no fingerprint is on both sides of a node.  A leaf compares its fingerprints
 on all 64 bits and returns a spanning forest, never all pairs.  The trees are
 built from a bounded sample; it affects their balance, not the result.
 
@@ -71,8 +70,8 @@ class Trees:
     """A vantage-point tree of ``depth`` levels for each block of bits."""
 
     def __init__(self, sample: np.ndarray, max_bits: int, depth: int) -> None:
-        blocks = max_bits // 2 + 1
-        self.depth, self.reach = depth, max_bits // blocks
+        blocks = max_bits + 1
+        self.depth = depth
         edges = [64 * i // blocks for i in range(blocks + 1)]
         self.masks = [np.uint64((1 << b) - (1 << a)) for a, b in zip(edges, edges[1:])]
         self.points = np.zeros((blocks, 1 << depth), np.uint64)
@@ -88,30 +87,25 @@ class Trees:
                 best = None
                 for point in random.choice(here, 8):
                     far = np.bitwise_count(here ^ point).astype(np.int16)
-                    counts = np.bincount(far, minlength=66 + self.reach)
-                    inside = np.cumsum(counts)
-                    for radius in {int(np.median(far)) - 1, int(np.median(far))} - {-1}:
-                        copies = inside[min(64, radius + self.reach)] - inside[radius]
-                        cost = max(inside[radius] + copies, len(here) - inside[radius]) + copies
+                    inside = np.cumsum(np.bincount(far, minlength=65))
+                    middle = int(np.searchsorted(inside, len(here) / 2))
+                    for radius in {middle - 1, middle} - {-1}:
+                        cost = max(inside[radius], len(here) - inside[radius])
                         if best is None or cost < best[0]:
                             best = cost, point, radius, far
                 _, self.points[k, node], self.radii[k, node], far = best
                 parts[2 * node], parts[2 * node + 1] = here[far <= best[2]], here[far > best[2]]
 
-    def leaves(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Leaf numbers and, for each, the row of ``prints`` that belongs there."""
-        leaf, row = [], []
+    def leaves(self, prints: np.ndarray) -> np.ndarray:
+        """Each fingerprint's leaf in every tree, one row per tree."""
+        found = []
         for k, mask in enumerate(self.masks):
-            rows, nodes = np.arange(len(prints)), np.ones(len(prints), np.int64)
+            nodes = np.ones(len(prints), np.int64)
             for _ in range(self.depth):
-                far = np.bitwise_count((prints[rows] & mask) ^ self.points[k, nodes]).astype(np.int16)
-                radius = self.radii[k, nodes]
-                also = (far > radius) & (far <= radius + self.reach)
-                rows, nodes = (np.concatenate([rows, rows[also]]),
-                               np.concatenate([2 * nodes + (far > radius), 2 * nodes[also]]))
-            leaf.append(nodes + (k << self.depth + 1))
-            row.append(rows)
-        return np.concatenate(leaf), np.concatenate(row)
+                far = np.bitwise_count((prints & mask) ^ self.points[k, nodes])
+                nodes = 2 * nodes + (far > self.radii[k, nodes])
+            found.append(nodes + (k << self.depth + 1))
+        return np.array(found)
 
 
 def forest(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,9 +113,10 @@ def forest(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     prints = np.unique(prints)
     label = np.arange(len(prints))
     ones, twos = [], []
-    step = max(1, (1 << 22) // max(1, len(prints)))
+    step = max(1, (1 << 17) // max(1, len(prints)))  # few enough to stay in a core's cache
     for at in range(0, len(prints), step):
-        a, b = np.nonzero(np.bitwise_count(prints[at : at + step, None] ^ prints[None, at:]) <= max_bits)
+        close = np.bitwise_count(prints[at : at + step, None] ^ prints[None, at:]) <= max_bits
+        a, b = np.divmod(np.flatnonzero(close), close.shape[1])
         ones.append(a[a < b] + at)
         twos.append(b[a < b] + at)
     a, b = np.concatenate(ones), np.concatenate(twos)
@@ -137,7 +132,7 @@ def forest(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     return prints[linked], prints[label[linked]]
 
 
-def links(prints: DataFrame, max_bits: int, leaf_size: int = 256, largest: int = 4096) -> DataFrame:
+def links(prints: DataFrame, max_bits: int, leaf_size: int = 1024, largest: int = 4096) -> DataFrame:
     """Edges (columns a, b) that connect the distinct fingerprints of column ``fp`` as all close pairs would.
 
     ``leaf_size`` sets the depth of the trees.  A leaf of more than ``largest``
@@ -153,8 +148,8 @@ def links(prints: DataFrame, max_bits: int, leaf_size: int = 256, largest: int =
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            leaf, row = trees.value.leaves(batch["fp"].to_numpy(np.int64).view(np.uint64))
-            yield pd.DataFrame({"leaf": leaf, "fp": batch["fp"].to_numpy()[row]})
+            leaves = trees.value.leaves(batch["fp"].to_numpy(np.int64).view(np.uint64))
+            yield pd.DataFrame({"leaf": leaves.ravel(), "fp": np.tile(batch["fp"].to_numpy(), len(leaves))})
 
     routed = materialize(prints.select("fp").mapInPandas(route, "leaf long, fp long"), "simhash-leaves")
     heavy = routed.groupBy("leaf").count().where(F.col("count") > largest)

@@ -27,6 +27,29 @@ def test_components_of_a_long_path(spark):
     assert found == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100, 102: 100}
 
 
+def test_edges_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    edges = spark.createDataFrame([(1, 2), (2, 3), (5, 6)], "a long, b long").mapInPandas(counted, "a long, b long")
+    assert components(edges).count() == 5
+    assert seen.value == 3
+
+
+def test_a_fingerprint_has_one_leaf_per_tree_shared_with_equal_blocks():
+    prints = np.random.default_rng(2).integers(0, 1 << 63, 5000).astype(np.uint64)
+    trees = simhash.Trees(prints, 4, 6)
+    leaves = trees.leaves(prints)
+    assert leaves.shape == (5, 5000)
+    for k, mask in enumerate(trees.masks):
+        assert (trees.leaves(prints ^ ~mask)[k] == leaves[k]).all()
+    assert max(np.bincount(leaves[0])) < 1000
+
+
 def test_close_fingerprints_are_linked(spark):
     rng = random.Random(1)
     prints = [rng.getrandbits(64) for _ in range(1500)]
