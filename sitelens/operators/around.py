@@ -22,7 +22,8 @@ from sitelens.functions.geo import EARTH_RADIUS_KM
 
 DIAMETER_KM = 2 * EARTH_RADIUS_KM
 SLACK_KM = 1e-6  # more than the error of any chord
-PLACES_PER_LEAF, SITES_PER_LEAF = 16, 32
+SITES_PER_LEAF = 32
+LEAST_PLACES, MOST_PLACES, PLACE_LEAVES = 16, 128, 64  # each leaf of places has a fixed cost, so large blocks get larger leaves
 LEAVES_PER_AREA = 16
 POINTS_PER_LOOK = 64
 MANY_PLACES = 1000  # with fewer, cutting the sites into leaves takes longer than looking at each
@@ -95,7 +96,7 @@ class Leaves:
 
 
 def place_leaves(points: np.ndarray) -> Leaves:
-    return Leaves(points, PLACES_PER_LEAF)
+    return Leaves(points, min(MOST_PLACES, max(LEAST_PLACES, len(points) // PLACE_LEAVES)))
 
 
 def site_leaves(points: np.ndarray, places: Leaves) -> Leaves:

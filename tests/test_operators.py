@@ -203,6 +203,11 @@ def test_proximity_feature_rules(spark):
     assert all(r.cnt_2 is None and r.near is None for r in none)
 
 
+def test_places_of_a_block_are_settled_in_few_leaves():
+    points = np.random.default_rng(3).normal(size=(10_000, 3))
+    assert len(around.place_leaves(points).sizes) <= 200
+
+
 def test_city_features_equal_all_pairs_with_few_distances(spark, monkeypatch):
     rnd = np.random.default_rng(8)
     # a crowded centre, a tower whose entities share one place, scattered ones, and both sides of the 180th meridian
