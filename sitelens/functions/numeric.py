@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from decimal import ROUND_HALF_UP, Context, Decimal
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +39,19 @@ def round_half_up(value: Column, scale: int) -> Column:
     return F.round(value.try_cast("decimal(38,9)"), scale).cast("double")
 
 
+def rounded_half_up(values: np.ndarray, scale: int) -> np.ndarray:
+    """``round_half_up`` of an array, with decimal arithmetic only for values near a tie; NaN stands for NULL."""
+    values = np.where(np.abs(values) < 1e29, values, np.nan)  # more doesn't fit the decimal type
+    shifted = np.abs(values) * 10.0**scale
+    out = np.copysign(np.floor(shifted + 0.5) / 10.0**scale, values) + 0.0
+    near = np.abs(shifted - np.floor(shifted) - 0.5) < 1e-5 + shifted * 1e-14
+    ties, places = np.unique(values[near], return_inverse=True)
+    exact = Context(prec=60, rounding=ROUND_HALF_UP)
+    digits = [Decimal(repr(v)).quantize(Decimal("1e-9"), context=exact) for v in ties.tolist()]
+    out[near] = np.array([float(d.quantize(Decimal(1).scaleb(-scale), context=exact)) for d in digits], dtype=float)[places]
+    return out
+
+
 def safe_divide(numerator: Column, denominator: Column) -> Column:
     """Quotient as double; NULL when the divisor is 0 or NULL."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitelens.functions.geo import is_place
-from sitelens.functions.numeric import round_half_up, safe_divide
+from sitelens.functions.numeric import rounded_half_up
 from sitelens.operators.around import place_leaves, site_leaves, sums_within
 from sitelens.operators.nearest import nearest_where
-from sitelens.operators.surroundings import apply_nearby, points_of
+from sitelens.operators.surroundings import ROW, apply_nearby, points_of
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ def _shares(features: Sequence[Count | Mean | Nearest], key: str) -> Callable[[p
     def shares(entities: pd.DataFrame, sites: pd.DataFrame) -> pd.DataFrame:
         places, points = place_leaves(points_of(entities)), points_of(sites)
         spots = site_leaves(points, places)
-        found = {key: entities[key].to_numpy()[places.order]}
+        found = {c: entities[c].to_numpy()[places.order] for c in (ROW, key)}
         by_radius: dict[float, dict[str, np.ndarray]] = {}
         for i, (kind, km) in enumerate(kinds):
             counts = sites[f"_w{i}"].to_numpy(dtype=bool)
@@ -96,6 +96,22 @@ def _shares(features: Sequence[Count | Mean | Nearest], key: str) -> Callable[[p
     return shares
 
 
+def _results(features: Sequence[Count | Mean | Nearest], key: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The features from their complete shares."""
+    scales = [(f.name, f.scale if isinstance(f, Mean) else None) for f in features]
+
+    def results(found: pd.DataFrame) -> pd.DataFrame:
+        out = {key: found[key]}
+        for i, (name, scale) in enumerate(scales):
+            out[name] = found[f"_a{i}"]
+            if scale is not None:
+                count = found[f"_a{i}"].to_numpy(dtype=float)
+                out[name] = rounded_half_up(found[f"_s{i}"].to_numpy() / np.where(count > 0, count, np.nan), scale)
+        return pd.DataFrame(out)
+
+    return results
+
+
 def proximity_features(
     entities: DataFrame,
     key: str,
@@ -117,34 +133,29 @@ def proximity_features(
     """
     # Evaluate every site-side condition and value once, before pairing.
     site_cols = {"latitude": F.col(site_lat), "longitude": F.col(site_lon)}
-    schema, merged = T.StructType([entities.schema[key]]), []
+    schema = T.StructType([T.StructField(ROW, T.LongType()), entities.schema[key]])
+    finished, merged = T.StructType([entities.schema[key]]), [F.first(key).alias(key)]
     for i, f in enumerate(features):
         site_cols[f"_w{i}"] = _true(f.where)
         schema.add(f"_a{i}", T.DoubleType() if isinstance(f, Nearest) else T.LongType())
+        finished.add(f.name, T.LongType() if isinstance(f, Count) else T.DoubleType())
         merged.append((F.min if isinstance(f, Nearest) else F.sum)(f"_a{i}").alias(f"_a{i}"))
         if isinstance(f, Mean):
             site_cols[f"_w{i}"] = _true(f.where) & f.value.isNotNull()
             site_cols[f"_v{i}"] = f.value.cast("double")
             schema.add(f"_s{i}", T.DoubleType())
             merged.append(F.sum(f"_s{i}").alias(f"_s{i}"))
-    located = entities.where(is_place(F.col(lat), F.col(lon))).select(key, F.col(lat).alias("latitude"), F.col(lon).alias("longitude"))
+    place = F.coalesce(is_place(F.col(lat), F.col(lon)), F.lit(False))
+    located = entities.where(place).select(key, F.col(lat).alias("latitude"), F.col(lon).alias("longitude"))
     spots = sites.where(is_place(F.col(site_lat), F.col(site_lon))).select(*[c.alias(n) for n, c in site_cols.items()])
+    nowhere = spots.isEmpty()
+    none = count_without_sites if nowhere and sites.isEmpty() else 0
+    without = (entities if nowhere else entities.where(~place)).select(
+        key, *[F.lit(none if isinstance(f, Count) else None).cast(finished[f.name].dataType).alias(f.name) for f in features])
+    if nowhere:
+        return without
     found = apply_nearby(located, spots, _shares(features, key), schema,
                          radius=max((float(f.radius) for f in features if not isinstance(f, Nearest)), default=None),
-                         nearest=[f"_w{i}" for i, f in enumerate(features) if isinstance(f, Nearest)])
-
-    # Whether any site exists: an uncorrelated EXISTS, evaluated once as a
-    # one-row subquery (no join, no pairs).
-    out = entities.select(key).join(found.groupBy(key).agg(*merged), key, "left").withColumn("_has_sites", sites.exists())
-    cols = [F.col(key)]
-    for i, f in enumerate(features):
-        a = F.col(f"_a{i}")
-        if isinstance(f, Count):
-            counted = F.when(F.col("_has_sites"), F.coalesce(a, F.lit(0))).otherwise(F.lit(count_without_sites))
-            cols.append(counted.cast("bigint").alias(f.name))
-        elif isinstance(f, Mean):
-            mean = safe_divide(F.col(f"_s{i}"), a)
-            cols.append(round_half_up(mean, f.scale).cast("double").alias(f.name))
-        else:
-            cols.append(a.alias(f.name))
-    return out.select(*cols)
+                         nearest=[f"_w{i}" for i, f in enumerate(features) if isinstance(f, Nearest)],
+                         merge=merged, finish=_results(features, key), finished=finished)
+    return found.unionAll(without)

@@ -30,7 +30,7 @@ PARTS_PER_TASK, GROUPS_PER_PART = 2, 32
 BLOCKS_PER_TASK = 4
 SITES_PER_CALL = 2_000_000
 START_KM, GROWTH = 1.0, 4.0
-PART, GROUP, BLOCK, SLICE = "_part", "_group", "_block", "_slice"
+PART, GROUP, BLOCK, SLICE, ROW = "_part", "_group", "_block", "_slice", "_row"
 LAT, LON = "latitude", "longitude"
 
 
@@ -49,13 +49,16 @@ def level_edges(start_km: float, growth: float) -> list[float]:
 
 
 def _cut(df: DataFrame, n: int, edges: Sequence[float], name: str) -> DataFrame:
-    """``df`` in about ``n`` parts of equal size, whose numbers are in column ``name``; neighbours share a part."""
+    """``df`` in about ``n`` parts of equal size, whose numbers are in column ``name``; neighbours share a part.
+
+    The column ``ROW`` tells rows apart.
+    """
     def cube(edge: float) -> Column:
         return pack_cell(*[cell_index(c, edge) for c in sphere_xyz(F.col(LAT), F.col(LON))])
 
-    order = df.withColumn("_row", F.monotonically_increasing_id())  # rows of one place can be parted too
-    parts = order.repartitionByRange(n, F.array(*[cube(e) for e in reversed(edges)]), LAT, LON, "_row")
-    return parts.withColumn(name, F.spark_partition_id()).drop("_row")
+    order = df.withColumn(ROW, F.monotonically_increasing_id())  # rows of one place can be parted too
+    parts = order.repartitionByRange(n, F.array(*[cube(e) for e in reversed(edges)]), LAT, LON, ROW)
+    return parts.withColumn(name, F.spark_partition_id())
 
 
 def _grouped(part: pd.DataFrame) -> pd.DataFrame:
@@ -79,6 +82,9 @@ def apply_nearby(
     start_km: float = START_KM,
     growth: float = GROWTH,
     blocks: int | None = None,
+    merge: Sequence[Column] = (),
+    finish: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
+    finished: T.StructType | None = None,
 ) -> DataFrame:
     """``function`` of blocks of entities, each with the sites that matter to it and perhaps some more.
 
@@ -86,6 +92,10 @@ def apply_nearby(
     ``radius`` km and, for each boolean column named in ``nearest``, the nearest one where it is true.
     With more than ``SITES_PER_CALL`` sites an entity comes in several calls, with other sites each time: ``function``
     gives partial results to be merged.  Without sites there is no result.
+
+    With ``finish``, which makes rows of the schema ``finished`` from complete results, they are merged here: by the aggregates
+    ``merge``, per entity, whose number ``function`` has to return in the column ``ROW``.  Results that are complete
+    at once, as most are, are finished where they were made, without a shuffle.
     """
     spark = entities.sparkSession
     tasks, edges = compute_partitions(spark), level_edges(start_km, growth)
@@ -96,7 +106,7 @@ def apply_nearby(
     known = spots.groupBy(GROUP, "_x", "_y", "_z", "_reach").agg(
         F.count("*").alias("n"), *[F.max(c).alias(c) for c in nearest]).collect()
     if not known:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], finished or schema)
     known = np.array(known, dtype=float)
     slices = math.ceil(known[:, 5].sum() / SITES_PER_CALL)
     places = materialize(_cut(entities, blocks or tasks * BLOCKS_PER_TASK, edges, BLOCK), "nearby-entities")
@@ -107,12 +117,21 @@ def apply_nearby(
                 needed = groups_needed(points_of(df.iloc[rows]), known[:, 1:4], known[:, 4], radius, known[:, 6:].T > 0)
                 yield pd.DataFrame({BLOCK: block, GROUP: known[needed, 0].astype("int32")})
 
+    whole = finish is not None and slices == 1
+    result = finished if whole else schema
+
     def call(some: pd.DataFrame, around: pd.DataFrame) -> pd.DataFrame:
-        return function(some, around)[schema.names] if len(some) and len(around) else pd.DataFrame(columns=schema.names)
+        if not len(some) or not len(around):
+            return pd.DataFrame(columns=result.names)
+        found = function(some, around)
+        return (finish(found) if whole else found)[result.names]
 
     pairs = places.select(BLOCK, LAT, LON).mapInPandas(needs, f"{BLOCK} int, {GROUP} int").distinct()
     around = spots.drop("_x", "_y", "_z", "_reach").join(F.broadcast(pairs), GROUP).withColumn(SLICE, F.col(GROUP) % slices)
     dealt = places.withColumn(SLICE, F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     # An explicit number of partitions: adaptive execution would merge them by their few bytes.
     left, right = (df.repartition(tasks * BLOCKS_PER_TASK, BLOCK, SLICE).groupBy(BLOCK, SLICE) for df in (dealt, around))
-    return left.cogroup(right).applyInPandas(call, schema)
+    found = left.cogroup(right).applyInPandas(call, result)
+    if finish is None or whole:
+        return found
+    return found.groupBy(ROW).agg(*merge).mapInPandas(lambda parts: (finish(part)[finished.names] for part in parts), finished)

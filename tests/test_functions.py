@@ -2,13 +2,14 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sitelens.functions.codes import ordinal_encode, presence_flag, predicate_flag
 from sitelens.functions.dates import months_between_dates
 from sitelens.functions.geo import rounded_km
-from sitelens.functions.numeric import parse_whole_number, round_half_up, sentinel_to_null
+from sitelens.functions.numeric import parse_whole_number, round_half_up, rounded_half_up, sentinel_to_null
 
 
 def one_col(spark, rows, schema, expr):
@@ -82,3 +83,12 @@ def test_whole_numbers_are_rounded_once(spark):
     texts = ["12.4999999999", "12.5", "-12.5", "\u00a07\u00a0", "007"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_whole_number(F.col("t"))).collect()
     assert [r[0] for r in rows] == [12, 13, -13, 7, 7]
+
+
+def test_arrays_are_rounded_like_columns(spark):
+    values = [1.005, -1.005, 2.675, 0.125, -0.125, 0.1249999, 0.12499999999, 1e12 + 0.125, 3.0, 0.0, -0.001, 1e28, 1e30, float("inf"), float("nan")]
+    values += [i / n for n in (3, 8, 16, 40, 200, 1000) for i in range(0, 3000, 7)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for scale in (0, 2):
+        want = [r[0] for r in df.select(round_half_up(F.col("v"), scale)).collect()]
+        assert [None if np.isnan(v) else v for v in rounded_half_up(np.array(values), scale)] == want

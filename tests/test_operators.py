@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitelens.operators import around, medians
+from sitelens.operators import around, medians, surroundings
 from sitelens.operators.grid import distance_pairs
 from sitelens.operators.latest import latest_per_key
 from sitelens.operators.lookups import unique_keys_only
@@ -347,3 +347,15 @@ def test_school_counts_without_any_school(spark):
     for given in (None, 0):
         got = proximity_features(entities, "id", sites, [Count("n", 5)], count_without_sites=given).first()
         assert got["n"] == given
+
+
+def test_features_are_finished_without_a_join_and_equal_merged_ones(spark, monkeypatch):
+    entities = spark.createDataFrame([(i, 40 + i / 500, -75.0) for i in range(50)] + [(50, None, 1.0)], "id long, latitude double, longitude double")
+    sites = spark.createDataFrame([(40 + i / 300, -75.001, i) for i in range(40)], "latitude double, longitude double, v int")
+    features = [Nearest("near", F.col("v") > 3), Count("n", 2), Mean("mean", 5, F.col("v"), F.col("v") % 3 > 0)]
+    once = proximity_features(entities, "id", sites, features)
+    assert "LeftOuter" not in once._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(surroundings, "SITES_PER_CALL", 9)
+    merged = proximity_features(entities, "id", sites, features)
+    assert sorted(once.collect()) == sorted(merged.collect()) and once.schema == merged.schema
+    assert once.where("n > 0 and mean > 0").count() > 30 and once.where("id = 50").first()[1:] == (None, 0, None)
