@@ -31,6 +31,9 @@ from sitelens.operators.nearest import nearest_where
 from sitelens.operators.surroundings import ROW, apply_nearby, points_of
 
 
+ANY = "_any"  # true for every site: each entity meets its nearest one, so those far from all sites get a result too
+
+
 @dataclass(frozen=True)
 class Count:
     """Sites within ``radius`` km (rounded distance ``<= radius``) meeting ``where``."""
@@ -132,7 +135,7 @@ def proximity_features(
     ``count_without_sites``.
     """
     # Evaluate every site-side condition and value once, before pairing.
-    site_cols = {"latitude": F.col(site_lat), "longitude": F.col(site_lon)}
+    site_cols = {"latitude": F.col(site_lat), "longitude": F.col(site_lon), ANY: F.lit(True)}
     schema = T.StructType([T.StructField(ROW, T.LongType()), entities.schema[key]])
     finished, merged = T.StructType([entities.schema[key]]), [F.first(key).alias(key)]
     for i, f in enumerate(features):
@@ -156,6 +159,6 @@ def proximity_features(
         return without
     found = apply_nearby(located, spots, _shares(features, key), schema,
                          radius=max((float(f.radius) for f in features if not isinstance(f, Nearest)), default=None),
-                         nearest=[f"_w{i}" for i, f in enumerate(features) if isinstance(f, Nearest)],
+                         nearest=[ANY, *[f"_w{i}" for i, f in enumerate(features) if isinstance(f, Nearest)]],
                          merge=merged, finish=_results(features, key), finished=finished)
     return found.unionAll(without)

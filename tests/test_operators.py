@@ -359,3 +359,10 @@ def test_features_are_finished_without_a_join_and_equal_merged_ones(spark, monke
     merged = proximity_features(entities, "id", sites, features)
     assert sorted(once.collect()) == sorted(merged.collect()) and once.schema == merged.schema
     assert once.where("n > 0 and mean > 0").count() > 30 and once.where("id = 50").first()[1:] == (None, 0, None)
+
+
+def test_entities_far_from_all_sites_keep_their_row(spark):
+    entities = spark.createDataFrame([(i, 40.0 - 4 * i, -75.0) for i in range(20)], "id long, latitude double, longitude double")
+    sites = spark.createDataFrame([(40.0, -75.0, 3)], "latitude double, longitude double, v int")
+    got = proximity_features(entities, "id", sites, [Count("n", 5), Mean("mean", 5, F.col("v")), Nearest("near", F.col("v") > 3)]).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 3.0, None), *[(i, 0, None, None) for i in range(1, 20)]]
