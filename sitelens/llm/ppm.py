@@ -20,39 +20,56 @@ scored each.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import compress, repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.session import compute_partitions, materialize
 
-WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 FREQUENT = 100_000  # words
 FREQUENT_GRAMS = 1_000_000
 SHORT = 3
-GRAMS_AT_ONCE = 4_000_000  # bytes of text
+GRAMS_AT_ONCE = 4_000_000  # bytes of text, or distinct sequences that a task holds before it passes them on
 GROUP = 200_000  # distinct sequences priced together, about
 SYMBOLS = 257  # bytes, and one for what no byte stands for
 END = 10  # the byte that stands for a text's end; no word has it
 
 
 def words_of(text: str | None) -> list[bytes]:
-    return WORD.findall((text or "").encode().lower())  # bytes.lower() changes A-Z only
+    return (text or "").encode().lower().split()  # of bytes, both know ASCII only
+
+
+def word_column(texts: pa.Array) -> pa.ListArray:
+    """``words_of`` for a column of texts; NULL for those without words."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    return words.cast(pa.list_(pa.binary()))
+
+
+def pieces(batch: pa.RecordBatch, at_once: int) -> Iterator[pa.RecordBatch]:
+    """The rows in smaller batches, of about ``at_once`` bytes of text each."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    number = np.cumsum(sizes, dtype=np.int64) // at_once
+    cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), batch.num_rows]
+    for start, stop in zip(cuts, cuts[1:]):
+        if start < stop:
+            yield batch.slice(start, stop - start)
 
 
 def byte_places(texts: list[bytes], before: bytes = b" ", after: bytes = b" ") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts' bytes between ``before`` and ``after``, the places to predict, and each one's distance from the first byte."""
     data = np.frombuffer(b"".join([before + t + after for t in texts]), np.uint8)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + len(before) + len(after)
-    back = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    places = np.flatnonzero(back >= len(before))
-    return data, places, back[places]
+    starts = np.cumsum(sizes) - sizes
+    predicted = np.ones(len(data), bool)
+    predicted[starts[:, None] + np.arange(len(before))] = False
+    places = np.flatnonzero(predicted)
+    return data, places, places - np.repeat(starts, sizes - len(before))
 
 
 def word_lists(texts: Iterable[str | None], at_once: int = GRAMS_AT_ONCE) -> Iterator[list[list[bytes]]]:
@@ -113,9 +130,10 @@ class PriceTable:
         left = np.arange(len(gram))
         for number, (keys, values) in enumerate(self.tables):
             slot = self.slots(gram, number, len(keys))
-            found = keys[slot] == gram
-            out[left[found]] = values[slot[found]]
-            left, gram = left[~found], gram[~found]
+            found = keys.take(slot) == gram
+            out[left] = np.where(found, values.take(slot), np.nan)
+            missing = np.flatnonzero(~found)
+            left, gram = left[missing], gram[missing]
         return out
 
 
@@ -164,28 +182,43 @@ class Trie:
 def count_words(docs: DataFrame, trained: Column) -> DataFrame:
     """All distinct words of ``docs`` with their count ``n`` in the documents where ``trained`` is true."""
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: Counter[bytes] = Counter()
-            for text in batch["text"][batch["trained"]]:
-                found.update(words_of(text))
-            for text in batch["text"][~batch["trained"]]:
-                found.update(dict.fromkeys(words_of(text), 0))
-            yield pd.DataFrame({"word": list(found), "n": list(found.values())})
-
-    rows = docs.select("text", trained.alias("trained")).mapInPandas(counted, "word binary, n long")
+            for some in pieces(batch, 2 * GRAMS_AT_ONCE):
+                words = word_column(some.column("text"))
+                times = some.column("trained").cast(pa.int64()).take(pc.list_parent_indices(words))
+                found = pa.table({"word": words.flatten(), "n": times}).group_by("word", use_threads=False)
+                yield from found.aggregate([("n", "sum")]).select(["word", "n_sum"]).rename_columns(["word", "n"]).to_batches()
+
+    rows = docs.select("text", trained.alias("trained")).mapInArrow(counted, "word binary, n long")
     return rows.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    """Sorted sequences with their counts, brought together: each sequence once, with the sum of its counts."""
+    gram, n = map(np.concatenate, zip(*parts))
+    order = np.argsort(gram, kind="stable")  # merges the sorted parts
+    gram, n = gram[order], n[order]
+    first = np.flatnonzero(np.diff(gram, prepend=-1))
+    return pd.DataFrame({"gram": gram[first], "n": np.add.reduceat(n, first)})
+
+
 def count_grams(docs: DataFrame, trained: Column, order: int) -> DataFrame:
     """All distinct sequences of ``order + 1`` bytes with their count ``n`` where ``trained`` is true."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
         for batch in batches:
             for learned in (True, False):
                 for texts in word_lists(batch["text"][batch["trained"] == learned]):
                     gram, n = np.unique(text_grams(texts, order)[0], return_counts=True)
-                    yield pd.DataFrame({"gram": gram, "n": n * learned})
+                    held.append((gram, n * learned))
+                    size += len(gram)
+                    if size > GRAMS_AT_ONCE:
+                        yield added_up(held)
+                        held, size = [], 0
+        if held:
+            yield added_up(held)
 
     rows = docs.select("text", trained.alias("trained")).mapInPandas(counted, "gram long, n long")
     return rows.groupBy("gram").agg(F.sum("n").alias("n"))
@@ -240,6 +273,12 @@ def price_table(top: DataFrame) -> PriceTable:
                       np.frombuffer(b"".join(x["bits"] for x in rows), float))
 
 
+def listed(values: pa.Array, which: np.ndarray, size: int) -> pa.ListArray:
+    """``size`` lists of values, which come in the order of the list that each belongs to."""
+    ends = np.cumsum(np.bincount(which, minlength=size))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), values)
+
+
 def score(docs: DataFrame, trained: Column, order: int = 6, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Scores of all ``docs``, learned from those where ``trained`` is true.
 
@@ -261,37 +300,45 @@ def score(docs: DataFrame, trained: Column, order: int = 6, keep: tuple[str, ...
 
     costs = materialize(words.select("word", (F.col("n") > 0).cast("int").alias("known"), base(F.col("n")).alias("base"), "n"),
                         "ppm-costs")
-    often = frequent(costs, FREQUENT).toPandas()
-    table = spark.sparkContext.broadcast(
-        dict(zip(often["word"].map(bytes), often["base"])))  # at most FREQUENT words
-
-    def text_bits(texts: list[list[bytes]]) -> Iterator[tuple[float, np.ndarray]]:
+    often = frequent(costs, FREQUENT).toPandas()  # at most FREQUENT words
+    table = spark.sparkContext.broadcast((pa.array(often["word"].map(bytes), pa.binary()), np.append(often["base"].astype(float), 0)))
+
+    def word_sums(texts: pa.Array) -> tuple[pa.Array, ...]:
+        """For each text: its words, the frequent ones among them, the sum over these, and the others with their number."""
+        words = word_column(texts)
+        flat, which = words.flatten(), pc.list_parent_indices(words).to_numpy()
+        place = pc.index_in(flat, value_set=table.value[0]).fill_null(-1).to_numpy()
+        counts = [pa.array(np.bincount(x, minlength=len(texts))) for x in (which, which[place >= 0])]
+        base_sum = pa.array(np.bincount(which, table.value[1][place], len(texts)).astype(float))  # without any word, it has whole numbers
+        rare = pa.table({"text": which, "word": flat}).filter(pa.array(place < 0))
+        rare = rare.group_by(["text", "word"], use_threads=False).aggregate([([], "count_all")]).sort_by("text")
+        others = pa.StructArray.from_arrays([rare[c].combine_chunks() for c in ("word", "count_all")], ["word", "times"])
+        return *counts, base_sum, listed(others, rare["text"].to_numpy(), len(texts))
+
+    def gram_sums(texts: list[list[bytes]]) -> tuple[pa.Array, pa.Array]:
         """For each text, the sum over frequent sequences, and the others."""
         codes, sizes = text_grams(texts, order)
         bits = prices.value.bits(codes)
         rare = np.isnan(bits)
         which = np.repeat(np.arange(len(sizes)), sizes)
         sums = np.bincount(which, np.where(rare, 0, bits), len(sizes))
-        left = np.split(codes[rare], np.cumsum(np.bincount(which[rare], minlength=len(sizes)))[:-1])
-        return zip(sums.tolist(), left)
+        return pa.array(sums), listed(pa.array(codes[rare]), which[rare], len(sizes))
 
-    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        price = table.value.get
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for texts in word_lists(batch["text"], GRAMS_AT_ONCE // 4):
-                for words, (bits, grams_left) in zip(texts, text_bits(texts)):
-                    found = np.fromiter(map(price, words, repeat(0.0)), float, len(words))  # no word's base is 0
-                    rare = Counter(compress(words, (found == 0).tolist()))
-                    rows.append((len(words), np.count_nonzero(found), found.sum(), bits,
-                                 [{"word": word, "times": n} for word, n in rare.items()], grams_left))
-            out = pd.DataFrame(rows, columns=["words", "known", "base", "bits", "rare", "grams"])
-            yield pd.concat([batch.drop(columns="text").reset_index(drop=True), out], axis=1)
+            for some in pieces(batch, GRAMS_AT_ONCE // 4):
+                texts = some.column("text")
+                words, known, base_sum, rare = word_sums(texts)
+                bits, left = gram_sums([words_of(x) for x in texts.to_pylist()])
+                columns = dict(zip(some.schema.names, some.columns)) | {
+                    "words": words, "known": known, "base": base_sum, "bits": bits, "rare": rare, "grams": left}
+                del columns["text"]
+                yield pa.RecordBatch.from_pydict(columns)
 
     keyed = docs.select(*keep, "text", F.monotonically_increasing_id().alias("row"))
     shape = keyed.drop("text").schema.simpleString()[7:-1].replace(":", " ")
-    parts = materialize(keyed.mapInPandas(summed, shape + ", words long, known long, base double, bits double, "
-                                          "rare array<struct<word:binary,times:long>>, grams array<long>"), "ppm-documents")
+    parts = materialize(keyed.mapInArrow(summed, shape + ", words long, known long, base double, bits double, "
+                                         "rare array<struct<word:binary,times:long>>, grams array<long>"), "ppm-documents")
     rare = parts.select("row", F.inline("rare")).join(costs, "word").groupBy("row").agg(
         *(F.sum(F.col(c) * F.col("times")).alias(f"rare_{c}") for c in ("known", "base")))
     left = parts.select("row", F.explode("grams").alias("gram")).join(priced.select("gram", "bits"), "gram")

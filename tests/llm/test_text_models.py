@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,6 +124,21 @@ def test_grams_are_the_bytes_up_to_each_place():
     assert codes.tolist() == [int.from_bytes(x[i - 6 : i + 1]) for x in whole for i in range(6, len(x))]
 
 
+def test_words_of_columns_are_those_of_texts():
+    texts = [*ODD, " Ab\tC\x0b", "a\x1cb\x85c\xa0d", "É a A", None]
+    batch = pa.record_batch({"text": pa.array(texts, pa.string()), "row": range(len(texts))})
+    parts = list(ppm.pieces(batch, 1000))
+    assert len(parts) > 2 and pa.Table.from_batches(parts).column("row").to_pylist() == list(range(len(texts)))
+    assert [w or [] for part in parts for w in ppm.word_column(part["text"]).to_pylist()] == [ppm.words_of(x) for x in texts]
+    assert list(ppm.pieces(batch.slice(0, 0), 1000)) == []
+
+
+def test_counts_of_a_task_are_added_up():
+    parts = [(np.array([1, 5, 9]), np.array([2, 0, 1])), (np.array([5, 9, 1 << 50]), np.array([4, 0, 3])), (np.array([0]), np.array([7]))]
+    found = ppm.added_up(parts)
+    assert list(zip(found["gram"], found["n"])) == [(0, 7), (1, 2), (5, 4), (9, 1), (1 << 50, 3)]
+
+
 def test_language_model_learns_the_order_of_words(spark):
     # made-up texts: the held-out ones have the same words, in the learned order and shuffled
     line = "the old river runs down to the sea and the ships sail out"
