@@ -14,7 +14,6 @@ order of their texts' hashes).  NULL and empty texts hold the end id only.
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,14 +21,16 @@ import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from sitelens.llm.byte_bpe import SPACE
 from sitelens.session import materialize
 
 WORD = re.compile(f"[^{SPACE}]+")
+SPLIT_ONLY = "\x1c\x1d\x1e\x1f"  # white space for str.split(), but not in Unicode
 BLOCK = 1 << 18  # ids after which a block ends, at the next end of a document
 TEXTS_AT_ONCE = 500
+WORDS_AT_ONCE = 20_000
 SCHEMA = "part int, block int, width int, docs array<long>, ends array<long>, bits binary"
 
 
@@ -54,32 +55,49 @@ def unpack(bits: bytes, width: int, start: int, stop: int) -> np.ndarray:
     return (wide.astype(np.uint32) << np.arange(width, dtype=np.uint32)).sum(1, dtype=np.uint32)
 
 
+def words_of(text: str) -> list[str]:
+    """What stands between white space."""
+    return WORD.findall(text) if any(c in text for c in SPLIT_ONLY) else text.split()  # the same, and faster
+
+
 class Words:
     """Ids of texts, through a memory of the ids of words.
 
     For tokenizers that drop white space and treat the words between it apart.
+    New words are encoded together, one a line, since a call for each costs more than its ids.  The line
+    break is a token of its own, which no word has.
     A word takes about 250 bytes of memory; beyond ``most`` words, only those of the texts at hand are kept.
     """
 
     def __init__(self, content: str, most: int = 1_000_000) -> None:
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
+        self.tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        self.line_break = self.tokenizer.token_to_id("\n")
         self.known: dict[str, bytes] = {}
         self.most = most
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [WORD.findall(x) for x in texts]
+        words = [words_of(x) for x in texts]
         distinct = set().union(*words)
         if len(self.known) > self.most:
             self.known = {w: self.known[w] for w in distinct & self.known.keys()}
         new = list(distinct.difference(self.known))
-        for at in range(0, len(new), 5000):
-            part = new[at : at + 5000]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, found))
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            part = new[at : at + WORDS_AT_ONCE]
+            self.known.update(zip(part, self.encode_lines(part)))
         return [b"".join(map(self.known.__getitem__, x)) for x in words]
 
 
+    def encode_lines(self, words: list[str]) -> list[bytes]:
+        """The ids of each word."""
+        [found] = self.tokenizer.encode_batch_fast(["\n".join(words)], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        breaks = np.flatnonzero(ids == self.line_break)
+        content, starts, ends = ids.tobytes(), [0, *(4 * breaks + 4).tolist()], [*(4 * breaks).tolist(), 4 * len(ids)]
+        return [content[a:b] for a, b in zip(starts, ends)]
+
+
 MEMORIES: dict[str, Words] = {}
 
 

@@ -145,6 +145,21 @@ def test_packing_round_trip(width):
     assert (token_files.unpack(packed, width, 333, 701) == ids[333:701]).all()
 
 
+def test_words_are_encoded_together_as_each_alone():
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        content = file.read()
+    library = Tokenizer.from_str(content)
+    library.encode_special_tokens = True
+    known = token_files.Words(content)
+    texts = ["", " \n", "a\x1cb c\x1f", "Die <|endoftext|> it's\x85x\u3000y", "e\u0301 \u0301a \u200b \ufffd \x00 x", "it's 12 a,b"]
+    want = [np.array(library.encode(x, add_special_tokens=False).ids, "<u4").tobytes() for x in texts]
+    assert known.encode(texts) == known.encode(texts) == want
+    words = [w for x in texts for w in token_files.WORD.findall(x)]
+    assert [w for x in texts for w in token_files.words_of(x)] == words
+    assert known.encode_lines(words) == [known.known[w] for w in words]
+    assert all(token_files.words_of(f"a{chr(c)}b") == token_files.WORD.findall(f"a{chr(c)}b") for c in range(0x3100))
+
+
 def test_token_files_round_trip(spark):
     path = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
