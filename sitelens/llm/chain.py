@@ -16,6 +16,11 @@ import numpy as np
 LIMIT = 30.0  # scores are clipped here, so that exp() stays finite
 
 
+def odds(score: float) -> float:
+    """Of label 1 against label 0, for a position by itself."""
+    return math.exp(max(-LIMIT, min(LIMIT, score)))
+
+
 @dataclass
 class Chain:
     weights: np.ndarray  # score of each feature for label 1
@@ -23,22 +28,26 @@ class Chain:
 
     def marginals(self, scores: list[float]) -> list[float]:
         """P(label 1) at every position, given the scores of label 1."""
-        if not scores:
+        return self.marginals_of_odds([odds(s) for s in scores])
+
+    def marginals_of_odds(self, each: list[float]) -> list[float]:
+        """P(label 1) at every position, given the ``odds`` of the positions by themselves."""
+        if not each:
             return []
         (a00, a01), (a10, a11) = np.exp(self.links).tolist()
-        odds = [math.exp(max(-LIMIT, min(LIMIT, s))) for s in scores]
-        ahead, ratio = [], odds[0]
-        for e in odds[1:]:
+        ahead, ratio = [], each[0]
+        for e in each[1:]:
             ahead.append(ratio)
             ratio = e * (a01 + a11 * ratio) / (a00 + a10 * ratio)
         ahead.append(ratio)
-        back = 1.0
-        for i in range(len(odds) - 1, -1, -1):
-            both = ahead[i] * back
-            ahead[i] = both / (1.0 + both)
-            e = odds[i] * back
+        back, found = 1.0, []
+        for ratio, e in zip(reversed(ahead), reversed(each)):
+            both = ratio * back
+            found.append(both / (1.0 + both))
+            e *= back
             back = (a10 + a11 * e) / (a00 + a01 * e)
-        return ahead
+        found.reverse()
+        return found
 
     def best_path(self, scores: list[float]) -> list[int]:
         """The likeliest label sequence; ties go to label 0."""

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.llm.chain import Chain, fit, padded
+from sitelens.llm.chain import Chain, fit, odds, padded
 from sitelens.llm.samples import labelled_sample
 
 WORD = re.compile(r"\w+")
@@ -32,7 +32,7 @@ BITS = 20  # features are hashed into 2**BITS weights
 STARTS = (3, 4, 5, 6)  # lengths of the beginnings of words used as features
 AROUND, SPAN = 8, 0.5
 NOTICED = 0.1  # less likely words don't add up, however long a text is
-KNOWN_WORDS = 200_000  # scores of words that a task remembers
+KNOWN_WORDS = 200_000  # a task that remembers the odds of more starts anew
 RESULT = "score double, toxic_words double, spans array<struct<start:int,end:int>>"
 
 
@@ -41,10 +41,13 @@ def forms(word: str) -> list[str]:
     return [word + " ", *(word[:n] for n in STARTS if len(word) >= n)]
 
 
-def features(word: str) -> list[int]:
-    """Hashed forms; 0 is the constant feature and fills up short words."""
-    found = [crc32(x.encode()) % ((1 << BITS) - 1) + 1 for x in forms(word)]
-    return [0] + found + [0] * (len(STARTS) + 1 - len(found))
+def features(words: list[str]) -> np.ndarray:
+    """The hashed ``forms`` of each word, a row each; 0 is the constant feature and fills up short words."""
+    found = np.full((2 + len(STARTS), len(words)), -1)
+    found[1] = [crc32(f"{w} ".encode()) for w in words]
+    for row, n in enumerate(STARTS, 2):
+        found[row] = [crc32(w[:n].encode()) if len(w) >= n else -1 for w in words]
+    return np.where(found < 0, 0, found % ((1 << BITS) - 1) + 1).T
 
 
 @dataclass
@@ -55,22 +58,28 @@ class Tagger:
     def __post_init__(self) -> None:
         self.known: dict[str, float] = {}
 
-    def word_score(self, word: str) -> float:
-        if (found := self.known.get(word)) is None:
-            if len(self.known) >= KNOWN_WORDS:
-                self.known.clear()
-            w, ids = self.chain.weights, features(word)
-            found = self.known[word] = float(w[0] + sum(w[i] for i in ids[1:] if i))
-        return found
+    def word_odds(self, words: list[str]) -> list[float]:
+        """The odds of each word by itself."""
+        ids, weights = features(words).T, self.chain.weights
+        total = weights[ids[1]]
+        for form in ids[2:]:
+            total = total + np.where(form > 0, weights[form], 0)
+        return [odds(x) for x in (weights[0] + total).tolist()]
 
     def marginals(self, text: str) -> list[float]:
-        return self.chain.marginals([self.word_score(w) for w in WORD.findall(text.lower())])
+        words = WORD.findall(text.lower())
+        if new := list(set(words).difference(self.known)):
+            if len(self.known) >= KNOWN_WORDS:
+                self.known, new = {}, list(set(words))
+            self.known.update(zip(new, self.word_odds(new)))
+        return self.chain.marginals_of_odds([self.known[w] for w in words])
 
     def judge(self, text: str | None) -> tuple[float, float, list[tuple[int, int]]]:
         """Score, expected number of toxic words, spans of characters."""
         text = text or ""
         found = self.marginals(text)
-        total, most = sum(p for p in found if p >= NOTICED), max(found, default=0.0)
+        most = max(found, default=0.0)
+        total = sum(p for p in found if p >= NOTICED) if most >= NOTICED else 0
         score = 1 / (1 + math.exp(-max(-30.0, min(30.0, float(self.curve @ curve_inputs(total, most))))))
         return score, total, spans(text, found) if most >= SPAN else []
 
@@ -151,7 +160,7 @@ def train(sample: pd.DataFrame, windows: int = 10_000) -> Tagger:
         for i in [*marked, *random.integers(0, max(1, len(words)), 4)]:
             cuts.append((words[max(0, i - AROUND) : i + AROUND], bool(label)))
     cuts = [cuts[i] for i in random.permutation(len(cuts))[:windows] if cuts[i][0]]
-    ids = padded([np.array([features(w) for w in words]) for words, _ in cuts])
+    ids = padded([features(words) for words, _ in cuts])
     marks = padded([np.array([int(toxic and not known.isdisjoint(forms(w))) for w in words]) for words, toxic in cuts])
     mask = padded([np.ones(len(words)) for words, _ in cuts])
     values = (ids > 0).astype(float)

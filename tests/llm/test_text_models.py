@@ -81,6 +81,23 @@ def test_toxic_spans_by_stem(spark, odd):
     assert len(found) == len(ODD) + 2 and all(0 <= r["score"] < 0.5 for r in found)
 
 
+def test_words_scored_together_are_scored_as_each_alone(monkeypatch):
+    rng = np.random.default_rng(1)
+    weights = rng.normal(size=1 << toxic_spans.BITS).astype(np.float32)
+    tagger = toxic_spans.Tagger(chain.Chain(weights, np.array([[0.3, -0.5], [-0.2, 0.9]])), np.ones(3))
+
+    def plain(word):
+        total = sum(weights[zlib.crc32(x.encode()) % ((1 << toxic_spans.BITS) - 1) + 1] for x in toxic_spans.forms(word))
+        return float(weights[0] + total)
+
+    text = "Élan a ab abc abcd abcde abcdef abcdefgh ab ça_1 日本語 a"
+    want = tagger.chain.marginals([plain(w) for w in toxic_spans.WORD.findall(text.lower())])
+    monkeypatch.setattr(toxic_spans, "KNOWN_WORDS", 5)  # the memory starts anew between these texts
+    assert tagger.marginals(text) == tagger.marginals(text) == want
+    assert len(tagger.marginals("new words")) == 2 and len(tagger.known) == 2
+    assert tagger.marginals(text) == want and tagger.marginals("") == []
+
+
 def test_no_labels_give_a_constant_score():
     tagger = toxic_spans.train(pd.DataFrame({"text": [], "label": []}))
     assert tagger.judge(None)[0] == pytest.approx(0.05)
